@@ -1,0 +1,239 @@
+"""Reference SQL (DuckDB dialect) for the jobs whose result is exactly
+stated; the tests run it over the same tables, registered as views under
+their table names, and compare it with the Spark result as a multiset."""
+
+# Field split with String.split semantics: trailing empty fields dropped,
+# '' gives one empty field, separators only give none.
+def _split(expr: str, sep: str) -> str:
+    return (
+        f"CASE WHEN {expr} = '' THEN [''] "
+        f"WHEN regexp_replace({expr}, '{sep}+$', '') = '' THEN []::VARCHAR[] "
+        f"ELSE string_split(regexp_replace({expr}, '{sep}+$', ''), '{sep}') END"
+    )
+
+
+_TRIM = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+_NUMBER = "[+-]?(NaN|Infinity|[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?|\\.[0-9]+([eE][+-]?[0-9]+)?)"
+
+
+def _double(x: str) -> str:
+    t = _TRIM.format(x=x)
+    return (
+        f"CASE WHEN NOT regexp_full_match({t}, '{_NUMBER}') THEN NULL "
+        f"WHEN {t} LIKE '%NaN' THEN 'NaN'::DOUBLE "
+        f"WHEN {t} LIKE '-Inf%' THEN '-inf'::DOUBLE "
+        f"WHEN {t} LIKE '%Infinity' THEN 'inf'::DOUBLE "
+        f"ELSE TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+def _long(x: str) -> str:
+    return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
+
+
+# Positional lines with their parse and first failing check.
+POSITIONAL_PARSE_SQL = f"""
+SELECT line_no, value, f[1] AS sensor_id, {_long('f[2]')} AS epoch, {_double('f[3]')} AS temperature,
+       len(f) AS n
+FROM (SELECT line_no, value, {_split('value', ',')} AS f FROM reading_lines)
+"""
+
+VALID_READINGS_SQL = f"""
+SELECT line_no, sensor_id, epoch, temperature
+FROM ({POSITIONAL_PARSE_SQL})
+WHERE value IS NOT NULL AND n >= 3 AND epoch IS NOT NULL AND temperature IS NOT NULL
+"""
+
+POSITIONAL_REJECTS_SQL = f"""
+SELECT line_no, value,
+       CASE WHEN value IS NULL THEN 'null' WHEN n < 3 THEN 'short'
+            WHEN epoch IS NULL THEN 'bad_epoch' ELSE 'bad_temperature' END AS reason
+FROM ({POSITIONAL_PARSE_SQL})
+WHERE value IS NULL OR n < 3 OR epoch IS NULL OR temperature IS NULL
+"""
+
+_JUMP_BASE = f"""
+SELECT sensor_id, line_no, epoch, temperature,
+       lag(temperature) OVER (PARTITION BY sensor_id ORDER BY {{order}}) AS prev,
+       row_number() OVER (PARTITION BY sensor_id ORDER BY {{order}}) AS rn
+FROM ({VALID_READINGS_SQL})
+"""
+
+_ALERT = "(NOT isnan(abs(temperature - {p})) AND abs(temperature - {p}) >= 10.0)"
+
+JUMP_ALERTS_SQL = f"""
+SELECT sensor_id, line_no, coalesce(prev, 0.0) AS previous, temperature AS current
+FROM ({_JUMP_BASE.format(order='line_no')})
+WHERE {_ALERT.format(p='coalesce(prev, 0.0)')}
+"""
+
+JUMP_ALERTS_NO_INITIAL_SQL = f"""
+SELECT sensor_id, line_no, prev AS previous, temperature AS current
+FROM ({_JUMP_BASE.format(order='line_no')})
+WHERE rn > 1 AND {_ALERT.format(p='prev')}
+"""
+
+JUMP_FLAGS_SQL = f"""
+SELECT sensor_id, line_no, temperature, coalesce(prev, 0.0) AS previous,
+       coalesce({_ALERT.format(p='coalesce(prev, 0.0)')}, false) AS is_alert
+FROM ({_JUMP_BASE.format(order='line_no')})
+"""
+
+JUMP_ALERTS_DEVICE_TIME_SQL = f"""
+SELECT sensor_id, line_no, epoch, coalesce(prev, 0.0) AS previous, temperature AS current
+FROM ({_JUMP_BASE.format(order='epoch, line_no')})
+WHERE {_ALERT.format(p='coalesce(prev, 0.0)')}
+"""
+
+# DuckDB's min/max also order NaN above every number.
+RUNNING_MIN_SQL = f"""
+SELECT sensor_id, line_no, temperature,
+       min(temperature) OVER (PARTITION BY sensor_id ORDER BY line_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
+FROM ({VALID_READINGS_SQL})
+"""
+
+RUNNING_MAX_SQL = f"""
+SELECT sensor_id, line_no, temperature,
+       max(temperature) OVER (PARTITION BY sensor_id ORDER BY line_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_temperature
+FROM ({VALID_READINGS_SQL})
+"""
+
+ROUTE_LABEL_SQL = f"""
+SELECT line_no, sensor_id, temperature,
+       CASE WHEN temperature > 20.0 AND NOT isnan(temperature) THEN 'high' ELSE 'low' END AS route
+FROM ({VALID_READINGS_SQL})
+"""
+
+ROUTE_SELECT_HIGH_SQL = f"""
+SELECT line_no, sensor_id, temperature FROM ({ROUTE_LABEL_SQL}) WHERE route = 'high'
+"""
+
+ROUTE_COUNTS_SQL = f"""
+SELECT sensor_id, route, count(*) AS readings FROM ({ROUTE_LABEL_SQL}) GROUP BY sensor_id, route
+"""
+
+KEYED_COUNT_SQL = f"""
+SELECT f[1] AS id, count(f[3]) AS cnt
+FROM (SELECT {_split('value', ',')} AS f FROM reading_lines WHERE value IS NOT NULL)
+GROUP BY f[1]
+"""
+
+LATEST_READING_SQL = f"""
+SELECT sensor_id, arg_max(line_no, line_no) AS line_no, arg_max(epoch, line_no) AS epoch,
+       arg_max(temperature, line_no) AS temperature
+FROM ({VALID_READINGS_SQL}) GROUP BY sensor_id
+"""
+
+# Probe lines: tab-separated, fixed prefixes of 10 and 12 characters.
+PROBE_PARSE_SQL = f"""
+SELECT seq, value, f, len(f) AS n, f[1] AS f1, f[2] AS f2
+FROM (SELECT seq, value, {_split('value', chr(9))} AS f FROM probe_lines)
+"""
+
+INGEST_PREFIXED_SQL = f"""
+SELECT seq, substring(f1, 11) AS sensor_id, substring(f2, 13) AS temperature
+FROM ({PROBE_PARSE_SQL})
+WHERE value IS NOT NULL AND n >= 2 AND length(f1) >= 10 AND length(f2) >= 12
+"""
+
+PREFIXED_REJECTS_SQL = f"""
+SELECT seq, value,
+       CASE WHEN value IS NULL THEN 'null' WHEN n < 2 THEN 'short'
+            WHEN length(f1) < 10 THEN 'short_id' ELSE 'short_temperature' END AS reason
+FROM ({PROBE_PARSE_SQL})
+WHERE value IS NULL OR n < 2 OR length(f1) < 10 OR length(f2) < 12
+"""
+
+RUNNING_MIN_TEXT_SQL = f"""
+SELECT sensor_id, seq, temperature,
+       min(temperature COLLATE "binary") OVER (PARTITION BY sensor_id ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
+FROM ({INGEST_PREFIXED_SQL})
+"""
+
+NUMERIC_PROBES_SQL = f"""
+SELECT seq, sensor_id, temperature AS temperature_text, {_double('temperature')} AS temperature
+FROM ({INGEST_PREFIXED_SQL})
+"""
+
+RUNNING_MIN_REDUCE_SQL = f"""
+SELECT sensor_id, seq, temperature,
+       min(temperature) OVER (PARTITION BY sensor_id ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS min_temperature
+FROM ({NUMERIC_PROBES_SQL}) WHERE temperature IS NOT NULL
+"""
+
+ROUTE_HIGH_LOW_SQL = f"""
+SELECT CASE WHEN temperature > 20.0 AND NOT isnan(temperature) THEN 'high' ELSE 'low' END AS route,
+       sensor_id, seq, temperature_text AS temperature
+FROM ({NUMERIC_PROBES_SQL}) WHERE temperature IS NOT NULL
+"""
+
+CO_MAP_READINGS_SQL = f"""
+SELECT 'positional' AS source, line_no AS position, sensor_id, temperature FROM ({VALID_READINGS_SQL})
+UNION ALL
+SELECT 'probe' AS source, seq AS position, sensor_id, temperature
+FROM ({NUMERIC_PROBES_SQL}) WHERE temperature IS NOT NULL
+"""
+
+READINGS_UNION_COUNT_SQL = f"""
+SELECT sensor_id, count(*) FILTER (WHERE source = 'positional') AS positional,
+       count(*) FILTER (WHERE source = 'probe') AS probe, count(*) AS total
+FROM ({CO_MAP_READINGS_SQL}) GROUP BY sensor_id
+"""
+
+# Activity lines.
+ACTIVITY_PARSE_SQL = f"""
+SELECT seq, value, f, len(f) AS n FROM (SELECT seq, value, {_split('value', ',')} AS f FROM activity_lines)
+"""
+
+INGEST_ACTIVITY_SQL = f"""
+SELECT seq, f[2] AS uid, f[3] AS dt FROM ({ACTIVITY_PARSE_SQL}) WHERE value IS NOT NULL AND n >= 3
+"""
+
+ACTIVITY_REJECTS_SQL = f"""
+SELECT seq, value, CASE WHEN value IS NULL THEN 'null' ELSE 'short' END AS reason
+FROM ({ACTIVITY_PARSE_SQL}) WHERE value IS NULL OR n < 3
+"""
+
+ACTIVITY_ROWS_SQL = f"SELECT uid, dt FROM ({INGEST_ACTIVITY_SQL})"
+
+# Card payments: previous row per account after removing redelivered copies.
+_FRAUD_BASE = """
+SELECT account_id, txn_id, ts, amount,
+       lag(txn_id) OVER w AS p_txn, lag(amount) OVER w AS p_amount, lag(ts) OVER w AS p_ts
+FROM (SELECT DISTINCT txn_id, account_id, ts, amount FROM card_payments)
+WINDOW w AS (PARTITION BY account_id ORDER BY {order})
+"""
+
+_FRAUD_WHERE = """
+WHERE p_txn IS NOT NULL AND amount > 500 AND NOT isnan(amount) AND p_amount < 1 AND NOT isnan(p_amount)
+  AND epoch_us(ts) - epoch_us(p_ts) >= 0 AND epoch_us(ts) - epoch_us(p_ts) < 60000000
+"""
+
+FRAUD_ALERTS_SQL = f"""
+SELECT account_id, txn_id, ts, amount, p_txn AS small_txn_id, p_amount AS small_amount
+FROM ({_FRAUD_BASE.format(order='txn_id')}) {_FRAUD_WHERE}
+"""
+
+FRAUD_ALERTS_EVENT_ORDER_SQL = f"""
+SELECT account_id, txn_id, ts, amount, p_txn AS small_txn_id, p_amount AS small_amount
+FROM ({_FRAUD_BASE.format(order='ts, txn_id')}) {_FRAUD_WHERE}
+"""
+
+# Text lines: single-space tokens.
+TOKENS_SQL = f"""
+SELECT line_id, generate_subscripts(t, 1) - 1 AS position, unnest(t) AS word
+FROM (SELECT line_id, {_split('value', ' ')} AS t FROM text_lines WHERE value IS NOT NULL)
+"""
+
+STREAM_WORD_COUNT_SQL = f"SELECT word, count(*) AS cnt FROM ({TOKENS_SQL}) GROUP BY word"
+
+WORD_COUNT_RUNNING_SQL = f"""
+SELECT line_id, position, word,
+       count(*) OVER (PARTITION BY word ORDER BY line_id, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt
+FROM ({TOKENS_SQL})
+"""
