@@ -1 +1,236 @@
-"""Jobs over the Kafka sensor topic."""
+"""Jobs over the Kafka sensor topic.
+
+The plans read the topic's archive table; :func:`keyflow.sources.kafka.
+read_kafka_stream` yields the same columns from a live subscription, and
+every operator used here accepts either.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyflow.operators import aggregates, ingest
+from keyflow.session import new_output_dir
+from keyflow.sinks import files, jdbc
+from keyflow.sinks.kafka import csv_payloads, csv_value, write_topic_folder
+from keyflow.sources.files import read_csv_table
+from keyflow.sources.kafka import kafka_values
+from keyflow.sources.tables import read_table, stream_table
+from keyflow.streaming import runner, state
+
+SENSOR_TABLE = "sensor_csv"
+SENSOR_FILTER_SQL = f"SELECT kafka_partition, kafka_offset, id, temperature FROM {SENSOR_TABLE} WHERE id = :sensor"
+DEFAULT_SENSOR = "sensor_id:500500"
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sensor_topic")
+
+
+def _stream_out(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = new_output_dir(spark, name)
+    return f"{out}/data", f"{out}/checkpoint"
+
+
+def ingest_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings from labelled payloads (labels ignored)."""
+    return ingest.ingest_labelled(_topic(spark, data_dir))
+
+
+def ingest_labelled_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose payload is not a labelled reading, with a reason."""
+    return ingest.labelled_rejects(_topic(spark, data_dir))
+
+
+def register_sensor_table(spark: SparkSession, data_dir: str, name: str = SENSOR_TABLE) -> DataFrame:
+    """Register the topic as a CSV table of three text columns under ``name``."""
+    table = aggregates.kafka_csv_table(_topic(spark, data_dir))
+    table.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def kafka_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic as a table ``id, timestamp, temperature`` with labels kept."""
+    table = register_sensor_table(spark, data_dir)
+    return table.select("kafka_partition", "kafka_offset", "id", "timestamp", "temperature")
+
+
+def kafka_sensor_filter(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR) -> DataFrame:
+    """One sensor's records by an equality filter, appended as they arrive."""
+    table = aggregates.kafka_csv_table(stream_table(spark, data_dir, "sensor_topic"))
+    selected = table.where(F.col("id") == F.lit(sensor)).select(
+        "kafka_partition", "kafka_offset", "id", "temperature"
+    )
+    data, checkpoint = _stream_out(spark, "sensor-filter")
+    runner.append_to_parquet(selected, data, checkpoint)
+    return spark.read.schema(
+        "kafka_partition INT, kafka_offset BIGINT, id STRING, temperature STRING"
+    ).parquet(data)
+
+
+def kafka_sensor_filter_sql(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR) -> DataFrame:
+    """The same selection as SQL over the registered table; the literal is a
+    named query parameter."""
+    register_sensor_table(spark, data_dir)
+    return spark.sql(SENSOR_FILTER_SQL, args={"sensor": sensor})
+
+
+def kafka_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outgoing records: source key bytes and the CSV text of id, temperature."""
+    table = aggregates.kafka_csv_table(_topic(spark, data_dir))
+    return table.select(
+        "kafka_partition",
+        "kafka_offset",
+        F.col("msg_key").alias("out_key"),
+        csv_value(["id", "temperature"]).alias("out_value"),
+    )
+
+
+def kafka_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic, parse payloads and append ``sensor_id, temperature``."""
+    typed = ingest.ingest_labelled(stream_table(spark, data_dir, "sensor_topic"))
+    projected = typed.select("kafka_partition", "kafka_offset", "sensor_id", "temperature")
+    data, checkpoint = _stream_out(spark, "typed-projection")
+    runner.append_to_parquet(projected, data, checkpoint)
+    return spark.read.schema(
+        "kafka_partition INT, kafka_offset BIGINT, sensor_id STRING, temperature DOUBLE"
+    ).parquet(data)
+
+
+def kafka_sensor_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's value as a text line, delivered from the earliest offset."""
+    values = kafka_values(stream_table(spark, data_dir, "sensor_topic"))
+    data, checkpoint = _stream_out(spark, "sensor-values")
+    runner.append_to_parquet(values, data, checkpoint)
+    return spark.read.schema("kafka_partition INT, kafka_offset BIGINT, value STRING").parquet(data)
+
+
+def sensor_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retractions and additions of the per-id count of non-null temperatures,
+    in broker order."""
+    table = aggregates.kafka_csv_table(_topic(spark, data_dir))
+    return aggregates.count_changelog(table)
+
+
+def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-null id, the rows whose temperature field is not null."""
+    return aggregates.non_null_counts(aggregates.kafka_csv_table(_topic(spark, data_dir)))
+
+
+def sensor_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``{"id":..,"cnt":..}`` document per sensor id."""
+    return aggregates.count_documents(sensor_counts(spark, data_dir))
+
+
+def kafka_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump alerts straight from the topic; bad payloads are quarantined."""
+    parsed = ingest.parse_labelled(stream_table(spark, data_dir, "sensor_topic"))
+    out = new_output_dir(spark, "kafka-jump-alerts")
+    quarantine = parsed.where(F.col(ingest.REASON).isNotNull()).select(
+        "kafka_partition", "kafka_offset", "payload", F.col(ingest.REASON).alias("reason")
+    )
+    readings = parsed.where(F.col(ingest.REASON).isNull())
+    alerts = state.jump_alerts_stream(
+        readings,
+        order=("broker_ts", "kafka_partition", "kafka_offset"),
+        carry=("kafka_partition", "kafka_offset"),
+    )
+    runner.append_to_parquet(quarantine, f"{out}/quarantine", f"{out}/quarantine-checkpoint")
+    runner.append_to_parquet(alerts, f"{out}/alerts", f"{out}/checkpoint")
+    return spark.read.schema(
+        "sensor_id STRING, kafka_partition INT, kafka_offset BIGINT, previous DOUBLE, current DOUBLE"
+    ).parquet(f"{out}/alerts")
+
+
+def kafka_projection_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project ``id, temperature`` from the streamed topic table and deliver each
+    micro-batch to a CSV folder and to outgoing records; read both back."""
+    table = aggregates.kafka_csv_table(stream_table(spark, data_dir, "sensor_topic"))
+    projected = table.select("msg_key", "id", "temperature")
+    out = new_output_dir(spark, "projection-fanout")
+    csv_dir, topic_dir = f"{out}/csv", f"{out}/topic"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        files.fan_out(
+            batch,
+            {
+                "csv": lambda df: files.write_csv(
+                    df.select("id", "temperature"), f"{csv_dir}/batch_id={batch_id}", mode="overwrite"
+                ),
+                "kafka": lambda df: write_topic_folder(
+                    csv_payloads(df, ["id", "temperature"]), f"{topic_dir}/batch_id={batch_id}"
+                ),
+            },
+        )
+
+    runner.run_until_drained(projected.writeStream.foreachBatch(deliver), f"{out}/checkpoint")
+    csv_back = files.read_csv_exact(spark, csv_dir, "id STRING, temperature STRING")
+    topic_back = spark.read.schema("key BINARY, value BINARY").parquet(topic_dir)
+    from_topic = topic_back.select(
+        F.from_csv(F.col("value").cast("string"), "id STRING, temperature STRING",
+                   aggregates.PAYLOAD_CSV_OPTIONS).alias("r")
+    ).select("r.*")
+    return csv_back.select(F.lit("csv").alias("sink"), "id", "temperature").unionByName(
+        from_topic.select(F.lit("kafka").alias("sink"), "id", "temperature")
+    )
+
+
+SENSOR_COUNT_TABLE = "SENSOR_COUNT"
+SENSOR_COUNT_VIEW = "sensor_count_target"
+MAX_ID_LENGTH = 20
+
+
+def sensor_count_jdbc_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    table: str = SENSOR_COUNT_TABLE,
+) -> DataFrame:
+    """Keep the per-id count of non-null temperatures in a relational table.
+
+    The target is declared to Spark in DDL over the existing database table;
+    every micro-batch's updated counts are merged by id.  Ids longer than
+    the column allows are written to a report folder instead.
+    """
+    if url is None:
+        url, properties = jdbc.embedded_database(f"sensors_{uuid.uuid4().hex[:12]}")
+        jdbc.execute(
+            spark, url,
+            [jdbc.exact_key_table_ddl(table, "id", f"VARCHAR({MAX_ID_LENGTH})", '"cnt" BIGINT NOT NULL')],
+            properties,
+        )
+    target = jdbc.declare_table(spark, SENSOR_COUNT_VIEW, url, table, properties)
+    counts = aggregates.non_null_counts(
+        aggregates.kafka_csv_table(stream_table(spark, data_dir, "sensor_topic"))
+    )
+    out = new_output_dir(spark, "sensor-count-jdbc")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            fits = F.length("id") <= MAX_ID_LENGTH
+            jdbc.upsert(batch.where(fits), url, table, ["id"], properties,
+                        column_types=f"id VARCHAR({MAX_ID_LENGTH})", exact_text_keys=["id"])
+            batch.where(~fits).write.mode("overwrite").parquet(f"{out}/too_long/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    runner.run_until_drained(
+        counts.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint"
+    )
+    return target.select("id", "cnt")
+
+
+def csv_sensor_table(spark: SparkSession, csv_path: str, name: str = "sensor_csv_file") -> DataFrame:
+    """Read a headerless CSV file of labelled sensor lines as a table of three
+    text columns (declared schema), register it, and emit it as an append
+    stream; returns what the stream delivered."""
+    read_csv_table(spark, csv_path).createOrReplaceTempView(name)
+    stream = read_csv_table(spark, csv_path, stream=True)
+    data, checkpoint = _stream_out(spark, "csv-sensor-table")
+    runner.append_to_parquet(stream, data, checkpoint)
+    return spark.read.schema("id STRING, timestamp STRING, temperature STRING").parquet(data)

@@ -237,3 +237,11 @@ SELECT line_id, position, word,
                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cnt
 FROM ({TOKENS_SQL})
 """
+
+ROUTE_BRANCHES_SQL = f"SELECT route, line_no, sensor_id, temperature FROM ({ROUTE_LABEL_SQL})"
+
+FAN_OUT_FILES_SQL = f"""
+SELECT 'csv' AS sink, line_no, sensor_id, epoch, temperature FROM ({VALID_READINGS_SQL})
+UNION ALL
+SELECT 'parquet' AS sink, line_no, sensor_id, epoch, temperature FROM ({VALID_READINGS_SQL})
+"""

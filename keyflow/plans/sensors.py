@@ -11,7 +11,8 @@ from keyflow.operators import aggregates, alerts, ingest, routing, running
 from keyflow.session import new_output_dir
 from keyflow.sinks import files
 from keyflow.sources.kafka import kafka_values
-from keyflow.sources.tables import read_table
+from keyflow.sources.tables import read_table, stream_table
+from keyflow.streaming import runner, state
 
 READING_SCHEMA = "line_no BIGINT, sensor_id STRING, epoch BIGINT, temperature DOUBLE"
 READING_COLUMNS = ["line_no", "sensor_id", "epoch", "temperature"]
@@ -225,3 +226,69 @@ def co_map_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_union_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor from each feed and in total."""
     return routing.merged_counts(co_map_readings(spark, data_dir))
+
+
+# ----------------------------------------------------------------- streams
+
+
+def _stream_out(spark: SparkSession, name: str) -> tuple[str, str]:
+    out = new_output_dir(spark, name)
+    return f"{out}/data", f"{out}/checkpoint"
+
+
+def keyed_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor count of lines with a temperature, updated per micro-batch."""
+    lines = stream_table(spark, data_dir, "reading_lines")
+    counts = aggregates.keyed_count(lines)
+    data, checkpoint = _stream_out(spark, "keyed-count-stream")
+    runner.write_updates(counts, data, checkpoint)
+    return runner.current_rows(spark, data, ["id"], "id STRING, cnt BIGINT")
+
+
+def running_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-sensor minimum over the line stream, one row per reading."""
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    result = state.running_min_stream(readings)
+    data, checkpoint = _stream_out(spark, "running-min-stream")
+    runner.append_to_parquet(result, data, checkpoint)
+    return spark.read.schema(
+        "sensor_id STRING, line_no BIGINT, temperature DOUBLE, min_temperature DOUBLE"
+    ).parquet(data)
+
+
+def jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump alerts over the line stream, the previous reading kept as state."""
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    result = state.jump_alerts_stream(readings)
+    data, checkpoint = _stream_out(spark, "jump-alerts-stream")
+    runner.append_to_parquet(result, data, checkpoint)
+    return spark.read.schema(
+        "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE"
+    ).parquet(data)
+
+
+def readings_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the line stream; append readings to a CSV folder and rejects to a
+    quarantine folder, each micro-batch exactly once."""
+    parsed = ingest.parse_positional(stream_table(spark, data_dir, "reading_lines"))
+    out = new_output_dir(spark, "readings-csv-stream")
+    csv_dir, quarantine = f"{out}/readings", f"{out}/quarantine"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        files.fan_out(
+            batch,
+            {
+                "csv": lambda df: files.write_csv(
+                    df.where(F.col(ingest.REASON).isNull()).select(*READING_COLUMNS),
+                    f"{csv_dir}/batch_id={batch_id}",
+                    mode="overwrite",
+                ),
+                "quarantine": lambda df: df.where(F.col(ingest.REASON).isNotNull())
+                .select("line_no", "value", F.col(ingest.REASON).alias("reason"))
+                .write.mode("overwrite")
+                .parquet(f"{quarantine}/batch_id={batch_id}"),
+            },
+        )
+
+    runner.run_until_drained(parsed.writeStream.foreachBatch(deliver), f"{out}/checkpoint")
+    return files.read_csv_exact(spark, csv_dir, READING_SCHEMA).select(*READING_COLUMNS)
