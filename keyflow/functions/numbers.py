@@ -33,12 +33,10 @@ def parse_long_text(text: Column) -> Column:
 
 
 def parse_double_text(text: Column) -> Column:
-    """``DOUBLE`` value of a temperature field, ``null`` when it does not parse."""
+    """``DOUBLE`` value of a temperature field, ``null`` when it does not parse.
+
+    The pattern admits exactly the grammar above; Spark's cast then reads
+    every admitted form, ``NaN`` and signed ``Infinity`` included.
+    """
     trimmed = trim_controls(text)
-    return (
-        F.when(~trimmed.rlike(DOUBLE_PATTERN), F.lit(None).cast("double"))
-        .when(trimmed.endswith("NaN"), F.lit(float("nan")))
-        .when(trimmed.startswith("-Infinity"), F.lit(float("-inf")))
-        .when(trimmed.endswith("Infinity"), F.lit(float("inf")))
-        .otherwise(trimmed.try_cast("double"))
-    )
+    return F.when(trimmed.rlike(DOUBLE_PATTERN), trimmed.try_cast("double"))

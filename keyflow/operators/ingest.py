@@ -33,6 +33,18 @@ PROBE_ID_PREFIX = 10
 PROBE_TEMPERATURE_PREFIX = 12
 
 
+def rows_where(parsed: DataFrame, valid: bool, columns: list) -> DataFrame:
+    """Keep the valid (or the rejected) rows of a parse, with ``columns``.
+
+    Implemented as a generator rather than a filter: Catalyst would push a
+    filter on ``reject_reason`` below the projection and evaluate the whole
+    parse once more inside the filter condition.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    keep = F.col(REASON).isNull() if valid else F.col(REASON).isNotNull()
+    return parsed.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: keep)))
+
+
 def _second_part(text: Column) -> Column:
     """The part after the first colon, as ``text.split(":")(1)`` gives it."""
     return F.get(split_fields(text, ":"), 1)
@@ -64,20 +76,12 @@ def parse_positional(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def ingest_positional(lines: DataFrame, key: str = "line_no") -> DataFrame:
     """Valid positional readings: ``line_no, sensor_id, epoch, temperature``."""
-    return (
-        parse_positional(lines)
-        .where(F.col(REASON).isNull())
-        .select(key, "sensor_id", "epoch", "temperature")
-    )
+    return rows_where(parse_positional(lines), True, [key, "sensor_id", "epoch", "temperature"])
 
 
 def positional_rejects(lines: DataFrame, key: str = "line_no") -> DataFrame:
     """Positional lines that do not parse: ``line_no, value, reason``."""
-    return (
-        parse_positional(lines)
-        .where(F.col(REASON).isNotNull())
-        .select(key, "value", F.col(REASON).alias("reason"))
-    )
+    return rows_where(parse_positional(lines), False, [key, "value", F.col(REASON).alias("reason")])
 
 
 # ------------------------------------------------------------------ labelled
@@ -125,20 +129,17 @@ def parse_labelled(records: DataFrame) -> DataFrame:
 def ingest_labelled(records: DataFrame) -> DataFrame:
     """Typed readings from Kafka payloads:
     ``kafka_partition, kafka_offset, sensor_id, epoch, temperature``."""
-    return (
-        parse_labelled(records)
-        .where(F.col(REASON).isNull())
-        .select("kafka_partition", "kafka_offset", "sensor_id", "epoch", "temperature")
+    return rows_where(
+        parse_labelled(records), True, ["kafka_partition", "kafka_offset", "sensor_id", "epoch", "temperature"]
     )
 
 
 def labelled_rejects(records: DataFrame) -> DataFrame:
     """Records whose payload is not a labelled reading:
     ``kafka_partition, kafka_offset, payload, reason``."""
-    return (
-        parse_labelled(records)
-        .where(F.col(REASON).isNotNull())
-        .select("kafka_partition", "kafka_offset", "payload", F.col(REASON).alias("reason"))
+    return rows_where(
+        parse_labelled(records), False,
+        ["kafka_partition", "kafka_offset", "payload", F.col(REASON).alias("reason")],
     )
 
 
@@ -167,28 +168,21 @@ def parse_prefixed(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def ingest_prefixed(lines: DataFrame, key: str = "seq") -> DataFrame:
     """``seq, sensor_id, temperature`` with the temperature kept as text."""
-    return (
-        parse_prefixed(lines)
-        .where(F.col(REASON).isNull())
-        .select(key, "sensor_id", "temperature")
-    )
+    return rows_where(parse_prefixed(lines), True, [key, "sensor_id", "temperature"])
 
 
 def prefixed_rejects(lines: DataFrame, key: str = "seq") -> DataFrame:
     """Probe lines that cannot be cut: ``seq, value, reason``."""
-    return (
-        parse_prefixed(lines)
-        .where(F.col(REASON).isNotNull())
-        .select(key, "value", F.col(REASON).alias("reason"))
-    )
+    return rows_where(parse_prefixed(lines), False, [key, "value", F.col(REASON).alias("reason")])
 
 
 def numeric_probe_readings(prefixed: DataFrame) -> DataFrame:
     """Ingested probe rows whose temperature text is a number, with
     ``temperature_value DOUBLE`` added next to the text."""
-    return prefixed.withColumn(
-        "temperature_value", parse_double_text(F.col("temperature"))
-    ).where(F.col("temperature_value").isNotNull())
+    staged = prefixed.withColumn("temperature_value", parse_double_text(F.col("temperature")))
+    keep = F.col("temperature_value").isNotNull()
+    cols = [F.col(c) for c in staged.columns]
+    return staged.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: keep)))
 
 
 # ------------------------------------------------------------------ activity
@@ -205,13 +199,9 @@ def parse_activity(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def ingest_activity(lines: DataFrame, key: str = "seq") -> DataFrame:
     """``seq, uid, dt`` for every line with at least three fields."""
-    return parse_activity(lines).where(F.col(REASON).isNull()).select(key, "uid", "dt")
+    return rows_where(parse_activity(lines), True, [key, "uid", "dt"])
 
 
 def activity_rejects(lines: DataFrame, key: str = "seq") -> DataFrame:
     """Activity lines without a uid or day: ``seq, value, reason``."""
-    return (
-        parse_activity(lines)
-        .where(F.col(REASON).isNotNull())
-        .select(key, "value", F.col(REASON).alias("reason"))
-    )
+    return rows_where(parse_activity(lines), False, [key, "value", F.col(REASON).alias("reason")])

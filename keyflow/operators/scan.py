@@ -6,7 +6,8 @@ core.  :func:`running_scan` computes the same values in three steps:
 
 1. Per-key counts and order ranges (a map-side combined aggregate).  Keys
    with more than ``block_rows`` rows are *hot*; there are at most
-   ``rows / block_rows`` of them, which bounds the broadcast table.
+   ``rows / block_rows`` of them, which bounds the broadcast table.  The
+   table is checkpointed once; when it is empty the job is a plain window.
 2. Rows of a hot key are cut into contiguous blocks of the first order
    column (about ``block_rows`` rows each).  A small table of per-block
    partial aggregates, and a window over it, give each block the values
@@ -18,7 +19,9 @@ core.  :func:`running_scan` computes the same values in three steps:
 Cold keys form a single block, so for them this is the plain window.  The
 result equals the single-window result exactly (see the tests).
 
-Supported aggregate kinds: ``min``, ``max``, ``count`` and ``sum``.  The
+Supported aggregate kinds: ``min``, ``max``, ``count`` and ``sum``.  Sums
+of doubles are added in a different order when a key is split, so use
+integer or decimal inputs where the last bit matters.  The
 ``min``/``max`` kinds follow Spark's ordering: NaN is greater than every
 number and equal to itself; structs compare field by field, which gives
 arg-min and arg-max with chosen tie-breaks.
@@ -32,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.session import shared_dir
+
 DEFAULT_BLOCK_ROWS = 2_000_000
 
 _PARTIAL = {"min": F.min, "max": F.max, "count": F.count, "sum": F.sum}
@@ -65,8 +70,14 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return cond
 
 
-def _with_blocks(df: DataFrame, key: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """Add ``_block`` (0 for cold keys) and ``_hot``."""
+def hot_keys(df: DataFrame, key: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """Keys with more than ``block_rows`` rows, their order range and block width.
+
+    The table is checkpointed into the shared checkpoint folder, so it is
+    computed once however often it is joined, and it holds at most
+    ``rows / block_rows`` rows.
+    """
+    shared_dir(df.sparkSession)
     onum = _order_number(df, order[0])
     stats = (
         df.groupBy(*key)
@@ -79,10 +90,15 @@ def _with_blocks(df: DataFrame, key: Sequence[str], order: Sequence[str], block_
         "_lo",
         ((F.col("_hi") - F.col("_lo") + 1.0) / blocks).alias("_width"),
     )
-    # Hot keys number at most rows / block_rows, so this side is small.
+    return stats.checkpoint(eager=True)
+
+
+def _with_blocks(df: DataFrame, key: Sequence[str], order: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_block`` (0 for cold keys) and ``_hot``."""
+    onum = _order_number(df, order[0])
     joined = df.join(
-        F.broadcast(stats),
-        _null_safe_on(df, stats, [(k, f"_hk{i}") for i, k in enumerate(key)]),
+        F.broadcast(hot),
+        _null_safe_on(df, hot, [(k, f"_hk{i}") for i, k in enumerate(key)]),
         "left",
     )
     block = F.when(
@@ -117,8 +133,11 @@ def running_scan(
     if previous:
         data = data.withColumn("_prev_row", F.struct(*[F.col(c) for c in previous]))
 
+    hot = hot_keys(data, key, order, block_rows) if block_rows else None
+    if hot is not None and hot.isEmpty():
+        block_rows = None
     if block_rows:
-        data = _with_blocks(data, key, order, block_rows)
+        data = _with_blocks(data, key, order, hot)
         carry = _block_carry(data, key, order, aggregates, bool(previous))
         data = data.join(
             F.broadcast(carry),
