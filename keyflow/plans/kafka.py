@@ -129,10 +129,12 @@ def kafka_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jump alerts straight from the topic; bad payloads are quarantined."""
     parsed = ingest.parse_labelled(stream_table(spark, data_dir, "sensor_topic"))
     out = new_output_dir(spark, "kafka-jump-alerts")
-    quarantine = parsed.where(F.col(ingest.REASON).isNotNull()).select(
-        "kafka_partition", "kafka_offset", "payload", F.col(ingest.REASON).alias("reason")
+    quarantine = ingest.rows_where(
+        parsed, False, ["kafka_partition", "kafka_offset", "payload", F.col(ingest.REASON).alias("reason")]
+    )
+    readings = ingest.rows_where(
+        parsed, True, ["sensor_id", "broker_ts", "kafka_partition", "kafka_offset", "temperature"]
     )
-    readings = parsed.where(F.col(ingest.REASON).isNull())
     alerts = state.jump_alerts_stream(
         readings,
         order=("broker_ts", "kafka_partition", "kafka_offset"),

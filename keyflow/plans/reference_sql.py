@@ -245,3 +245,11 @@ SELECT 'csv' AS sink, line_no, sensor_id, epoch, temperature FROM ({VALID_READIN
 UNION ALL
 SELECT 'parquet' AS sink, line_no, sensor_id, epoch, temperature FROM ({VALID_READINGS_SQL})
 """
+
+PROBE_JUMP_ALERTS_SQL = f"""
+SELECT sensor_id, seq, coalesce(prev, 0.0) AS previous, temperature AS current
+FROM (SELECT sensor_id, seq, temperature,
+             lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq) AS prev
+      FROM ({NUMERIC_PROBES_SQL}) WHERE temperature IS NOT NULL)
+WHERE {_ALERT.format(p='coalesce(prev, 0.0)')}
+"""

@@ -292,3 +292,26 @@ def readings_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     runner.run_until_drained(parsed.writeStream.foreachBatch(deliver), f"{out}/checkpoint")
     return files.read_csv_exact(spark, csv_dir, READING_SCHEMA).select(*READING_COLUMNS)
+
+
+def probe_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump alerts over the numeric probe readings, per sensor in seq order,
+    a first reading compared with 0.0."""
+    numeric = _numeric_probes(spark, data_dir).select(
+        "sensor_id", "seq", F.col("temperature_value").alias("temperature")
+    )
+    out = alerts.jump_alerts(numeric, order=("seq",))
+    return out.select("sensor_id", "seq", "previous", "current")
+
+
+def jump_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of the line stream with its previous temperature and the
+    alert flag, for auditing the streaming rule against the batch one."""
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    result = state.jump_alerts_stream(readings, all_rows=True)
+    data, checkpoint = _stream_out(spark, "jump-flags-stream")
+    runner.append_to_parquet(result, data, checkpoint)
+    back = spark.read.schema(
+        "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE, is_alert BOOLEAN"
+    ).parquet(data)
+    return back.select("sensor_id", "line_no", F.col("current").alias("temperature"), "previous", "is_alert")
