@@ -93,13 +93,19 @@ def fraud_alerts(
     ttl_seconds: float = FRAUD_TTL_SECONDS,
     id_col: str = "txn_id",
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Alerting transactions with the small transaction that armed them.
 
-    Redelivered copies (same ``id_col``) count once.  Output columns:
+    Redelivered copies (same ``id_col``, same values) count once.  Copies
+    sort next to each other, a copy's previous row is its identical twin
+    (which cannot be both small and large), and the row after a copy sees
+    the same values as after the original, so the alerts are those of the
+    deduplicated input without a shuffle on ``id_col``.  Pass
+    ``drop_copies=True`` when copies may differ.  Output columns:
     ``account_id, txn_id, ts, amount, small_txn_id, small_amount``.
     """
-    unique = payments.dropDuplicates([id_col])
+    unique = payments.dropDuplicates([id_col]) if drop_copies else payments
     scanned = running_scan(
         unique, [key], order, previous=["amount", "ts", id_col], block_rows=block_rows
     )

@@ -26,11 +26,17 @@ def _ddl(df: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join(f"{c} {fields[c]}" for c in columns)
 
 
-def _with_nan_flags(frame: pd.DataFrame, columns: Sequence[str]) -> pd.DataFrame:
-    """Add ``_nan_<c>`` flags: Arrow turns pandas NaN into null on the way back."""
-    for c in columns:
-        frame[f"_nan_{c}"] = np.isnan(frame[c].to_numpy(dtype="float64"))
-    return frame
+def _nan_flagger(columns: Sequence[str]):
+    """A closure adding ``_nan_<c>`` flags: Arrow turns pandas NaN into null on
+    the way back, so NaN travels as a flag and is restored in Spark."""
+    columns = list(columns)
+
+    def flag(frame: pd.DataFrame) -> pd.DataFrame:
+        for c in columns:
+            frame[f"_nan_{c}"] = np.isnan(frame[c].to_numpy(dtype="float64"))
+        return frame
+
+    return flag
 
 
 def _restore_nans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,6 +89,7 @@ def jump_alerts_stream(
         out_schema += ", is_alert boolean"
     out_schema += _nan_flag_ddl(doubles)
 
+    flag_nans = _nan_flagger(doubles)
     sort_batch = _batch_sorter(order)
 
     def step(group_key, chunks, state: GroupState):
@@ -109,7 +116,7 @@ def jump_alerts_stream(
         else:
             result = result[alert]
         if len(result):
-            yield _with_nan_flags(result[out_cols], doubles)
+            yield flag_nans(result[out_cols])
 
     return _restore_nans(
         readings.select(*needed).groupBy(key).applyInPandasWithState(
@@ -133,6 +140,7 @@ def running_min_stream(
     doubles = [value, output]
     out_schema = _ddl(readings, [key, *carry, value]) + f", {output} double" + _nan_flag_ddl(doubles)
 
+    flag_nans = _nan_flagger(doubles)
     sort_batch = _batch_sorter(order)
 
     def step(group_key, chunks, state: GroupState):
@@ -146,7 +154,7 @@ def running_min_stream(
         state.update((float(minima[-1]),))
         result = batch[[key, *carry, value]].copy()
         result[output] = minima
-        yield _with_nan_flags(result, doubles)
+        yield flag_nans(result)
 
     return _restore_nans(
         readings.select(*needed).groupBy(key).applyInPandasWithState(
