@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result is exactly
-stated; the tests run it over the same tables, registered as views under
-their table names, and compare it with the Spark result as a multiset."""
+"""The results of the jobs with an exactly stated output, written as DuckDB
+SQL over the raw tables (registered as views under their table names).
+The tests run both and compare them as multisets."""
 
 # Field split with String.split semantics: trailing empty fields dropped,
 # '' gives one empty field, separators only give none.

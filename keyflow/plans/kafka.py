@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, ingest
 from keyflow.session import new_output_dir
-from keyflow.sinks import files, jdbc
-from keyflow.sinks.kafka import csv_payloads, csv_value, write_topic_folder
+from keyflow.sinks import documents, files, jdbc
+from keyflow.sinks.kafka import csv_payloads, csv_value, write_kafka, write_topic_folder
 from keyflow.sources.files import read_csv_table
-from keyflow.sources.kafka import kafka_values
+from keyflow.sources.kafka import KafkaSettings, kafka_values
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import runner, state
 
@@ -30,6 +30,14 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_topic")
 
 
+def topic_stream(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+    """The sensor topic as a stream: a live subscription when ``source`` is
+    given, otherwise the topic archive kept in ``data_dir``."""
+    if source is not None:
+        return source.read_stream(spark)
+    return stream_table(spark, data_dir, "sensor_topic")
+
+
 def _stream_out(spark: SparkSession, name: str) -> tuple[str, str]:
     out = new_output_dir(spark, name)
     return f"{out}/data", f"{out}/checkpoint"
@@ -41,8 +49,19 @@ def ingest_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_labelled_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose payload is not a labelled reading, with a reason."""
-    return ingest.labelled_rejects(_topic(spark, data_dir))
+    """Parse the topic, writing typed readings and the quarantine in one pass,
+    and return the quarantine: records that are not labelled readings."""
+    out = new_output_dir(spark, "labelled-readings")
+    _, rejected = files.write_with_quarantine(
+        ingest.parse_labelled(_topic(spark, data_dir)),
+        out,
+        ["kafka_partition", "kafka_offset", "sensor_id", "epoch", "temperature"],
+        ["kafka_partition", "kafka_offset", "payload"],
+    )
+    return files.read_outcome(
+        spark, rejected, ["kafka_partition", "kafka_offset", "payload", "reason"],
+        "kafka_partition INT, kafka_offset BIGINT, payload STRING, reason STRING",
+    )
 
 
 def register_sensor_table(spark: SparkSession, data_dir: str, name: str = SENSOR_TABLE) -> DataFrame:
@@ -58,9 +77,9 @@ def kafka_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("kafka_partition", "kafka_offset", "id", "timestamp", "temperature")
 
 
-def kafka_sensor_filter(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR) -> DataFrame:
+def kafka_sensor_filter(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR, source: KafkaSettings | None = None) -> DataFrame:
     """One sensor's records by an equality filter, appended as they arrive."""
-    table = aggregates.kafka_csv_table(stream_table(spark, data_dir, "sensor_topic"))
+    table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     selected = table.where(F.col("id") == F.lit(sensor)).select(
         "kafka_partition", "kafka_offset", "id", "temperature"
     )
@@ -89,9 +108,9 @@ def kafka_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kafka_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_typed_projection(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
     """Stream the topic, parse payloads and append ``sensor_id, temperature``."""
-    typed = ingest.ingest_labelled(stream_table(spark, data_dir, "sensor_topic"))
+    typed = ingest.ingest_labelled(topic_stream(spark, data_dir, source))
     projected = typed.select("kafka_partition", "kafka_offset", "sensor_id", "temperature")
     data, checkpoint = _stream_out(spark, "typed-projection")
     runner.append_to_parquet(projected, data, checkpoint)
@@ -100,9 +119,9 @@ def kafka_typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(data)
 
 
-def kafka_sensor_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_sensor_values(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
     """Every record's value as a text line, delivered from the earliest offset."""
-    values = kafka_values(stream_table(spark, data_dir, "sensor_topic"))
+    values = kafka_values(topic_stream(spark, data_dir, source))
     data, checkpoint = _stream_out(spark, "sensor-values")
     runner.append_to_parquet(values, data, checkpoint)
     return spark.read.schema("kafka_partition INT, kafka_offset BIGINT, value STRING").parquet(data)
@@ -120,14 +139,38 @@ def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.non_null_counts(aggregates.kafka_csv_table(_topic(spark, data_dir)))
 
 
-def sensor_count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ``{"id":..,"cnt":..}`` document per sensor id."""
-    return aggregates.count_documents(sensor_counts(spark, data_dir))
+COUNT_DOCUMENTS_TABLE = "SENSOR_COUNT_DOCS"
 
 
-def kafka_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_count_documents(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    table: str = COUNT_DOCUMENTS_TABLE,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
+    """Keep one ``{"id":..,"cnt":..}`` document per sensor id in a keyed store,
+    replaced after every micro-batch of the topic stream."""
+    if url is None:
+        url, properties = jdbc.embedded_database(f"count_docs_{uuid.uuid4().hex[:12]}")
+        documents.create_store(spark, url, table, "id", '"cnt" BIGINT NOT NULL, "doc" VARCHAR(32672)', properties)
+    counts = aggregates.non_null_counts(
+        aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
+    )
+    docs = aggregates.count_documents(counts)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        documents.upsert_documents(batch, url, table, "id", properties, text_columns=["doc"])
+
+    out = new_output_dir(spark, "count-documents")
+    runner.run_until_drained(docs.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint")
+    return jdbc.read_table(spark, url, table, properties).select("id", "cnt", "doc")
+
+
+def kafka_jump_alerts(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
     """Jump alerts straight from the topic; bad payloads are quarantined."""
-    parsed = ingest.parse_labelled(stream_table(spark, data_dir, "sensor_topic"))
+    parsed = ingest.parse_labelled(topic_stream(spark, data_dir, source))
     out = new_output_dir(spark, "kafka-jump-alerts")
     quarantine = ingest.rows_where(
         parsed, False, ["kafka_partition", "kafka_offset", "payload", F.col(ingest.REASON).alias("reason")]
@@ -147,14 +190,31 @@ def kafka_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(f"{out}/alerts")
 
 
-def kafka_projection_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_projection_fanout(
+    spark: SparkSession,
+    data_dir: str,
+    source: KafkaSettings | None = None,
+    sink: KafkaSettings | None = None,
+) -> DataFrame:
     """Project ``id, temperature`` from the streamed topic table and deliver each
-    micro-batch to a CSV folder and to outgoing records; read both back."""
-    table = aggregates.kafka_csv_table(stream_table(spark, data_dir, "sensor_topic"))
+    micro-batch to a CSV folder and to an outgoing topic; read both back.
+
+    With no ``sink`` settings the outgoing records are kept in a folder laid
+    out like the topic.  A replayed batch overwrites its own CSV folder, so
+    the folder never holds a row twice; Kafka delivery is at-least-once.
+    """
+    table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     projected = table.select("msg_key", "id", "temperature")
     out = new_output_dir(spark, "projection-fanout")
     csv_dir, topic_dir = f"{out}/csv", f"{out}/topic"
 
+    def to_topic(df: DataFrame, batch_id: int) -> None:
+        records = csv_payloads(df, ["id", "temperature"])
+        if sink is None:
+            write_topic_folder(records, f"{topic_dir}/batch_id={batch_id}")
+        else:
+            write_kafka(records, sink.bootstrap_servers, sink.topic, sink.options)
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
         files.fan_out(
             batch,
@@ -162,15 +222,22 @@ def kafka_projection_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
                 "csv": lambda df: files.write_csv(
                     df.select("id", "temperature"), f"{csv_dir}/batch_id={batch_id}", mode="overwrite"
                 ),
-                "kafka": lambda df: write_topic_folder(
-                    csv_payloads(df, ["id", "temperature"]), f"{topic_dir}/batch_id={batch_id}"
-                ),
+                "kafka": lambda df: to_topic(df, batch_id),
             },
         )
 
     runner.run_until_drained(projected.writeStream.foreachBatch(deliver), f"{out}/checkpoint")
     csv_back = files.read_csv_exact(spark, csv_dir, "id STRING, temperature STRING")
-    topic_back = spark.read.schema("key BINARY, value BINARY").parquet(topic_dir)
+    if sink is None:
+        topic_back = spark.read.schema("key BINARY, value BINARY").parquet(topic_dir)
+    else:
+        topic_back = (
+            spark.read.format("kafka")
+            .option("kafka.bootstrap.servers", sink.bootstrap_servers)
+            .option("subscribe", sink.topic)
+            .option("startingOffsets", "earliest")
+            .load()
+        )
     from_topic = topic_back.select(
         F.from_csv(F.col("value").cast("string"), "id STRING, temperature STRING",
                    aggregates.PAYLOAD_CSV_OPTIONS).alias("r")
@@ -191,6 +258,7 @@ def sensor_count_jdbc_upsert(
     url: str | None = None,
     properties: dict[str, str] | None = None,
     table: str = SENSOR_COUNT_TABLE,
+    source: KafkaSettings | None = None,
 ) -> DataFrame:
     """Keep the per-id count of non-null temperatures in a relational table.
 
@@ -207,7 +275,7 @@ def sensor_count_jdbc_upsert(
         )
     target = jdbc.declare_table(spark, SENSOR_COUNT_VIEW, url, table, properties)
     counts = aggregates.non_null_counts(
-        aggregates.kafka_csv_table(stream_table(spark, data_dir, "sensor_topic"))
+        aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     )
     out = new_output_dir(spark, "sensor-count-jdbc")
 

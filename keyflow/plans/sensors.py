@@ -4,12 +4,14 @@ routing, documents, file sinks and merges."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, alerts, ingest, routing, running
 from keyflow.session import new_output_dir
-from keyflow.sinks import files
+from keyflow.sinks import documents, files, jdbc
 from keyflow.sources.kafka import kafka_values
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import runner, state
@@ -127,9 +129,43 @@ def keyed_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.keyed_count(read_table(spark, data_dir, "reading_lines"))
 
 
-def latest_reading_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One JSON document per sensor holding its latest reading."""
-    return aggregates.latest_reading_documents(valid_readings(spark, data_dir))
+LATEST_DOCUMENTS_TABLE = "LATEST_READING_DOCS"
+
+
+def latest_reading_documents(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: dict[str, str] | None = None,
+    table: str = LATEST_DOCUMENTS_TABLE,
+) -> DataFrame:
+    """Keep one JSON document per sensor with its latest reading (greatest
+    line_no) in a keyed store, replaced after every micro-batch.
+
+    The store keeps the temperature as its exact text as well, since not
+    every database can hold NaN and infinities in a floating-point column.
+    """
+    if url is None:
+        url, properties = jdbc.embedded_database(f"latest_docs_{uuid.uuid4().hex[:12]}")
+        documents.create_store(
+            spark, url, table, "sensor_id",
+            '"line_no" BIGINT NOT NULL, "epoch" BIGINT NOT NULL, "temperature" VARCHAR(64), "doc" VARCHAR(32672)',
+            properties,
+        )
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    docs = aggregates.latest_reading_documents(readings).withColumn(
+        "temperature", F.col("temperature").cast("string")
+    )
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        documents.upsert_documents(batch, url, table, "sensor_id", properties, text_columns=["temperature", "doc"])
+
+    out = new_output_dir(spark, "latest-documents")
+    runner.run_until_drained(docs.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint")
+    stored = jdbc.read_table(spark, url, table, properties)
+    return stored.select(
+        "sensor_id", "line_no", "epoch", F.col("temperature").cast("double").alias("temperature"), "doc"
+    )
 
 
 def sensor_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,14 +203,24 @@ def fan_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ probes
 
 
+def _ingest_prefixed_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    lines = read_table(spark, data_dir, "probe_lines")
+    out = new_output_dir(spark, "probe-readings")
+    return files.write_with_quarantine(
+        ingest.parse_prefixed(lines), out, ["seq", "sensor_id", "temperature"], ["seq", "value"]
+    )
+
+
 def ingest_prefixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe lines cut into sensor id and temperature text."""
     return ingest.ingest_prefixed(read_table(spark, data_dir, "probe_lines"))
 
 
 def ingest_prefixed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probe lines that cannot be cut, with a reason."""
-    return ingest.prefixed_rejects(read_table(spark, data_dir, "probe_lines"))
+    """Cut the probe lines, writing the pairs and the quarantine in one pass,
+    and return the quarantine: lines that cannot be cut, with a reason."""
+    _, rejected = _ingest_prefixed_tables(spark, data_dir)
+    return files.read_outcome(spark, rejected, ["seq", "value", "reason"], "seq BIGINT, value STRING, reason STRING")
 
 
 def _numeric_probes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ every job accepts a live subscription and an archive alike.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,20 @@ def read_kafka_stream(
     return kafka_records(reader.load())
 
 
+@dataclass(frozen=True)
+class KafkaSettings:
+    """Where a job subscribes or publishes: brokers, topic, start offsets and
+    any further ``kafka.*`` options of Spark's Kafka connector."""
+
+    bootstrap_servers: str
+    topic: str
+    starting_offsets: str = "earliest"
+    options: dict[str, str] = field(default_factory=dict)
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        return read_kafka_stream(spark, self.bootstrap_servers, self.topic, self.starting_offsets, self.options)
+
+
 def kafka_values(records: DataFrame) -> DataFrame:
     """Each record's value as text: ``kafka_partition, kafka_offset, value``.
 
