@@ -182,19 +182,22 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fan_out_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed readings to a CSV folder and a Parquet folder from one
-    read of the input, then read both back tagged with the sink."""
+    """Write the typed readings to a Parquet folder and a CSV folder from one
+    read of the input, then read both back tagged with the sink.
+
+    The lines are parsed once into the Parquet folder; the CSV folder is
+    written from that columnar copy.
+    """
     out = new_output_dir(spark, "fan-out")
     csv_dir, parquet_dir = f"{out}/csv", f"{out}/parquet"
-    files.fan_out(
+    parquet_back = files.parquet_then(
+        spark,
         valid_readings(spark, data_dir),
-        {
-            "csv": lambda df: files.write_csv(df, csv_dir),
-            "parquet": lambda df: df.write.parquet(parquet_dir),
-        },
+        parquet_dir,
+        READING_SCHEMA,
+        {"csv": lambda df: files.write_csv(df, csv_dir)},
     )
     csv_back = files.read_csv_exact(spark, csv_dir, READING_SCHEMA)
-    parquet_back = spark.read.schema(READING_SCHEMA).parquet(parquet_dir)
     return csv_back.select(F.lit("csv").alias("sink"), *READING_COLUMNS).unionByName(
         parquet_back.select(F.lit("parquet").alias("sink"), *READING_COLUMNS)
     )
