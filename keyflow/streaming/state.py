@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -26,21 +27,12 @@ def _ddl(df: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join(f"{c} {fields[c]}" for c in columns)
 
 
-def _nan_flagger(columns: Sequence[str]):
-    """A closure adding ``_nan_<c>`` flags: Arrow turns pandas NaN into null on
-    the way back, so NaN travels as a flag and is restored in Spark."""
-    columns = list(columns)
-
-    def flag(frame: pd.DataFrame) -> pd.DataFrame:
-        for c in columns:
-            frame[f"_nan_{c}"] = np.isnan(frame[c].to_numpy(dtype="float64"))
-        return frame
-
-    return flag
-
-
 def _restore_nans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn flagged values back into NaN and drop the flags."""
+    """Turn flagged values back into NaN and drop the flags.
+
+    Arrow turns a pandas NaN into null on the way back from Python, so the
+    state functions send NaN as a ``_nan_<c>`` flag next to the value.
+    """
     restored = {c: F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)) for c in columns}
     return df.withColumns(restored).drop(*[f"_nan_{c}" for c in columns])
 
@@ -49,18 +41,36 @@ def _nan_flag_ddl(columns: Sequence[str]) -> str:
     return "".join(f", _nan_{c} boolean" for c in columns)
 
 
-def _batch_sorter(order: Sequence[str]):
-    """A closure that concatenates a key's chunks and sorts them by ``order``.
+def _sortable(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Order columns as plain numbers: timestamps become epoch microseconds in
+    Spark, since pandas sees them as naive times in the session time zone."""
+    names = []
+    for c in order:
+        if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType)):
+            df = df.withColumn(f"_order_{c}", F.unix_micros(F.col(c).cast("timestamp")))
+            names.append(f"_order_{c}")
+        else:
+            names.append(c)
+    return df, names
+
+
+def _column_sorter(order: Sequence[str], columns: Sequence[str]):
+    """A closure turning a key's chunks into numpy arrays sorted by ``order``.
 
     Built per job so the function shipped to Python workers needs only
-    pandas, not this package.
+    numpy and pandas, not this package.  Sorting with ``lexsort`` and
+    working on arrays keeps the per-key cost small when a micro-batch
+    touches many keys.
     """
     order = list(order)
+    columns = list(dict.fromkeys([*columns, *order]))
 
-    def sort(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    def sort(chunks: Iterator[pd.DataFrame]) -> dict:
         frames = [c for c in chunks if len(c)]
-        frame = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        return frame.sort_values(order, kind="stable", ignore_index=True)
+        frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        arrays = {c: frame[c].to_numpy() for c in columns}
+        index = np.lexsort([arrays[c] for c in reversed(order)])
+        return {c: a[index] for c, a in arrays.items()}
 
     return sort
 
@@ -81,48 +91,51 @@ def jump_alerts_stream(
     ``all_rows``, every reading plus ``is_alert``.
     """
     carry = [c for c in carry if c != key]
+    readings, order = _sortable(readings, order)
     needed = list(dict.fromkeys([key, *order, *carry, value]))
-    doubles = ["previous", "current"]
-    out_cols = [key, *carry, "previous", "current"] + (["is_alert"] if all_rows else [])
     out_schema = _ddl(readings, [key, *carry]) + ", previous double, current double"
     if all_rows:
         out_schema += ", is_alert boolean"
-    out_schema += _nan_flag_ddl(doubles)
-
-    flag_nans = _nan_flagger(doubles)
-    sort_batch = _batch_sorter(order)
+    out_schema += _nan_flag_ddl(["previous", "current"])
+    sort = _column_sorter(order, [*carry, value])
 
     def step(group_key, chunks, state: GroupState):
-        batch = sort_batch(chunks)
-        current = batch[value].to_numpy(dtype="float64")
-        previous = np.empty_like(current)
+        a = sort(chunks)
+        current = a[value].astype("float64")
+        n = len(current)
+        previous = np.empty(n)
         previous[1:] = current[:-1]
+        has_previous = np.ones(n, dtype=bool)
         if state.exists:
             previous[0] = state.get[0]
-        else:
-            previous[0] = np.nan if initial is None else initial
-        has_previous = np.ones(len(current), dtype=bool)
-        if not state.exists and initial is None:
+        elif initial is None:
+            previous[0] = np.nan
             has_previous[0] = False
+        else:
+            previous[0] = initial
         diff = np.abs(current - previous)
         with np.errstate(invalid="ignore"):
             alert = has_previous & ~np.isnan(diff) & (diff >= threshold)
         state.update((float(current[-1]),))
-        result = batch[[key, *carry]].copy()
-        result["previous"] = np.where(has_previous, previous, np.nan)
-        result["current"] = current
+        keep = np.ones(n, dtype=bool) if all_rows else alert
+        count = int(keep.sum())
+        if count == 0:
+            return
+        out = {key: [group_key[0]] * count}
+        out.update({c: a[c][keep] for c in carry})
+        out["previous"] = previous[keep]
+        out["current"] = current[keep]
         if all_rows:
-            result["is_alert"] = alert
-        else:
-            result = result[alert]
-        if len(result):
-            yield flag_nans(result[out_cols])
+            out["is_alert"] = alert
+        out["_nan_previous"] = np.isnan(previous[keep]) & has_previous[keep]
+        out["_nan_current"] = np.isnan(current[keep])
+        yield pd.DataFrame(out)
 
     return _restore_nans(
         readings.select(*needed).groupBy(key).applyInPandasWithState(
             step, out_schema, "previous double", "append", GroupStateTimeout.NoTimeout
         ),
-        doubles,
+        ["previous", "current"],
     )
 
 
@@ -136,31 +149,32 @@ def running_min_stream(
 ) -> DataFrame:
     """One row per reading with the key's minimum so far (NaN above numbers)."""
     carry = [c for c in carry if c != key]
+    readings, order = _sortable(readings, order)
     needed = list(dict.fromkeys([key, *order, *carry, value]))
-    doubles = [value, output]
-    out_schema = _ddl(readings, [key, *carry, value]) + f", {output} double" + _nan_flag_ddl(doubles)
-
-    flag_nans = _nan_flagger(doubles)
-    sort_batch = _batch_sorter(order)
+    out_schema = _ddl(readings, [key, *carry, value]) + f", {output} double" + _nan_flag_ddl([value, output])
+    sort = _column_sorter(order, [*carry, value])
 
     def step(group_key, chunks, state: GroupState):
-        batch = sort_batch(chunks)
-        values = batch[value].to_numpy(dtype="float64")
+        a = sort(chunks)
+        values = a[value].astype("float64")
         if state.exists:
-            values_with_state = np.concatenate([[state.get[0]], values])
-            minima = np.fmin.accumulate(values_with_state)[1:]
+            minima = np.fmin.accumulate(np.concatenate([[state.get[0]], values]))[1:]
         else:
             minima = np.fmin.accumulate(values)
         state.update((float(minima[-1]),))
-        result = batch[[key, *carry, value]].copy()
-        result[output] = minima
-        yield flag_nans(result)
+        out = {key: [group_key[0]] * len(values)}
+        out.update({c: a[c] for c in carry})
+        out[value] = values
+        out[output] = minima
+        out[f"_nan_{value}"] = np.isnan(values)
+        out[f"_nan_{output}"] = np.isnan(minima)
+        yield pd.DataFrame(out)
 
     return _restore_nans(
         readings.select(*needed).groupBy(key).applyInPandasWithState(
             step, out_schema, f"{output} double", "append", GroupStateTimeout.NoTimeout
         ),
-        doubles,
+        [value, output],
     )
 
 
@@ -173,17 +187,18 @@ def running_count_stream(
     """One row per occurrence with the number of occurrences of its key so far."""
     needed = list(dict.fromkeys([*order, key]))
     out_schema = _ddl(occurrences, needed) + f", {output} bigint"
-
-    sort_batch = _batch_sorter(order)
+    sort = _column_sorter(order, [])
 
     def step(group_key, chunks, state: GroupState):
-        batch = sort_batch(chunks)
+        a = sort(chunks)
+        n = len(a[order[0]])
         start = state.get[0] if state.exists else 0
-        counts = start + np.arange(1, len(batch) + 1, dtype="int64")
+        counts = np.arange(start + 1, start + n + 1, dtype="int64")
         state.update((int(counts[-1]),))
-        result = batch[needed].copy()
-        result[output] = counts
-        yield result
+        out = {c: a[c] for c in order}
+        out[key] = [group_key[0]] * n
+        out[output] = counts
+        yield pd.DataFrame(out)[[*needed, output]]
 
     return occurrences.select(*needed).groupBy(key).applyInPandasWithState(
         step, out_schema, f"{output} bigint", "append", GroupStateTimeout.NoTimeout
@@ -209,30 +224,32 @@ def fraud_alerts_stream(
     """
     ttl_micros = int(round(ttl_seconds * 1_000_000))
     needed = [key, id_col, event_time, "amount"]
-    out_schema = (
-        _ddl(payments, [key, id_col, event_time, "amount"])
-        + f", small_{id_col} bigint, small_amount double"
-    )
-
-    sort_batch = _batch_sorter(order)
+    out_schema = _ddl(payments, needed) + f", small_{id_col} bigint, small_amount double"
+    sort = _column_sorter(order, [id_col, event_time, "_micros", "amount"])
 
-    def step(group_key, chunks, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        batch = sort_batch(chunks)
-        micros = batch[event_time].astype("int64").to_numpy() // 1000
-        amounts = batch["amount"].to_numpy(dtype="float64")
-        ids = batch[id_col].to_numpy(dtype="int64")
-        n = len(batch)
+    def _previous_arrays(amounts, micros, ids, prior):
+        """Previous-row arrays of a sorted batch, the first taken from ``prior``."""
+        n = len(amounts)
         prev_amount = np.full(n, np.nan)
         prev_micros = np.zeros(n, dtype="int64")
         prev_id = np.zeros(n, dtype="int64")
         has_prev = np.zeros(n, dtype=bool)
         prev_amount[1:], prev_micros[1:], prev_id[1:], has_prev[1:] = amounts[:-1], micros[:-1], ids[:-1], True
-        if state.exists:
-            p_amount, p_micros, p_id = state.get
-            prev_amount[0], prev_micros[0], prev_id[0], has_prev[0] = p_amount, p_micros, p_id, True
+        if prior is not None:
+            prev_amount[0], prev_micros[0], prev_id[0], has_prev[0] = prior[0], prior[1], prior[2], True
+        return prev_amount, prev_micros, prev_id, has_prev
+
+    def step(group_key, chunks, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        a = sort(chunks)
+        micros = a["_micros"].astype("int64")
+        amounts = a["amount"].astype("float64")
+        ids = a[id_col].astype("int64")
+        prev_amount, prev_micros, prev_id, has_prev = _previous_arrays(
+            amounts, micros, ids, state.get if state.exists else None
+        )
         gap = micros - prev_micros
         with np.errstate(invalid="ignore"):
             alert = (
@@ -249,12 +266,19 @@ def fraud_alerts_stream(
         elif state.exists:
             state.remove()
         if alert.any():
-            result = batch.loc[alert, needed].copy()
-            result[f"small_{id_col}"] = prev_id[alert]
-            result["small_amount"] = prev_amount[alert]
-            yield result
+            yield pd.DataFrame(
+                {
+                    key: [group_key[0]] * int(alert.sum()),
+                    id_col: ids[alert],
+                    event_time: a[event_time][alert],
+                    "amount": amounts[alert],
+                    f"small_{id_col}": prev_id[alert],
+                    "small_amount": prev_amount[alert],
+                }
+            )
 
-    return payments.select(*needed).groupBy(key).applyInPandasWithState(
+    staged = payments.select(*needed, F.unix_micros(F.col(event_time)).alias("_micros"))
+    return staged.groupBy(key).applyInPandasWithState(
         step,
         out_schema,
         "amount double, micros long, txn long",
@@ -283,17 +307,16 @@ def fraud_alerts_processing_time(
     needed = [key, id_col, "ts", "amount"]
     out_schema = _ddl(payments, needed) + f", small_{id_col} bigint, small_amount double"
     ttl_ms = int(round(ttl_seconds * 1000))
-
-    sort_batch = _batch_sorter(order)
+    sort = _column_sorter(order, [id_col, "ts", "amount"])
 
     def step(group_key, chunks, state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
-        batch = sort_batch(chunks)
-        amounts = batch["amount"].to_numpy(dtype="float64")
-        ids = batch[id_col].to_numpy(dtype="int64")
-        n = len(batch)
+        a = sort(chunks)
+        amounts = a["amount"].astype("float64")
+        ids = a[id_col].astype("int64")
+        n = len(amounts)
         flagged = np.zeros(n, dtype=bool)
         flag_amount = np.full(n, np.nan)
         flag_id = np.zeros(n, dtype="int64")
@@ -310,10 +333,16 @@ def fraud_alerts_processing_time(
         elif state.exists:
             state.remove()
         if alert.any():
-            result = batch.loc[alert, needed].copy()
-            result[f"small_{id_col}"] = flag_id[alert]
-            result["small_amount"] = flag_amount[alert]
-            yield result
+            yield pd.DataFrame(
+                {
+                    key: [group_key[0]] * int(alert.sum()),
+                    id_col: ids[alert],
+                    "ts": a["ts"][alert],
+                    "amount": amounts[alert],
+                    f"small_{id_col}": flag_id[alert],
+                    "small_amount": flag_amount[alert],
+                }
+            )
 
     return payments.select(*needed).groupBy(key).applyInPandasWithState(
         step, out_schema, "amount double, txn long", "append", GroupStateTimeout.ProcessingTimeTimeout
