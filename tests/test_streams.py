@@ -137,3 +137,41 @@ def test_upsert_replay_leaves_target_unchanged(spark):
         jdbc.upsert(batch, url, "T", ["id"], props, "id VARCHAR(20)", exact_text_keys=["id"])
     got = sorted((r.id, r.cnt) for r in jdbc.read_table(spark, url, "T", props).collect())
     assert got == [("a", 2), ("a ", 5), ("b", 0), ("c", 1)]
+
+
+def test_fraud_gap_uses_epoch_time_across_clock_change(spark):
+    """A pair 50 s apart across the end of daylight saving time in New York
+    alerts in batch and stream alike, whatever the session time zone."""
+    import datetime as dt
+
+    from keyflow.operators import alerts as alert_ops
+
+    folder = tempfile.mkdtemp(prefix="keyflow-dst-")
+    utc = dt.timezone.utc
+    rows = [
+        (1, 7, dt.datetime(2026, 11, 1, 5, 59, 40, tzinfo=utc), 0.5),
+        (2, 7, dt.datetime(2026, 11, 1, 6, 0, 30, tzinfo=utc), 600.0),
+    ]
+    import pyarrow as pa
+
+    table = pa.table(
+        {
+            "txn_id": pa.array([r[0] for r in rows], pa.int64()),
+            "account_id": pa.array([r[1] for r in rows], pa.int64()),
+            "ts": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC")),
+            "amount": pa.array([r[3] for r in rows], pa.float64()),
+        }
+    )
+    pq.write_table(table, os.path.join(folder, "card_payments.parquet"))
+    previous_zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        batch = alert_ops.fraud_alerts(read_table(spark, folder, "card_payments"))
+        assert [r.txn_id for r in batch.collect()] == [2]
+        out = tempfile.mkdtemp(prefix="keyflow-dst-out-")
+        stream = stream_table(spark, folder, "card_payments").withWatermark("ts", "24 hours")
+        result = state.fraud_alerts_stream(stream.dropDuplicatesWithinWatermark(["txn_id"]))
+        runner.append_to_parquet(result, f"{out}/data", f"{out}/checkpoint")
+        assert [r.txn_id for r in spark.read.parquet(f"{out}/data").collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous_zone)
