@@ -22,14 +22,15 @@ def split_fields(value: Column | str, sep: str) -> Column:
     """Split ``value`` at every ``sep`` like ``String.split`` does.
 
     ``null`` stays ``null``; ``''`` gives ``['']``; separators only give ``[]``.
+    Trailing separators are stripped before Spark's ``split``; a line made of
+    separators only is recognised by a pattern that fails at the first other
+    character.
     """
     value = F.col(value) if isinstance(value, str) else value
     pattern = _quoted(sep)
     stripped = F.regexp_replace(value, f"(?:{pattern})+\\z", "")
-    return (
-        F.when(value == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
+    return F.when(value.rlike(f"^(?:{pattern})+\\z"), F.array().cast("array<string>")).otherwise(
+        F.split(stripped, pattern, -1)
     )
 
 
