@@ -45,3 +45,10 @@ def test_cold_keys_shuffle_readings_once(spark, sf001):
     plan = plan_text(sensors.jump_alerts(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" not in plan
+
+
+def test_command_line_knows_every_job():
+    from keyflow.cli import JOBS
+
+    assert len(JOBS) >= 60
+    assert all(callable(job) for job in JOBS.values())
