@@ -204,3 +204,46 @@ def test_word_counts_and_sketches(spark, data_dir):
     for word, cnt in hitters.items():
         assert exact[word] >= n / 2000
         assert abs(cnt - exact[word]) <= n / 10000
+
+
+def _nan_last(v):
+    """Sort key giving NaN the place above every number."""
+    return (1, 0.0) if math.isnan(v) else (0, v)
+
+
+def test_running_extremes(spark, data_dir):
+    readings = sorted((tuple(r) for r in sensors.valid_readings(spark, data_dir).collect()), key=lambda r: r[0])
+    best = {}
+    expected = []
+    for line_no, sensor, _, temp in readings:
+        lo, hi = best.get(sensor, ((temp, line_no), (temp, line_no)))
+        if _nan_last(temp) < _nan_last(lo[0]):
+            lo = (temp, line_no)
+        if _nan_last(temp) > _nan_last(hi[0]):
+            hi = (temp, line_no)
+        best[sensor] = (lo, hi)
+        expected.append((sensor, line_no, temp, lo[0], lo[1], hi[0], hi[1]))
+    assert_same(spark_rows(sensors.running_extremes(spark, data_dir)), rows_of(expected))
+
+
+def test_kafka_jump_alerts(spark, data_dir):
+    typed = []
+    for r in topic_rows(data_dir):
+        payload = decode(r["msg_value"])
+        if payload is None:
+            continue
+        f = jsplit(payload, ",")
+        seconds = [jsplit(x, ":") for x in f[:3]]
+        if len(f) < 3 or any(len(s) < 2 for s in seconds):
+            continue
+        epoch, temp = parse_long(seconds[1][1]), parse_double(seconds[2][1])
+        if epoch is not None and temp is not None:
+            typed.append((r["broker_ts"], r["kafka_partition"], r["kafka_offset"], seconds[0][1], temp))
+    previous, expected = {}, []
+    for ts, p, o, sensor, temp in sorted(typed, key=lambda t: (t[0], t[1], t[2])):
+        prev = previous.get(sensor, 0.0)
+        diff = abs(temp - prev)
+        if diff == diff and diff >= 10.0:
+            expected.append((sensor, p, o, prev, temp))
+        previous[sensor] = temp
+    assert_same(spark_rows(kafka.kafka_jump_alerts(spark, data_dir)), rows_of(expected))

@@ -175,3 +175,38 @@ def test_fraud_gap_uses_epoch_time_across_clock_change(spark):
         assert [r.txn_id for r in spark.read.parquet(f"{out}/data").collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous_zone)
+
+
+def test_processing_clock_detector_in_one_batch(spark):
+    """Within one micro-batch the processing clock does not advance, so a
+    flag set by a small amount is still up for the next row, however far
+    apart their event times are."""
+    from tests.test_fixtures import FRAUD_CASES, fraud_rows
+
+    rows, names = fraud_rows()
+    folder = tempfile.mkdtemp(prefix="keyflow-clock-")
+    import pyarrow as pa
+
+    table = pa.table(
+        {
+            "txn_id": pa.array([r[0] for r in rows], pa.int64()),
+            "account_id": pa.array([r[1] for r in rows], pa.int64()),
+            "ts": pa.array([r[2] for r in rows], pa.timestamp("us")),
+            "amount": pa.array([r[3] for r in rows], pa.float64()),
+        }
+    )
+    pq.write_table(table, os.path.join(folder, "card_payments.parquet"))
+    out = tempfile.mkdtemp(prefix="keyflow-clock-out-")
+    result = state.fraud_alerts_processing_time(stream_table(spark, folder, "card_payments"))
+    writer = result.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
+    runner.run_until_caught_up(writer, f"{out}/checkpoint")
+    got = {}
+    for r in spark.read.parquet(f"{out}/data").collect():
+        got.setdefault(names[r.account_id], []).append(r.txn_id)
+    base = {name: sorted(t for t, a, _, _ in rows if names[a] == name) for name in FRAUD_CASES}
+    seconds = {name: [s for s, _ in FRAUD_CASES[name]] for name in FRAUD_CASES}
+    as_seconds = {name: sorted(seconds[name][base[name].index(t)] for t in txns) for name, txns in got.items()}
+    assert as_seconds == {
+        "match": [10], "just_in_time": [59], "expires": [60], "restart": [100],
+        "used_once": [5], "negative_zero": [5, 15],
+    }
