@@ -90,11 +90,29 @@ def kafka_sensor_filter(spark: SparkSession, data_dir: str, sensor: str = DEFAUL
     ).parquet(data)
 
 
-def kafka_sensor_filter_sql(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR) -> DataFrame:
+def kafka_sensor_filter_sql(
+    spark: SparkSession,
+    data_dir: str,
+    sensor: str = DEFAULT_SENSOR,
+    stream: bool = False,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
     """The same selection as SQL over the registered table; the literal is a
-    named query parameter."""
-    register_sensor_table(spark, data_dir)
-    return spark.sql(SENSOR_FILTER_SQL, args={"sensor": sensor})
+    named query parameter.
+
+    With ``stream`` the registered table is the streamed topic, the query
+    result is a stream, and it is appended to an output as records arrive.
+    """
+    if not stream:
+        register_sensor_table(spark, data_dir)
+        return spark.sql(SENSOR_FILTER_SQL, args={"sensor": sensor})
+    aggregates.kafka_csv_table(topic_stream(spark, data_dir, source)).createOrReplaceTempView(SENSOR_TABLE)
+    selected = spark.sql(SENSOR_FILTER_SQL, args={"sensor": sensor})
+    data, checkpoint = _stream_out(spark, "sensor-filter-sql")
+    runner.append_to_parquet(selected, data, checkpoint)
+    return spark.read.schema(
+        "kafka_partition INT, kafka_offset BIGINT, id STRING, temperature STRING"
+    ).parquet(data)
 
 
 def kafka_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,7 @@ def test_kafka_csv_table_filters_and_payloads(spark, data_dir):
     chosen = [(p, o, i, x) for p, o, _, _, i, t, x in table if i == "sensor_id:500500"]
     assert_same(spark_rows(kafka.kafka_sensor_filter(spark, data_dir)), rows_of(chosen))
     assert_same(spark_rows(kafka.kafka_sensor_filter_sql(spark, data_dir)), rows_of(chosen))
+    assert_same(spark_rows(kafka.kafka_sensor_filter_sql(spark, data_dir, stream=True)), rows_of(chosen))
     payloads = [(p, o, k, (_csv_quote(i) + "," + _csv_quote(x)).encode()) for p, o, _, k, i, t, x in table]
     assert_same(spark_rows(kafka.kafka_payloads(spark, data_dir)), rows_of(payloads))
     fanout = [("csv", i, x) for *_, i, t, x in table] + [("kafka", i, x) for *_, i, t, x in table]
