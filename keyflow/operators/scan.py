@@ -54,9 +54,17 @@ def _combine(kind: str, carried: Column, inside: Column) -> Column:
 
 
 def _order_number(df: DataFrame, column: str) -> Column:
+    """A number that never decreases as ``column`` increases (for blocks)."""
     dtype = df.schema[column].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
+    c = F.col(column)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):
+        # Built from the wall-clock fields: going through a time zone would
+        # fold the repeated hour at the end of daylight saving time.
+        seconds = F.hour(c) * 3600 + F.minute(c) * 60
+        fraction = F.date_part(F.lit("SECOND"), c).cast("double")
+        return F.unix_date(F.to_date(c)).cast("double") * 86400.0 + seconds.cast("double") + fraction
     if isinstance(dtype, T.DateType):
         return F.unix_date(F.col(column)).cast("double")
     return F.col(column).cast("double")

@@ -88,3 +88,22 @@ def test_jump_alert_rule_matches_row_by_row_model(spark):
         last[k] = v
     norm = lambda d: {k: tuple("NaN" if x != x else x for x in v) for k, v in d.items()}
     assert norm(got) == norm(expected)
+
+
+def test_blocks_on_local_timestamps(spark):
+    """Order by a zone-less timestamp through a repeated wall-clock hour."""
+    import datetime as dt
+
+    base = dt.datetime(2026, 11, 1, 0, 30)
+    rows = [("hot" if i % 3 else "cold", base + dt.timedelta(minutes=7 * i), float(i % 17)) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v double")
+    previous_zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        aggs = {"mn": ("min", F.col("v")), "n": ("count", F.col("v"))}
+        plain = running_scan(df, ["k"], ["t"], aggs, previous=["v"], block_rows=None)
+        split = running_scan(df, ["k"], ["t"], aggs, previous=["v"], block_rows=5)
+        cols = ["k", "t", "mn", "n", "has_previous", "previous_v"]
+        assert_same(spark_rows(split.select(*cols)), spark_rows(plain.select(*cols)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous_zone)
