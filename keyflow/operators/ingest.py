@@ -42,7 +42,8 @@ def rows_where(parsed: DataFrame, valid: bool, columns: list) -> DataFrame:
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     keep = F.col(REASON).isNull() if valid else F.col(REASON).isNotNull()
-    return parsed.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: keep)))
+    # A null array generates no rows.
+    return parsed.select(F.inline(F.when(keep, F.array(F.struct(*cols)))))
 
 
 def _second_part(text: Column) -> Column:
@@ -182,7 +183,7 @@ def numeric_probe_readings(prefixed: DataFrame) -> DataFrame:
     staged = prefixed.withColumn("temperature_value", parse_double_text(F.col("temperature")))
     keep = F.col("temperature_value").isNotNull()
     cols = [F.col(c) for c in staged.columns]
-    return staged.select(F.inline(F.filter(F.array(F.struct(*cols)), lambda _: keep)))
+    return staged.select(F.inline(F.when(keep, F.array(F.struct(*cols)))))
 
 
 # ------------------------------------------------------------------ activity
