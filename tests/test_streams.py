@@ -216,3 +216,22 @@ def test_processing_clock_detector_in_one_batch(spark):
         "match": [10], "just_in_time": [59], "expires": [60], "restart": [100],
         "used_once": [5], "negative_zero": [5, 15],
     }
+
+
+def test_replayed_batch_leaves_one_copy_in_file_sinks(spark):
+    from keyflow.sinks import files
+
+    root = tempfile.mkdtemp(prefix="keyflow-replay-")
+    batch = spark.createDataFrame([(1, " a,b ", 3, float("nan")), (2, "", 4, 1.5)],
+                                  "line_no long, sensor_id string, epoch long, temperature double")
+    handler = runner.per_batch_folders(lambda df, folder: files.write_csv(df, folder, mode="overwrite"), f"{root}/csv")
+    for _ in range(2):
+        handler(batch, 7)
+    back = files.read_csv_exact(spark, f"{root}/csv", "line_no BIGINT, sensor_id STRING, epoch BIGINT, temperature DOUBLE")
+    assert_same(spark_rows(back.select("line_no", "sensor_id", "epoch", "temperature")), spark_rows(batch))
+    updates = runner.per_batch_folders(lambda df, folder: df.write.mode("overwrite").parquet(folder), f"{root}/upd")
+    counts = spark.createDataFrame([("w", 2)], "word string, cnt long")
+    updates(counts, 3)
+    updates(counts, 3)
+    current = runner.current_rows(spark, f"{root}/upd", ["word"], "word STRING, cnt BIGINT")
+    assert [tuple(r) for r in current.collect()] == [("w", 2)]
