@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 SENSOR_CSV_SCHEMA = "id STRING, timestamp STRING, temperature STRING"
 
 # CSV options that keep fields exactly as written: no header, double quotes
-# with doubled quotes inside, blanks kept, empty fields read as null.
+# with doubled quotes inside, blanks kept, empty fields read as null, and
+# records ending at a newline only.
 RAW_CSV_OPTIONS = {
     "header": "false",
     "sep": ",",
@@ -19,6 +20,7 @@ RAW_CSV_OPTIONS = {
     "mode": "PERMISSIVE",
     "multiLine": "false",
     "enforceSchema": "true",
+    "lineSep": "\n",
 }
 
 

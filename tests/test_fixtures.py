@@ -199,3 +199,28 @@ def test_count_changelog_and_documents(spark):
     assert log == [(0, "a", 1, True), (1, "b", 0, True), (2, "a", 1, False), (2, "a", 2, True), (4, "c", 1, True)]
     docs = {r.id: r.doc for r in aggregates.count_documents(aggregates.non_null_counts(df)).collect()}
     assert docs == {"a": '{"id":"a","cnt":2}', "b": '{"id":"b","cnt":0}', "c": '{"id":"c","cnt":1}'}
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from keyflow.sinks import files
+
+    schema = "line_no BIGINT, sensor_id STRING, epoch BIGINT, temperature DOUBLE"
+    rows = [
+        (1, "", 1, float("nan")),
+        (2, "  ", 2, float("inf")),
+        (3, " a,b ", 3, float("-inf")),
+        (4, 'say "hi"', 4, 1.5e-4),
+        (5, "a\tb", 5, -0.0),
+        (6, "two\nlines", 6, 21.5),
+        (7, "cr\r", 7, 1e300),
+        (8, "#hash", 8, 3.0),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "csv")
+    files.write_csv(df, path)
+    back = files.read_csv_exact(spark, path, schema)
+    got = sorted((tuple(r) for r in back.collect()), key=lambda r: r[0])
+    assert len(got) == len(rows)
+    for (a, b) in zip(got, rows):
+        assert a[:3] == b[:3]
+        assert (math.isnan(a[3]) and math.isnan(b[3])) or a[3] == b[3]
