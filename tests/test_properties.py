@@ -49,3 +49,29 @@ def test_fraud_operator_matches_model(spark, events, copies):
     for block_rows in (None, 3):
         got = {(r.account_id, r.txn_id, r.small_txn_id) for r in alerts.fraud_alerts(df, block_rows=block_rows).collect()}
         assert got == expected
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.binary(max_size=12), min_size=20, max_size=60))
+def test_utf8_repair_matches_python(spark, payloads):
+    from pyspark.sql import functions as F
+
+    from keyflow.functions.codec import decode_utf8
+
+    # Made-up byte strings, mixing valid text with broken sequences.
+    extra = [b"\xe2\x82", b"\xed\xa0\x80", b"\xc0\x80", b"\xf4\x90\x80\x80", "ok é €".encode(), b"\xff\xfe"]
+    rows = [(i, p) for i, p in enumerate(payloads + extra)]
+    df = spark.createDataFrame(rows, "i int, b binary")
+    got = {r.i: r.s for r in df.select("i", decode_utf8(F.col("b")).alias("s")).collect()}
+    assert got == {i: p.decode("utf-8", "replace") for i, p in rows}
+
+
+def test_csv_field_quoting(spark):
+    from pyspark.sql import functions as F
+
+    from keyflow.functions.codec import csv_join
+
+    rows = [(None, "1"), ("", " 2 "), ("a,b", 'q"q'), ("x\ny", "r\r"), ("plain", None)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = [r.v for r in df.select(csv_join(F.col("a"), F.col("b")).alias("v")).collect()]
+    assert got == [",1", ", 2 ", '"a,b","q""q"', '"x\ny","r\r"', "plain,"]
