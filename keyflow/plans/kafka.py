@@ -186,8 +186,7 @@ def sensor_count_documents(
     return jdbc.read_table(spark, url, table, properties).select("id", "cnt", "doc")
 
 
-def kafka_jump_alerts(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
-    """Jump alerts straight from the topic; bad payloads are quarantined."""
+def _kafka_jump_alerts_job(spark: SparkSession, data_dir: str, source: KafkaSettings | None) -> str:
     parsed = ingest.parse_labelled(topic_stream(spark, data_dir, source))
     out = new_output_dir(spark, "kafka-jump-alerts")
     quarantine = ingest.rows_where(
@@ -203,11 +202,27 @@ def kafka_jump_alerts(spark: SparkSession, data_dir: str, source: KafkaSettings
     )
     runner.append_to_parquet(quarantine, f"{out}/quarantine", f"{out}/quarantine-checkpoint")
     runner.append_to_parquet(alerts, f"{out}/alerts", f"{out}/checkpoint")
+    return out
+
+
+def kafka_jump_alerts(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+    """Jump alerts straight from the topic, per sensor in broker order; bad
+    payloads are quarantined by a second query on the same stream."""
+    out = _kafka_jump_alerts_job(spark, data_dir, source)
     return spark.read.schema(
         "sensor_id STRING, kafka_partition INT, kafka_offset BIGINT, previous DOUBLE, current DOUBLE"
     ).parquet(f"{out}/alerts")
 
 
+def kafka_jump_alerts_rejects(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+    """The quarantine written by the Kafka jump-alert job: records that are
+    not labelled readings, with the reason."""
+    out = _kafka_jump_alerts_job(spark, data_dir, source)
+    return spark.read.schema(
+        "kafka_partition INT, kafka_offset BIGINT, payload STRING, reason STRING"
+    ).parquet(f"{out}/quarantine")
+
+
 def kafka_projection_fanout(
     spark: SparkSession,
     data_dir: str,

@@ -88,6 +88,7 @@ def test_ingest_labelled(spark, data_dir):
             valid.append((p, o, seconds[0][1], epoch, temp))
     assert_same(spark_rows(kafka.ingest_labelled(spark, data_dir)), rows_of(valid))
     assert_same(spark_rows(kafka.ingest_labelled_rejects(spark, data_dir)), rows_of(rejects))
+    assert_same(spark_rows(kafka.kafka_jump_alerts_rejects(spark, data_dir)), rows_of(rejects))
 
 
 def test_kafka_values_and_union(spark, data_dir):
