@@ -1,6 +1,6 @@
 """Field and token splitting with the semantics of ``String.split``.
 
-The original jobs split lines with Java's ``String.split(sep)``: leading and
+Lines are split the way Java's ``String.split(sep)`` does: leading and
 inner empty fields are kept, trailing empty fields are dropped, an empty
 string gives one empty field and a string of separators only gives none.
 Spark's ``split`` keeps trailing empty fields, so the expression below strips
