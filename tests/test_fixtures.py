@@ -224,3 +224,19 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     for (a, b) in zip(got, rows):
         assert a[:3] == b[:3]
         assert (math.isnan(a[3]) and math.isnan(b[3])) or a[3] == b[3]
+
+
+def test_prefixes_cut_by_code_points(spark):
+    # Made-up probe lines: an emoji before the label, a leading blank, a short id.
+    values = ["😀sensor_id:1\ttemperature:2.5", " sensor_id:22\ttemperature:3", "sensor_id:\ttemperature:",
+              "sensor_id:7\ttemp:1.0", "sensor_id:8\ttemperature:1.5\textra\t\t"]
+    lines = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+    got = {r.seq: (r.sensor_id, r.temperature) for r in ingest.ingest_prefixed(lines).collect()}
+    expected = {}
+    for i, v in enumerate(values):
+        f1, f2 = v.split("\t")[:2]
+        if len(f1) >= 10 and len(f2) >= 12:
+            expected[i] = (f1[10:], f2[12:])
+    assert got == expected
+    reasons = {r.seq: r.reason for r in ingest.prefixed_rejects(lines).collect()}
+    assert reasons == {3: "short_temperature"}
