@@ -28,7 +28,7 @@ JOBS = {
         (kafka, [
             "ingest_labelled", "ingest_labelled_rejects", "kafka_csv_table", "kafka_sensor_filter",
             "kafka_sensor_filter_sql", "kafka_payloads", "kafka_typed_projection", "kafka_sensor_values",
-            "kafka_jump_alerts", "kafka_jump_alerts_rejects", "kafka_projection_fanout", "sensor_count_changelog",
+            "kafka_jump_alerts", "kafka_jump_alerts_rejects", "kafka_projection_fanout", "sensor_count_changelog", "sensor_count_changelog_stream",
             "sensor_count_documents", "sensor_count_jdbc_upsert",
         ]),
         (payments, ["fraud_alerts", "fraud_alerts_event_order", "fraud_alerts_stream", "fraud_alerts_wall_clock"]),

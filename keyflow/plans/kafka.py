@@ -152,6 +152,21 @@ def sensor_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.count_changelog(table)
 
 
+def sensor_count_changelog_stream(
+    spark: SparkSession, data_dir: str, source: KafkaSettings | None = None
+) -> DataFrame:
+    """The same changelog over the topic stream: each id's count is carried
+    as state between micro-batches, and retractions and additions are
+    appended as they happen."""
+    table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
+    changes = state.count_changelog_stream(table)
+    data, checkpoint = _stream_out(spark, "count-changelog-stream")
+    runner.append_to_parquet(changes, data, checkpoint)
+    return spark.read.schema(
+        "kafka_partition INT, kafka_offset BIGINT, id STRING, cnt BIGINT, is_add BOOLEAN"
+    ).parquet(data)
+
+
 def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per non-null id, the rows whose temperature field is not null."""
     return aggregates.non_null_counts(aggregates.kafka_csv_table(_topic(spark, data_dir)))

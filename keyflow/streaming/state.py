@@ -347,3 +347,53 @@ def fraud_alerts_processing_time(
     return payments.select(*needed).groupBy(key).applyInPandasWithState(
         step, out_schema, "amount double, txn long", "append", GroupStateTimeout.ProcessingTimeTimeout
     )
+
+
+def count_changelog_stream(
+    table: DataFrame,
+    key: str = "id",
+    value: str = "temperature",
+    order: Sequence[str] = ("broker_ts", "kafka_partition", "kafka_offset"),
+    source_cols: Sequence[str] = ("kafka_partition", "kafka_offset"),
+) -> DataFrame:
+    """Retractions and additions of a per-key non-null count over a stream.
+
+    The count so far is the key's state.  A key's first row adds its count;
+    a later row that changes it retracts the old value (``is_add`` false)
+    and adds the new one; a row that leaves it unchanged emits nothing.
+    """
+    staged = table.where(F.col(key).isNotNull()).withColumn("_has", F.col(value).isNotNull().cast("long"))
+    staged, order = _sortable(staged, order)
+    source_cols = list(source_cols)
+    needed = list(dict.fromkeys([key, *order, *source_cols, "_has"]))
+    out_schema = _ddl(staged, [*source_cols, key]) + ", cnt bigint, is_add boolean"
+    sort = _column_sorter(order, [*source_cols, "_has"])
+
+    def step(group_key, chunks, state: GroupState):
+        a = sort(chunks)
+        has = a["_has"].astype("int64")
+        start = state.get[0] if state.exists else 0
+        after = start + np.cumsum(has)
+        pair = has.astype(bool)
+        first = not state.exists
+        if first:
+            pair[0] = False
+        rows = np.nonzero(pair)[0]
+        state.update((int(after[-1]),))
+        index = np.concatenate([[0], np.repeat(rows, 2)]) if first else np.repeat(rows, 2)
+        if len(index) == 0:
+            return
+        counts = after[index].copy()
+        adds = np.ones(len(index), dtype=bool)
+        offset = 1 if first else 0
+        counts[offset::2] -= 1
+        adds[offset::2] = False
+        out = {c: a[c][index] for c in source_cols}
+        out[key] = [group_key[0]] * len(index)
+        out["cnt"] = counts
+        out["is_add"] = adds
+        yield pd.DataFrame(out)
+
+    return staged.select(*needed).groupBy(key).applyInPandasWithState(
+        step, out_schema, "cnt bigint", "append", GroupStateTimeout.NoTimeout
+    )

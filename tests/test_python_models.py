@@ -145,6 +145,7 @@ def test_counts_changelog_and_documents(spark, data_dir):
             log += [(p, o, ident, before, False), (p, o, ident, after, True)]
         counts[ident] = after
     assert_same(spark_rows(kafka.sensor_count_changelog(spark, data_dir)), rows_of(log))
+    assert_same(spark_rows(kafka.sensor_count_changelog_stream(spark, data_dir)), rows_of(log))
     docs = spark_rows(kafka.sensor_count_documents(spark, data_dir))
     expected = [(k, v, json.dumps({"id": k, "cnt": v}, separators=(",", ":"), ensure_ascii=False)) for k, v in counts.items()]
     assert_same(docs, rows_of(expected))

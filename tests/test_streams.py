@@ -21,7 +21,8 @@ from tests.compare import assert_same, spark_rows
 def _split_table(src_dir: str, name: str, order: str, parts: int) -> tuple[str, list[str]]:
     """Write the table as ``parts`` in-order files into a new folder; only the
     first file is placed now, the rest are returned for later."""
-    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by(order)
+    keys = [(order, "ascending")] if isinstance(order, str) else [(c, "ascending") for c in order]
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by(keys)
     folder = tempfile.mkdtemp(prefix="keyflow-stream-in-")
     staged = tempfile.mkdtemp(prefix="keyflow-stream-staged-")
     size = -(-table.num_rows // parts)
@@ -235,3 +236,17 @@ def test_replayed_batch_leaves_one_copy_in_file_sinks(spark):
     updates(counts, 3)
     current = runner.current_rows(spark, f"{root}/upd", ["word"], "word STRING, cnt BIGINT")
     assert [tuple(r) for r in current.collect()] == [("w", 2)]
+
+
+def test_changelog_stream_resumes(spark, sf001):
+    folder, later = _split_table(sf001, "sensor_topic", ["broker_ts", "kafka_partition", "kafka_offset"], 3)
+    out = tempfile.mkdtemp(prefix="keyflow-stream-out-")
+
+    def build():
+        table = aggregates.kafka_csv_table(stream_table(spark, folder, "sensor_topic", max_files_per_trigger=1))
+        return state.count_changelog_stream(table)
+
+    _run_twice(build, folder, later, out)
+    expected = aggregates.count_changelog(aggregates.kafka_csv_table(read_table(spark, sf001, "sensor_topic")))
+    got = spark.read.parquet(f"{out}/data").select("kafka_partition", "kafka_offset", "id", "cnt", "is_add")
+    assert_same(spark_rows(got), spark_rows(expected))
