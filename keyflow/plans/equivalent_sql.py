@@ -1,6 +1,8 @@
 """The results of the jobs with an exactly stated output, written as DuckDB
 SQL over the raw tables (registered as views under their table names).
-The tests run both and compare them as multisets."""
+The tests run both and compare them as multisets.  Timestamps come back as
+UTC wall-clock values without a zone, as Spark returns them in a UTC
+session."""
 
 # Field split with String.split semantics: trailing empty fields dropped,
 # '' gives one empty field, separators only give none.
@@ -214,12 +216,12 @@ WHERE p_txn IS NOT NULL AND amount > 500 AND NOT isnan(amount) AND p_amount < 1
 """
 
 FRAUD_ALERTS_SQL = f"""
-SELECT account_id, txn_id, ts, amount, p_txn AS small_txn_id, p_amount AS small_amount
+SELECT account_id, txn_id, timezone('UTC', ts) AS ts, amount, p_txn AS small_txn_id, p_amount AS small_amount
 FROM ({_FRAUD_BASE.format(order='txn_id')}) {_FRAUD_WHERE}
 """
 
 FRAUD_ALERTS_EVENT_ORDER_SQL = f"""
-SELECT account_id, txn_id, ts, amount, p_txn AS small_txn_id, p_amount AS small_amount
+SELECT account_id, txn_id, timezone('UTC', ts) AS ts, amount, p_txn AS small_txn_id, p_amount AS small_amount
 FROM ({_FRAUD_BASE.format(order='ts, txn_id')}) {_FRAUD_WHERE}
 """
 
