@@ -75,3 +75,34 @@ def test_csv_field_quoting(spark):
     df = spark.createDataFrame(rows, "a string, b string")
     got = [r.v for r in df.select(csv_join(F.col("a"), F.col("b")).alias("v")).collect()]
     assert got == [",1", ", 2 ", '"a,b","q""q"', '"x\ny","r\r"', "plain,"]
+
+
+temperatures = st.one_of(
+    st.sampled_from([0.0, 10.0, -10.0, 6.4, 16.4, 20.0, float("nan"), float("inf"), float("-inf")]),
+    st.floats(min_value=-40, max_value=60, allow_nan=False),
+)
+
+
+def jump_model(rows, initial):
+    """Per sensor in line order: compare with the previous reading (or initial)."""
+    out, last = set(), {}
+    for line_no, sensor, temp in sorted(rows, key=lambda r: r[0]):
+        prev = last.get(sensor, initial)
+        if prev is not None:
+            diff = abs(temp - prev)
+            if not math.isnan(diff) and diff >= 10.0:
+                out.add((sensor, line_no))
+        last[sensor] = temp
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", " a", ""]), temperatures), min_size=1, max_size=40))
+def test_jump_operator_matches_model(spark, readings):
+    rows = [(i, s, t) for i, (s, t) in enumerate(readings)]
+    df = spark.createDataFrame(rows, "line_no long, sensor_id string, temperature double")
+    for initial in (0.0, None):
+        expected = jump_model(rows, initial)
+        for block_rows in (None, 4):
+            got = {(r.sensor_id, r.line_no) for r in alerts.jump_alerts(df, initial=initial, block_rows=block_rows).collect()}
+            assert got == expected
