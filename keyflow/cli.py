@@ -2,8 +2,9 @@
 
     python -m keyflow <job> <data_dir> <output_dir> [--master local[8]]
 
-``data_dir`` holds the raw tables as ``<name>.parquet``; the result is
-written to ``output_dir`` (which must not exist yet).
+``data_dir`` holds the raw tables as ``<name>.parquet`` (for
+``csv_sensor_table`` it is the CSV file or folder); the result is written
+to ``output_dir`` (which must not exist yet).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ JOBS = {
             "ingest_labelled", "ingest_labelled_rejects", "kafka_csv_table", "kafka_sensor_filter",
             "kafka_sensor_filter_sql", "kafka_payloads", "kafka_typed_projection", "kafka_sensor_values",
             "kafka_jump_alerts", "kafka_jump_alerts_rejects", "kafka_projection_fanout", "sensor_count_changelog", "sensor_count_changelog_stream",
+            "csv_sensor_table",
             "sensor_count_documents", "sensor_count_jdbc_upsert",
         ]),
         (payments, ["fraud_alerts", "fraud_alerts_event_order", "fraud_alerts_stream", "fraud_alerts_wall_clock"]),

@@ -30,7 +30,11 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_topic")
 
 
-def topic_stream(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+def topic_stream(
+    spark: SparkSession,
+    data_dir: str,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
     """The sensor topic as a stream: a live subscription when ``source`` is
     given, otherwise the topic archive kept in ``data_dir``."""
     if source is not None:
@@ -64,7 +68,11 @@ def ingest_labelled_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def register_sensor_table(spark: SparkSession, data_dir: str, name: str = SENSOR_TABLE) -> DataFrame:
+def register_sensor_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = SENSOR_TABLE,
+) -> DataFrame:
     """Register the topic as a CSV table of three text columns under ``name``."""
     table = aggregates.kafka_csv_table(_topic(spark, data_dir))
     table.createOrReplaceTempView(name)
@@ -77,7 +85,12 @@ def kafka_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("kafka_partition", "kafka_offset", "id", "timestamp", "temperature")
 
 
-def kafka_sensor_filter(spark: SparkSession, data_dir: str, sensor: str = DEFAULT_SENSOR, source: KafkaSettings | None = None) -> DataFrame:
+def kafka_sensor_filter(
+    spark: SparkSession,
+    data_dir: str,
+    sensor: str = DEFAULT_SENSOR,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
     """One sensor's records by an equality filter, appended as they arrive."""
     table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     selected = table.where(F.col("id") == F.lit(sensor)).select(
@@ -126,7 +139,11 @@ def kafka_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kafka_typed_projection(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+def kafka_typed_projection(
+    spark: SparkSession,
+    data_dir: str,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
     """Stream the topic, parse payloads and append ``sensor_id, temperature``."""
     typed = ingest.ingest_labelled(topic_stream(spark, data_dir, source))
     projected = typed.select("kafka_partition", "kafka_offset", "sensor_id", "temperature")
@@ -137,7 +154,11 @@ def kafka_typed_projection(spark: SparkSession, data_dir: str, source: KafkaSett
     ).parquet(data)
 
 
-def kafka_sensor_values(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+def kafka_sensor_values(
+    spark: SparkSession,
+    data_dir: str,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
     """Every record's value as a text line, delivered from the earliest offset."""
     values = kafka_values(topic_stream(spark, data_dir, source))
     data, checkpoint = _stream_out(spark, "sensor-values")
@@ -220,7 +241,11 @@ def _kafka_jump_alerts_job(spark: SparkSession, data_dir: str, source: KafkaSett
     return out
 
 
-def kafka_jump_alerts(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+def kafka_jump_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
     """Jump alerts straight from the topic, per sensor in broker order; bad
     payloads are quarantined by a second query on the same stream."""
     out = _kafka_jump_alerts_job(spark, data_dir, source)
@@ -229,7 +254,11 @@ def kafka_jump_alerts(spark: SparkSession, data_dir: str, source: KafkaSettings
     ).parquet(f"{out}/alerts")
 
 
-def kafka_jump_alerts_rejects(spark: SparkSession, data_dir: str, source: KafkaSettings | None = None) -> DataFrame:
+def kafka_jump_alerts_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    source: KafkaSettings | None = None,
+) -> DataFrame:
     """The quarantine written by the Kafka jump-alert job: records that are
     not labelled readings, with the reason."""
     out = _kafka_jump_alerts_job(spark, data_dir, source)
@@ -343,7 +372,11 @@ def sensor_count_jdbc_upsert(
     return target.select("id", "cnt")
 
 
-def csv_sensor_table(spark: SparkSession, csv_path: str, name: str = "sensor_csv_file") -> DataFrame:
+def csv_sensor_table(
+    spark: SparkSession,
+    csv_path: str,
+    name: str = "sensor_csv_file",
+) -> DataFrame:
     """Read a headerless CSV file of labelled sensor lines as a table of three
     text columns (declared schema), register it, and emit it as an append
     stream; returns what the stream delivered."""

@@ -138,6 +138,7 @@ def latest_reading_documents(
     url: str | None = None,
     properties: dict[str, str] | None = None,
     table: str = LATEST_DOCUMENTS_TABLE,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep one JSON document per sensor with its latest reading (greatest
     line_no) in a keyed store, replaced after every micro-batch.
@@ -152,7 +153,7 @@ def latest_reading_documents(
             '"line_no" BIGINT NOT NULL, "epoch" BIGINT NOT NULL, "temperature" VARCHAR(64), "doc" VARCHAR(32672)',
             properties,
         )
-    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     docs = aggregates.latest_reading_documents(readings).withColumn(
         "temperature", F.col("temperature").cast("string")
     )
@@ -285,18 +286,26 @@ def _stream_out(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{out}/data", f"{out}/checkpoint"
 
 
-def keyed_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_count_stream(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Per-sensor count of lines with a temperature, updated per micro-batch."""
-    lines = stream_table(spark, data_dir, "reading_lines")
+    lines = stream_table(spark, data_dir, "reading_lines", max_files_per_trigger)
     counts = aggregates.keyed_count(lines)
     data, checkpoint = _stream_out(spark, "keyed-count-stream")
     runner.write_updates(counts, data, checkpoint)
     return runner.current_rows(spark, data, ["id"], "id STRING, cnt BIGINT")
 
 
-def running_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_min_stream(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Running per-sensor minimum over the line stream, one row per reading."""
-    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     result = state.running_min_stream(readings)
     data, checkpoint = _stream_out(spark, "running-min-stream")
     runner.append_to_parquet(result, data, checkpoint)
@@ -305,9 +314,13 @@ def running_min_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(data)
 
 
-def jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def jump_alerts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Jump alerts over the line stream, the previous reading kept as state."""
-    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     result = state.jump_alerts_stream(readings)
     data, checkpoint = _stream_out(spark, "jump-alerts-stream")
     runner.append_to_parquet(result, data, checkpoint)
@@ -316,10 +329,14 @@ def jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ).parquet(data)
 
 
-def readings_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_csv_stream(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Parse the line stream; append readings to a CSV folder and rejects to a
     quarantine folder, each micro-batch exactly once."""
-    parsed = ingest.parse_positional(stream_table(spark, data_dir, "reading_lines"))
+    parsed = ingest.parse_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     out = new_output_dir(spark, "readings-csv-stream")
     csv_dir, quarantine = f"{out}/readings", f"{out}/quarantine"
 
@@ -353,10 +370,14 @@ def probe_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sensor_id", "seq", "previous", "current")
 
 
-def jump_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def jump_flags_stream(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Every reading of the line stream with its previous temperature and the
     alert flag, for auditing the streaming rule against the batch one."""
-    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines"))
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     result = state.jump_alerts_stream(readings, all_rows=True)
     data, checkpoint = _stream_out(spark, "jump-flags-stream")
     runner.append_to_parquet(result, data, checkpoint)
