@@ -46,6 +46,7 @@ def test_unicode_lower_case(spark):
 
 
 def test_positional_parse_and_reasons(spark):
+    # Made-up sensor lines, several deliberately malformed.
     lines = spark.createDataFrame(
         [
             (1, "s1,1700000000,22.5"),

@@ -41,8 +41,6 @@ def test_blocks_equal_single_window_on_built_rows(spark):
 
 def test_blocks_equal_single_window_on_readings(spark, sf001):
     readings = valid_readings(spark, sf001)
-    for small in (None, 500):
-        pass
     a = alerts.jump_flags(readings, block_rows=None)
     b = alerts.jump_flags(readings, block_rows=500)
     assert_same(spark_rows(b), spark_rows(a))
