@@ -91,34 +91,34 @@ def current_rows(spark: SparkSession, root: str, key: list[str], schema: str) ->
     return updates.groupBy(*key).agg(latest.alias("r")).select(*key, "r.*")
 
 
-def run_until_caught_up(
+def run_without_idle_batches(
+    spark: SparkSession,
     writer: DataStreamWriter,
     checkpoint: str,
     timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS,
-    poll_seconds: float = 0.5,
 ) -> None:
-    """Run over everything available and stop once it is committed.
-
-    Queries with processing-time timers keep running empty batches to fire
-    them; those batches only clear state, so the query is stopped as soon as
-    no input is pending and the last batch has finished.
+    """Drain a query that has processing-time timers, then stop.
+
+    Such timers make a query run empty batches to fire them, so an
+    ``availableNow`` run would never end.  The query is started with empty
+    batches turned off (Spark copies the session settings when a query
+    starts, so the session is restored right after): the run ends once the
+    data is committed, and timers still pending fire with the next run's
+    data.
     """
-    import time
-
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    deadline = time.monotonic() + timeout_seconds
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
     try:
-        while query.isActive:
-            status = query.status
-            if (
-                query.lastProgress is not None
-                and not status["isDataAvailable"]
-                and "No new data" in status["message"]
-            ):
-                break
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"stream did not catch up within {timeout_seconds}s")
-            time.sleep(poll_seconds)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    try:
+        if not query.awaitTermination(timeout_seconds):
+            raise TimeoutError(f"stream did not drain within {timeout_seconds}s")
         error = query.exception()
         if error is not None:
             raise RuntimeError(str(error))

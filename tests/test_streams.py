@@ -206,7 +206,7 @@ def test_processing_clock_detector_in_one_batch(spark):
     out = tempfile.mkdtemp(prefix="keyflow-clock-out-")
     result = state.fraud_alerts_processing_time(stream_table(spark, folder, "card_payments"))
     writer = result.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
-    runner.run_until_caught_up(writer, f"{out}/checkpoint")
+    runner.run_without_idle_batches(spark, writer, f"{out}/checkpoint")
     got = {}
     for r in spark.read.parquet(f"{out}/data").collect():
         got.setdefault(names[r.account_id], []).append(r.txn_id)
