@@ -2,7 +2,8 @@
 
 Jobs run with ``trigger(availableNow=True)``: every run processes what has
 arrived since the last checkpointed offset and stops, which is how a
-scheduled job or a restart after a failure consumes a stream.  Sinks are
+scheduled job or a restart after a failure consumes a stream.  The same
+writers run continuously with :func:`start_continuous`.  Sinks are
 either Spark's file sink (exactly once through its commit log) or a
 ``foreachBatch`` writer that overwrites a per-batch folder, so a replayed
 micro-batch replaces its own output instead of adding to it.
@@ -14,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_TIMEOUT_SECONDS = 1800
 
@@ -43,6 +44,15 @@ def run_until_drained(
             query.stop()
 
 
+def start_continuous(writer: DataStreamWriter, checkpoint: str, interval: str = "1 minute") -> StreamingQuery:
+    """Start a long-running query with a processing-time trigger.
+
+    The caller owns the returned query (``awaitTermination``, ``stop``); a
+    restart with the same checkpoint resumes where it stopped.
+    """
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def append_to_parquet(
     stream: DataFrame,
     path: str,

@@ -250,3 +250,22 @@ def test_changelog_stream_resumes(spark, sf001):
     expected = aggregates.count_changelog(aggregates.kafka_csv_table(read_table(spark, sf001, "sensor_topic")))
     got = spark.read.parquet(f"{out}/data").select("kafka_partition", "kafka_offset", "id", "cnt", "is_add")
     assert_same(spark_rows(got), spark_rows(expected))
+
+
+def test_continuous_run_then_resume(spark, sf001):
+    folder, later = _split_table(sf001, "text_lines", "line_id", 2)
+    out = tempfile.mkdtemp(prefix="keyflow-continuous-")
+
+    def writer():
+        tokens = words.tokenize(stream_table(spark, folder, "text_lines"))
+        return tokens.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
+
+    query = runner.start_continuous(writer(), f"{out}/checkpoint", interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    _release(folder, later)
+    query = runner.start_continuous(writer(), f"{out}/checkpoint", interval="1 second")
+    query.processAllAvailable()
+    query.stop()
+    got = spark.read.parquet(f"{out}/data").select("line_id", "position", "word")
+    assert_same(spark_rows(got), spark_rows(words.tokenize(read_table(spark, sf001, "text_lines"))))
