@@ -21,7 +21,7 @@ JOBS = {
             "jump_alerts", "jump_alerts_no_initial", "jump_flags", "jump_alerts_device_time",
             "jump_alerts_stream", "jump_flags_stream", "probe_jump_alerts", "running_min", "running_max",
             "running_extremes", "running_min_text", "running_min_reduce", "running_min_stream",
-            "route_label", "route_select_high", "route_counts", "route_high_low", "route_branches_write",
+            "route_label", "route_select_high", "route_counts", "route_counts_stream", "route_high_low", "route_branches_write",
             "keyed_count", "keyed_count_stream", "latest_reading_documents", "sensor_median_approx",
             "csv_roundtrip", "fan_out_files", "readings_csv_stream", "union_all_lines",
             "co_map_readings", "readings_union_count",

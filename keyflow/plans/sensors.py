@@ -385,3 +385,20 @@ def jump_flags_stream(
         "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE, is_alert BOOLEAN"
     ).parquet(data)
     return back.select("sensor_id", "line_no", F.col("current").alias("temperature"), "previous", "is_alert")
+
+
+
+def route_counts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Readings per sensor and route kept current over the line stream: each
+    micro-batch delivers the counts of the (sensor, route) pairs it touched."""
+    readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
+    counts = routing.route_counts(routing.label_routes(readings))
+    data, checkpoint = _stream_out(spark, "route-counts-stream")
+    runner.write_updates(counts, data, checkpoint)
+    return runner.current_rows(
+        spark, data, ["sensor_id", "route"], "sensor_id STRING, route STRING, readings BIGINT"
+    )
