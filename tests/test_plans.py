@@ -3,6 +3,9 @@ per-key jobs shuffle the data once."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from keyflow.plans import kafka, payments, sensors, words
@@ -25,7 +28,11 @@ BATCH_JOBS = [
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
