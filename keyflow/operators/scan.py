@@ -9,12 +9,15 @@ core.  :func:`running_scan` computes the same values in three steps:
    ``rows / block_rows`` of them, which bounds the broadcast table.  The
    table is checkpointed once; when it is empty the job is a plain window.
 2. Rows of a hot key are cut into contiguous blocks of the first order
-   column (about ``block_rows`` rows each).  A small table of per-block
-   partial aggregates, and a window over it, give each block the values
-   carried in from the blocks before it.  That table has one row per hot
-   block, so it is broadcast too.
-3. The running values inside each ``(key, block)`` come from a window
-   partitioned by ``(key, block)``, combined with the carried values.
+   column (about ``block_rows`` rows each), and the running values inside
+   each ``(key, block)`` come from a window partitioned by ``(key, block)``.
+3. Each block's totals are the running values on its last row; a window
+   over those (one row per hot block, so the table is broadcast) gives each
+   block the values carried in from the blocks before it, which are
+   combined with the in-block values.  Both branches read the same shuffle
+   of the input, so with a hot key the input is scanned twice in all (once
+   for the hot-key table), without one the plain window scans it once more
+   after the hot-key check.
 
 Cold keys form a single block, so for them this is the plain window.  The
 result equals the single-window result exactly (see the tests).
@@ -146,7 +149,23 @@ def running_scan(
         block_rows = None
     if block_rows:
         data = _with_blocks(data, key, order, hot)
-        carry = _block_carry(data, key, order, aggregates, bool(previous))
+    else:
+        data = data.withColumn("_block", F.lit(0).cast("long"))
+
+    # Running values inside each (key, block); for cold keys that is the key.
+    part = Window.partitionBy(*key, "_block").orderBy(*order)
+    frame = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = {f"_w_{n}": _PARTIAL[kind](F.col(f"_in_{n}")).over(frame) for n, (kind, _) in aggregates.items()}
+    if previous:
+        inside["_w_prev"] = F.lag("_prev_row").over(part)
+    if block_rows:
+        inside["_is_last"] = F.lead(F.lit(1)).over(part).isNull()
+    data = data.withColumns(inside)
+
+    if block_rows:
+        # A block's totals are the running values on its last row; both this
+        # branch and the result read the same shuffle of the input.
+        carry = _block_carry(data, key, aggregates, bool(previous))
         data = data.join(
             F.broadcast(carry),
             _null_safe_on(
@@ -154,17 +173,13 @@ def running_scan(
             ),
             "left",
         ).drop(*[f"_ck{i}" for i in range(len(key))], "_cblock")
-    else:
-        data = data.withColumn("_block", F.lit(0).cast("long"))
 
-    part = Window.partitionBy(*key, "_block").orderBy(*order)
-    frame = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = {}
     for name, (kind, _) in aggregates.items():
-        inside = _PARTIAL[kind](F.col(f"_in_{name}")).over(frame)
-        out[name] = _combine(kind, F.col(f"_c_{name}"), inside) if block_rows else inside
+        inside_value = F.col(f"_w_{name}")
+        out[name] = _combine(kind, F.col(f"_c_{name}"), inside_value) if block_rows else inside_value
     if previous:
-        prev = F.lag("_prev_row").over(part)
+        prev = F.col("_w_prev")
         if block_rows:
             prev = F.coalesce(prev, F.col("_c_last"))
         out["_prev"] = prev
@@ -174,23 +189,25 @@ def running_scan(
             {"has_previous": F.col("_prev").isNotNull()}
             | {f"previous_{c}": F.col("_prev").getField(c) for c in previous}
         )
-    helper = [c for c in data.columns if c.startswith("_in_") or c.startswith("_c_")]
-    helper += ["_prev_row", "_prev", "_block", "_hot", "_c_last"]
+    helper = [c for c in data.columns if c.startswith(("_in_", "_c_", "_w_"))]
+    helper += ["_prev_row", "_prev", "_block", "_hot", "_c_last", "_is_last"]
     return data.drop(*[c for c in helper if c in data.columns])
 
 
 def _block_carry(
     data: DataFrame,
     key: list[str],
-    order: list[str],
     aggregates: Mapping[str, tuple[str, Column]],
     with_previous: bool,
 ) -> DataFrame:
-    """Values carried into each hot block from the key's earlier blocks."""
-    partials = [_PARTIAL[kind](F.col(f"_in_{n}")).alias(f"_p_{n}") for n, (kind, _) in aggregates.items()]
-    if with_previous:
-        partials.append(F.max_by(F.col("_prev_row"), F.struct(*[F.col(c) for c in order])).alias("_p_last"))
-    per_block = data.where(F.col("_hot")).groupBy(*key, "_block").agg(*partials)
+    """Values carried into each hot block from the key's earlier blocks,
+    taken from the running values on each block's last row."""
+    per_block = data.where(F.col("_hot") & F.col("_is_last")).select(
+        *key,
+        "_block",
+        *[F.col(f"_w_{n}").alias(f"_p_{n}") for n in aggregates],
+        *([F.col("_prev_row").alias("_p_last")] if with_previous else []),
+    )
     wb = Window.partitionBy(*key).orderBy("_block")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     cols = [F.col(k).alias(f"_ck{i}") for i, k in enumerate(key)] + [F.col("_block").alias("_cblock")]
