@@ -23,7 +23,7 @@ JOBS = {
             "running_extremes", "running_min_text", "running_min_reduce", "running_min_stream",
             "route_label", "route_select_high", "route_counts", "route_counts_stream", "route_high_low", "route_branches_write",
             "keyed_count", "keyed_count_stream", "latest_reading_documents", "sensor_median_approx",
-            "csv_roundtrip", "fan_out_files", "readings_csv_stream", "union_all_lines",
+            "csv_roundtrip", "fan_out_files", "readings_csv_stream", "readings_csv_stream_rejects", "union_all_lines",
             "co_map_readings", "readings_union_count",
         ]),
         (kafka, [
@@ -34,7 +34,8 @@ JOBS = {
             "sensor_count_documents", "sensor_count_jdbc_upsert",
         ]),
         (payments, ["fraud_alerts", "fraud_alerts_event_order", "fraud_alerts_stream", "fraud_alerts_wall_clock"]),
-        (activity, ["ingest_activity", "ingest_activity_rejects", "activity_jdbc_append", "activity_append_stream"]),
+        (activity, ["ingest_activity", "ingest_activity_rejects", "activity_jdbc_append", "activity_append_stream",
+                    "activity_append_stream_rejects"]),
         (words, [
             "batch_word_count", "tokenize_lines", "word_count_running", "word_vocabulary_approx",
             "word_heavy_hitters_approx", "stream_word_count", "word_count_running_stream",

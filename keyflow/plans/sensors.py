@@ -329,13 +329,7 @@ def jump_alerts_stream(
     ).parquet(data)
 
 
-def readings_csv_stream(
-    spark: SparkSession,
-    data_dir: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Parse the line stream; append readings to a CSV folder and rejects to a
-    quarantine folder, each micro-batch exactly once."""
+def _readings_csv_stream_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> str:
     parsed = ingest.parse_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     out = new_output_dir(spark, "readings-csv-stream")
     csv_dir, quarantine = f"{out}/readings", f"{out}/quarantine"
@@ -357,7 +351,30 @@ def readings_csv_stream(
         )
 
     runner.run_until_drained(parsed.writeStream.foreachBatch(deliver), f"{out}/checkpoint")
-    return files.read_csv_exact(spark, csv_dir, READING_SCHEMA).select(*READING_COLUMNS)
+    return out
+
+
+def readings_csv_stream(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parse the line stream; append readings to a CSV folder and rejects to a
+    quarantine folder, each micro-batch exactly once."""
+    out = _readings_csv_stream_job(spark, data_dir, max_files_per_trigger)
+    return files.read_csv_exact(spark, f"{out}/readings", READING_SCHEMA).select(*READING_COLUMNS)
+
+
+def readings_csv_stream_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The quarantine written by the streaming CSV job."""
+    out = _readings_csv_stream_job(spark, data_dir, max_files_per_trigger)
+    return spark.read.schema("line_no BIGINT, value STRING, reason STRING").parquet(
+        f"{out}/quarantine"
+    ).select(*LINE_REJECT_COLUMNS)
 
 
 def probe_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
