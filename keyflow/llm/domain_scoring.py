@@ -99,8 +99,10 @@ def cross_entropy_difference(
     one is joined to the documents' bigrams, with the same result.
     """
     wanted = target_ids.where("doc_id is not null").select("doc_id", F.lit(True).alias("target")).distinct()
+    # A merge join whatever the size of the target, so that disk use per
+    # document doesn't change when the target outgrows a broadcast.
     marked = stored(
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")),
+        docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")),
         "marked-text",
     )
     vocabulary = build_vocabulary(marked.where("target"), vocabulary_size, min_count)
