@@ -115,8 +115,10 @@ def mix(
         .withColumnRenamed("quota", "_source_quota")
         .drop("source")
     )
-    dealt = sized.join(quotas, ["_name", "_none"]).withColumn("_shard", F.pmod("_draw", "_shards"))
     shard = ["_name", "_none", "_shard"]
+    # Dealt anew by shard: the join's partitioning by source would also do for
+    # the window, but would keep a source in one task.
+    dealt = sized.join(quotas, ["_name", "_none"]).withColumn("_shard", F.pmod("_draw", "_shards")).repartition(*shard)
     shards = dealt.groupBy(*shard, "_source_quota").agg(F.sum("size").alias("_shard_size"))
     shards = apportion(shards, ["_name", "_none"], "_shard_size", F.col("_source_quota"), ["_shard"])
     place = Window.partitionBy(*shard).orderBy("_draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)

@@ -76,11 +76,12 @@ def randomness(token: Column, ratios: list[float]) -> Column:
     return total / (F.length(token) - 1)
 
 
-def find_secrets(docs: DataFrame, column: str = "secrets", threshold: float = 1.0, sample_rows: int = 5000) -> DataFrame:
+def find_secrets(docs: DataFrame, column: str = "secrets", threshold: float = 0.5, sample_rows: int = 5000) -> DataFrame:
     """Add the secrets in ``text`` to every row as an array of spans.
 
     The spans of known formats come first in rank; ``random`` spans are other
-    tokens of 20 characters and more that the character models find random.
+    tokens of 20 characters and more whose characters favour the random model
+    by ``threshold`` each, which at 0.5 is over 10,000 to 1 for the token.
     The models are counted on about ``sample_rows`` documents, picked by hash;
     the search covers all of every text.  A null text has no spans.
     """

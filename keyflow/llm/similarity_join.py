@@ -37,7 +37,7 @@ def choose_bands(threshold: float, recall: float, max_hashes: int = 128) -> tupl
     candidates, with which a pair at ``threshold`` shares a band with at least
     probability ``recall`` within ``max_hashes`` hash functions."""
     for rows in range(max_hashes, 0, -1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)) if threshold**rows < 1 else 1
+        bands = math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows))) if threshold < 1 else 1
         if bands * rows <= max_hashes:
             return bands, rows
     raise ValueError("max_hashes is too small for this recall")

@@ -37,6 +37,8 @@ IDENTITY_TERMS = (
 )
 SWAPS = {a.encode(): b.encode() for line in IDENTITY_TERMS for a, b in zip(line, line[1:] + line[:1])}
 PREFIXES = (4, 5, 6)
+NOT_CAPITALS = bytes(b for b in range(256) if not 65 <= b <= 90)
+NOT_SMALL = bytes(b for b in range(256) if not 97 <= b <= 122)
 
 
 def features(word: bytes) -> list[bytes]:
@@ -46,7 +48,17 @@ def features(word: bytes) -> list[bytes]:
 
 
 def distinct_words(text: str | None) -> set[bytes]:
-    return set(lowered_words(text.lower())) if text else set()
+    """The words of a text in lower case, and marks for shouting: mostly
+    capitals, and exclamation marks on a tenth of the words or more."""
+    if not text:
+        return set()
+    words = lowered_words(text.lower())
+    found, raw = set(words), text.encode("utf-8", "replace")
+    if len(raw.translate(None, NOT_CAPITALS)) > len(raw.translate(None, NOT_SMALL)):
+        found.add(b"^AA")
+    if 10 * text.count("!") >= len(words) + 10:
+        found.add(b"^!!")
+    return found
 
 
 @dataclass
@@ -77,7 +89,7 @@ def fit(
     rows: Sequence[tuple[set[bytes], int]],
     min_association: float = 20.0,
     counterfactual: float = 1.0,
-    ridge: float = 0.003,
+    ridge: float = 0.001,
     steps: int = 400,
 ) -> ToxicityModel:
     """Fit on (distinct words, label) pairs.
