@@ -9,11 +9,11 @@ neutral mentions of a group keep a low score.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,10 +41,10 @@ NOT_CAPITALS = bytes(b for b in range(256) if not 65 <= b <= 90)
 NOT_SMALL = bytes(b for b in range(256) if not 97 <= b <= 122)
 
 
-def features(word: bytes) -> list[bytes]:
-    """A word with a space behind it, and its first characters."""
+def features(word: bytes) -> list[int]:
+    """Hashes of a word and of its first characters."""
     text = word.decode("utf-8", "replace")
-    return [word + b" "] + [text[:n].encode() for n in PREFIXES if len(text) > n]
+    return [zlib.crc32(word + b" ")] + [zlib.crc32(text[:n].encode()) for n in PREFIXES if len(text) > n]
 
 
 def distinct_words(text: str | None) -> set[bytes]:
@@ -61,11 +61,19 @@ def distinct_words(text: str | None) -> set[bytes]:
     return found
 
 
+def encode(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of a text, and those of the text with groups
+    swapped; the latter are empty if it names no group."""
+    words = distinct_words(text)
+    listed = lambda found: np.array(sorted({f for w in found for f in features(w)}), np.uint32)
+    return listed(words), listed([] if SWAPS.keys().isdisjoint(words) else {SWAPS.get(w, w) for w in words})
+
+
 @dataclass
 class ToxicityModel:
     """Weights by feature; a text's score depends on which features it has."""
 
-    weights: dict[bytes, float]
+    weights: dict[int, float]
     bias: float
     _known: dict[bytes, tuple] = field(default_factory=dict, repr=False)
 
@@ -85,49 +93,54 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + sum(found.values()), -30, 30))))
 
 
+def _associations(lists: Sequence[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's log-likelihood ratio statistic with the label."""
+    sides = [np.concatenate([np.zeros(0, np.uint32)] + [x for x, label in zip(lists, y) if label == side]) for side in (0, 1)]
+    names = np.unique(np.concatenate(sides))
+    counts = np.stack([np.bincount(np.searchsorted(names, side), minlength=len(names)) for side in sides], axis=1)
+    totals = np.array([len(y) - y.sum(), y.sum()])
+    expected = counts.sum(1, keepdims=True) * totals / len(y)
+    log = lambda a, b: a * np.log(np.maximum(a, 1e-12) / np.maximum(b, 1e-12))
+    return names, 2 * (log(counts, expected) + log(totals - counts, totals - expected)).sum(1)
+
+
 def fit(
-    rows: Sequence[tuple[set[bytes], int]],
+    rows: Sequence[tuple[np.ndarray, np.ndarray, int]],
     min_association: float = 20.0,
     counterfactual: float = 1.0,
     ridge: float = 0.001,
     steps: int = 400,
 ) -> ToxicityModel:
-    """Fit on (distinct words, label) pairs.
+    """Fit on texts as :func:`encode` gives them, each with its label.
 
-    Features that tell the labels apart too weakly (log-likelihood ratio
-    statistic below ``min_association``) are left out.
+    Features that tell the labels apart too weakly (statistic below
+    ``min_association``) are left out.
     """
-    y = np.array([label for _, label in rows], float)
+    y = np.array([label for *_, label in rows], float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, float(np.log((y.sum() + 1) / (len(y) - y.sum() + 99))))
-    seen: dict[bytes, list[int]] = {}
-    expanded = [{f for w in words for f in features(w)} for words, _ in rows]
-    for found, label in zip(expanded, y.astype(int)):
-        for f in found:
-            seen.setdefault(f, [0, 0])[label] += 1
-    names, counts = list(seen), np.array(list(seen.values()), float)
-    totals = np.array([len(y) - y.sum(), y.sum()])
-    expected = counts.sum(1, keepdims=True) * totals / len(y)
-    rest, rest_expected = totals - counts, totals - expected
-    log = lambda a, b: a * np.log(np.maximum(a, 1e-12) / np.maximum(b, 1e-12))
-    association = 2 * (log(counts, expected) + log(rest, rest_expected)).sum(1)
-    chosen = {names[k]: i for i, k in enumerate(np.flatnonzero(association >= min_association))}
-
-    def matrix(sets: Sequence[set[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        pairs = [(r, chosen[f]) for r, found in enumerate(sets) for f in found if f in chosen]
-        return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
-
-    r, c = matrix(expanded)
-    named = [k for k, (words, _) in enumerate(rows) if not SWAPS.keys().isdisjoint(words)]
-    swapped = [{f for w in rows[k][0] for f in features(SWAPS.get(w, w))} for k in named]
-    before, after = matrix([expanded[k] for k in named]), matrix(swapped)
+    texts = [x for x, *_ in rows]
+    names, association = _associations(texts, y)
+    chosen = names[association >= min_association]
+
+    def matrix(lists: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Row and column of each chosen feature."""
+        pairs = [np.zeros((2, 0), np.int64)]
+        for row, found in enumerate(lists):
+            columns = np.flatnonzero(np.isin(chosen, found))
+            pairs.append(np.stack([np.full(len(columns), row), columns]))
+        return tuple(np.concatenate(pairs, axis=1))
+
+    train = matrix(texts)
+    named = [(x, swapped) for x, swapped, _ in rows if len(swapped)]
+    before, after = matrix([x for x, _ in named]), matrix([x for _, x in named])
     w, b = np.zeros(len(chosen)), float(np.log(y.mean() / (1 - y.mean())))
     dot = lambda rc, n: np.bincount(rc[0], w[rc[1]], n)
     back = lambda rc, v: np.bincount(rc[1], v[rc[0]], len(w))
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        error = 1 / (1 + np.exp(-np.clip(b + dot((r, c), len(y)), -30, 30))) - y
-        slope = back((r, c), error) / len(y) + ridge * w
+        error = 1 / (1 + np.exp(-np.clip(b + dot(train, len(y)), -30, 30))) - y
+        slope = back(train, error) / len(y) + ridge * w
         if named:
             change = dot(after, len(named)) - dot(before, len(named))
             slope += 2 * counterfactual * (back(after, change) - back(before, change)) / len(named)
@@ -136,7 +149,7 @@ def fit(
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         w, b = w - move[:-1], b - move[-1]
-    return ToxicityModel({f: float(w[i]) for f, i in chosen.items()}, float(b))
+    return ToxicityModel(dict(zip(chosen.tolist(), w.tolist())), float(b))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -147,8 +160,8 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, **options) -> ToxicityModel:
     """Fit on labelled documents outside the held-out quarter.
 
-    At most about ``max_rows`` of them, picked by hash, are used; only their
-    distinct words reach the driver.  Rows without a label are passed over; a
+    At most about ``max_rows`` of them, picked by hash, are used; only hashes
+    of their distinct words reach the driver.  Rows without a label are passed over; a
     document labelled twice counts as toxic if either label says so.
     """
     marked = (
@@ -159,16 +172,18 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, **options)
     share = min(1.0, max_rows / max(1, marked.count()))
     picked = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [b" ".join(sorted(distinct_words(t))) for t in batch["text"]]
-            yield pd.DataFrame({"words": found, "toxic": batch["toxic"]})
+            pairs = [[x.tobytes() for x in encode(t.as_py())] for t in batch["text"]]
+            columns = [pa.array([pair[k] for pair in pairs], pa.binary()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*columns, batch["toxic"]], names=["found", "swapped", "toxic"])
 
     rows = (
-        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-        .select("text", "toxic").mapInPandas(words, "words BINARY, toxic INT").toPandas()
+        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
+        .mapInArrow(encoded, "found BINARY, swapped BINARY, toxic INT").toArrow()
     )
-    return fit([(set(bytes(w).split()), int(t)) for w, t in zip(rows["words"], rows["toxic"])], **options)
+    features_of = lambda column: [np.frombuffer(x.as_buffer(), np.uint32) for x in rows[column]]
+    return fit(list(zip(features_of("found"), features_of("swapped"), rows["toxic"].to_pylist())), **options)
 
 
 def score(docs: DataFrame, model: ToxicityModel, column: str) -> DataFrame:
