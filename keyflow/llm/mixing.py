@@ -82,7 +82,7 @@ def mix(
     share: float = 1.5,
     most: float = 2.0,
     block_words: int = 50,
-    shard_words: int = 5_000_000,
+    shard_words: int = 2_000_000,
     seed: int = 17,
 ) -> DataFrame:
     """How many words the mix takes from each document.
