@@ -10,6 +10,8 @@ to ``output_dir`` (which must not exist yet).
 from __future__ import annotations
 
 import argparse
+import inspect
+import time
 
 from keyflow.plans import activity, kafka, payments, sensors, words
 
@@ -54,9 +56,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--run-dir", help="folder of a streaming job's output and checkpoint; call again with it to go on")
+    parser.add_argument("--every", type=float, help="seconds between runs of a streaming job that is left running")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    resumable = "run_dir" in inspect.signature(job).parameters
+    if (args.run_dir or args.every) and not resumable:
+        parser.error(f"{args.job} is not a streaming job")
+    if args.every and not args.run_dir:
+        parser.error("--every needs --run-dir")
     spark = build_session(f"keyflow-{args.job}", master=args.master)
-    JOBS[args.job](spark, args.data_dir).write.parquet(args.output_dir)
+    options = {"run_dir": args.run_dir} if args.run_dir else {}
+    job(spark, args.data_dir, **options).write.parquet(args.output_dir)
+    while args.every:
+        time.sleep(args.every)
+        # Only what this process has written is replaced.
+        job(spark, args.data_dir, **options).write.mode("overwrite").parquet(args.output_dir)
 
 
 if __name__ == "__main__":

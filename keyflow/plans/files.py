@@ -12,4 +12,4 @@ def copy_text(spark: SparkSession, source: str, target: str, single_file: bool =
     """Copy a text file or folder line for line (order not kept) and return
     the copy read back as ``line``."""
     write_text(read_text_lines(spark, source), target, single_file=single_file)
-    return read_text_lines(spark, target).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n").text(target).withColumnRenamed("value", "line")

@@ -42,11 +42,6 @@ def topic_stream(
     return stream_table(spark, data_dir, "sensor_topic")
 
 
-def _stream_out(spark: SparkSession, name: str) -> tuple[str, str]:
-    out = new_output_dir(spark, name)
-    return f"{out}/data", f"{out}/checkpoint"
-
-
 def ingest_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings from labelled payloads (labels ignored)."""
     return ingest.ingest_labelled(_topic(spark, data_dir))
@@ -90,13 +85,14 @@ def kafka_sensor_filter(
     data_dir: str,
     sensor: str = DEFAULT_SENSOR,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """One sensor's records by an equality filter, appended as they arrive."""
     table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     selected = table.where(F.col("id") == F.lit(sensor)).select(
         "kafka_partition", "kafka_offset", "id", "temperature"
     )
-    data, checkpoint = _stream_out(spark, "sensor-filter")
+    data, checkpoint = runner.stream_folders(spark, "sensor-filter", run_dir)
     runner.append_to_parquet(selected, data, checkpoint)
     return spark.read.schema(
         "kafka_partition INT, kafka_offset BIGINT, id STRING, temperature STRING"
@@ -109,6 +105,7 @@ def kafka_sensor_filter_sql(
     sensor: str = DEFAULT_SENSOR,
     stream: bool = False,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """The same selection as SQL over the registered table; the literal is a
     named query parameter.
@@ -121,7 +118,7 @@ def kafka_sensor_filter_sql(
         return spark.sql(SENSOR_FILTER_SQL, args={"sensor": sensor})
     aggregates.kafka_csv_table(topic_stream(spark, data_dir, source)).createOrReplaceTempView(SENSOR_TABLE)
     selected = spark.sql(SENSOR_FILTER_SQL, args={"sensor": sensor})
-    data, checkpoint = _stream_out(spark, "sensor-filter-sql")
+    data, checkpoint = runner.stream_folders(spark, "sensor-filter-sql", run_dir)
     runner.append_to_parquet(selected, data, checkpoint)
     return spark.read.schema(
         "kafka_partition INT, kafka_offset BIGINT, id STRING, temperature STRING"
@@ -143,11 +140,12 @@ def kafka_typed_projection(
     spark: SparkSession,
     data_dir: str,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Stream the topic, parse payloads and append ``sensor_id, temperature``."""
     typed = ingest.ingest_labelled(topic_stream(spark, data_dir, source))
     projected = typed.select("kafka_partition", "kafka_offset", "sensor_id", "temperature")
-    data, checkpoint = _stream_out(spark, "typed-projection")
+    data, checkpoint = runner.stream_folders(spark, "typed-projection", run_dir)
     runner.append_to_parquet(projected, data, checkpoint)
     return spark.read.schema(
         "kafka_partition INT, kafka_offset BIGINT, sensor_id STRING, temperature DOUBLE"
@@ -158,10 +156,11 @@ def kafka_sensor_values(
     spark: SparkSession,
     data_dir: str,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Every record's value as a text line, delivered from the earliest offset."""
     values = kafka_values(topic_stream(spark, data_dir, source))
-    data, checkpoint = _stream_out(spark, "sensor-values")
+    data, checkpoint = runner.stream_folders(spark, "sensor-values", run_dir)
     runner.append_to_parquet(values, data, checkpoint)
     return spark.read.schema("kafka_partition INT, kafka_offset BIGINT, value STRING").parquet(data)
 
@@ -174,14 +173,15 @@ def sensor_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_count_changelog_stream(
-    spark: SparkSession, data_dir: str, source: KafkaSettings | None = None
+    spark: SparkSession, data_dir: str, source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """The same changelog over the topic stream: each id's count is carried
     as state between micro-batches, and retractions and additions are
     appended as they happen."""
     table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     changes = state.count_changelog_stream(table)
-    data, checkpoint = _stream_out(spark, "count-changelog-stream")
+    data, checkpoint = runner.stream_folders(spark, "count-changelog-stream", run_dir)
     runner.append_to_parquet(changes, data, checkpoint)
     return spark.read.schema(
         "kafka_partition INT, kafka_offset BIGINT, id STRING, cnt BIGINT, is_add BOOLEAN"
@@ -203,6 +203,7 @@ def sensor_count_documents(
     properties: dict[str, str] | None = None,
     table: str = COUNT_DOCUMENTS_TABLE,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Keep one ``{"id":..,"cnt":..}`` document per sensor id in a keyed store,
     replaced after every micro-batch of the topic stream."""
@@ -217,14 +218,14 @@ def sensor_count_documents(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         documents.upsert_documents(batch, url, table, "id", properties, text_columns=["doc"])
 
-    out = new_output_dir(spark, "count-documents")
+    out = run_dir or new_output_dir(spark, "count-documents")
     runner.run_until_drained(docs.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint")
     return jdbc.read_table(spark, url, table, properties).select("id", "cnt", "doc")
 
 
-def _kafka_jump_alerts_job(spark: SparkSession, data_dir: str, source: KafkaSettings | None) -> str:
+def _kafka_jump_alerts_job(spark: SparkSession, data_dir: str, source: KafkaSettings | None, run_dir: str | None = None) -> str:
     parsed = ingest.parse_labelled(topic_stream(spark, data_dir, source))
-    out = new_output_dir(spark, "kafka-jump-alerts")
+    out = run_dir or new_output_dir(spark, "kafka-jump-alerts")
     quarantine = ingest.rows_where(
         parsed, False, ["kafka_partition", "kafka_offset", "payload", F.col(ingest.REASON).alias("reason")]
     )
@@ -245,10 +246,11 @@ def kafka_jump_alerts(
     spark: SparkSession,
     data_dir: str,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Jump alerts straight from the topic, per sensor in broker order; bad
     payloads are quarantined by a second query on the same stream."""
-    out = _kafka_jump_alerts_job(spark, data_dir, source)
+    out = _kafka_jump_alerts_job(spark, data_dir, source, run_dir)
     return spark.read.schema(
         "sensor_id STRING, kafka_partition INT, kafka_offset BIGINT, previous DOUBLE, current DOUBLE"
     ).parquet(f"{out}/alerts")
@@ -258,10 +260,11 @@ def kafka_jump_alerts_rejects(
     spark: SparkSession,
     data_dir: str,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """The quarantine written by the Kafka jump-alert job: records that are
     not labelled readings, with the reason."""
-    out = _kafka_jump_alerts_job(spark, data_dir, source)
+    out = _kafka_jump_alerts_job(spark, data_dir, source, run_dir)
     return spark.read.schema(
         "kafka_partition INT, kafka_offset BIGINT, payload STRING, reason STRING"
     ).parquet(f"{out}/quarantine")
@@ -272,6 +275,7 @@ def kafka_projection_fanout(
     data_dir: str,
     source: KafkaSettings | None = None,
     sink: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Project ``id, temperature`` from the streamed topic table and deliver each
     micro-batch to a CSV folder and to an outgoing topic; read both back.
@@ -282,7 +286,7 @@ def kafka_projection_fanout(
     """
     table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     projected = table.select("msg_key", "id", "temperature")
-    out = new_output_dir(spark, "projection-fanout")
+    out = run_dir or new_output_dir(spark, "projection-fanout")
     csv_dir, topic_dir = f"{out}/csv", f"{out}/topic"
 
     def to_topic(df: DataFrame, batch_id: int) -> None:
@@ -336,6 +340,7 @@ def sensor_count_jdbc_upsert(
     properties: dict[str, str] | None = None,
     table: str = SENSOR_COUNT_TABLE,
     source: KafkaSettings | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Keep the per-id count of non-null temperatures in a relational table.
 
@@ -345,16 +350,13 @@ def sensor_count_jdbc_upsert(
     """
     if url is None:
         url, properties = jdbc.embedded_database(f"sensors_{uuid.uuid4().hex[:12]}")
-        jdbc.execute(
-            spark, url,
-            [jdbc.exact_key_table_ddl(table, "id", f"VARCHAR({MAX_ID_LENGTH})", '"cnt" BIGINT NOT NULL')],
-            properties,
-        )
+        columns = f'"id" VARCHAR({MAX_ID_LENGTH}) NOT NULL, "cnt" BIGINT NOT NULL'
+        jdbc.execute(spark, url, [f"CREATE TABLE {table} ({columns})"], properties)
     target = jdbc.declare_table(spark, SENSOR_COUNT_VIEW, url, table, properties)
     counts = aggregates.non_null_counts(
         aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     )
-    out = new_output_dir(spark, "sensor-count-jdbc")
+    out = run_dir or new_output_dir(spark, "sensor-count-jdbc")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -376,12 +378,13 @@ def csv_sensor_table(
     spark: SparkSession,
     csv_path: str,
     name: str = "sensor_csv_file",
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Read a headerless CSV file of labelled sensor lines as a table of three
     text columns (declared schema), register it, and emit it as an append
     stream; returns what the stream delivered."""
     read_csv_table(spark, csv_path).createOrReplaceTempView(name)
     stream = read_csv_table(spark, csv_path, stream=True)
-    data, checkpoint = _stream_out(spark, "csv-sensor-table")
+    data, checkpoint = runner.stream_folders(spark, "csv-sensor-table", run_dir)
     runner.append_to_parquet(stream, data, checkpoint)
     return spark.read.schema("id STRING, timestamp STRING, temperature STRING").parquet(data)

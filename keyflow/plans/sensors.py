@@ -139,6 +139,7 @@ def latest_reading_documents(
     properties: dict[str, str] | None = None,
     table: str = LATEST_DOCUMENTS_TABLE,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Keep one JSON document per sensor with its latest reading (greatest
     line_no) in a keyed store, replaced after every micro-batch.
@@ -161,7 +162,7 @@ def latest_reading_documents(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         documents.upsert_documents(batch, url, table, "sensor_id", properties, text_columns=["temperature", "doc"])
 
-    out = new_output_dir(spark, "latest-documents")
+    out = run_dir or new_output_dir(spark, "latest-documents")
     runner.run_until_drained(docs.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint")
     stored = jdbc.read_table(spark, url, table, properties)
     return stored.select(
@@ -281,20 +282,16 @@ def readings_union_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- streams
 
 
-def _stream_out(spark: SparkSession, name: str) -> tuple[str, str]:
-    out = new_output_dir(spark, name)
-    return f"{out}/data", f"{out}/checkpoint"
-
-
 def keyed_count_stream(
     spark: SparkSession,
     data_dir: str,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Per-sensor count of lines with a temperature, updated per micro-batch."""
     lines = stream_table(spark, data_dir, "reading_lines", max_files_per_trigger)
     counts = aggregates.keyed_count(lines)
-    data, checkpoint = _stream_out(spark, "keyed-count-stream")
+    data, checkpoint = runner.stream_folders(spark, "keyed-count-stream", run_dir)
     runner.write_updates(counts, data, checkpoint)
     return runner.current_rows(spark, data, ["id"], "id STRING, cnt BIGINT")
 
@@ -303,11 +300,12 @@ def running_min_stream(
     spark: SparkSession,
     data_dir: str,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Running per-sensor minimum over the line stream, one row per reading."""
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     result = state.running_min_stream(readings)
-    data, checkpoint = _stream_out(spark, "running-min-stream")
+    data, checkpoint = runner.stream_folders(spark, "running-min-stream", run_dir)
     runner.append_to_parquet(result, data, checkpoint)
     return spark.read.schema(
         "sensor_id STRING, line_no BIGINT, temperature DOUBLE, min_temperature DOUBLE"
@@ -318,20 +316,21 @@ def jump_alerts_stream(
     spark: SparkSession,
     data_dir: str,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Jump alerts over the line stream, the previous reading kept as state."""
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     result = state.jump_alerts_stream(readings)
-    data, checkpoint = _stream_out(spark, "jump-alerts-stream")
+    data, checkpoint = runner.stream_folders(spark, "jump-alerts-stream", run_dir)
     runner.append_to_parquet(result, data, checkpoint)
     return spark.read.schema(
         "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE"
     ).parquet(data)
 
 
-def _readings_csv_stream_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> str:
+def _readings_csv_stream_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None, run_dir: str | None = None) -> str:
     parsed = ingest.parse_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
-    out = new_output_dir(spark, "readings-csv-stream")
+    out = run_dir or new_output_dir(spark, "readings-csv-stream")
     csv_dir, quarantine = f"{out}/readings", f"{out}/quarantine"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -358,10 +357,11 @@ def readings_csv_stream(
     spark: SparkSession,
     data_dir: str,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Parse the line stream; append readings to a CSV folder and rejects to a
     quarantine folder, each micro-batch exactly once."""
-    out = _readings_csv_stream_job(spark, data_dir, max_files_per_trigger)
+    out = _readings_csv_stream_job(spark, data_dir, max_files_per_trigger, run_dir)
     return files.read_csv_exact(spark, f"{out}/readings", READING_SCHEMA).select(*READING_COLUMNS)
 
 
@@ -369,9 +369,10 @@ def readings_csv_stream_rejects(
     spark: SparkSession,
     data_dir: str,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """The quarantine written by the streaming CSV job."""
-    out = _readings_csv_stream_job(spark, data_dir, max_files_per_trigger)
+    out = _readings_csv_stream_job(spark, data_dir, max_files_per_trigger, run_dir)
     return spark.read.schema("line_no BIGINT, value STRING, reason STRING").parquet(
         f"{out}/quarantine"
     ).select(*LINE_REJECT_COLUMNS)
@@ -391,12 +392,13 @@ def jump_flags_stream(
     spark: SparkSession,
     data_dir: str,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Every reading of the line stream with its previous temperature and the
     alert flag, for auditing the streaming rule against the batch one."""
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     result = state.jump_alerts_stream(readings, all_rows=True)
-    data, checkpoint = _stream_out(spark, "jump-flags-stream")
+    data, checkpoint = runner.stream_folders(spark, "jump-flags-stream", run_dir)
     runner.append_to_parquet(result, data, checkpoint)
     back = spark.read.schema(
         "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE, is_alert BOOLEAN"
@@ -409,12 +411,13 @@ def route_counts_stream(
     spark: SparkSession,
     data_dir: str,
     max_files_per_trigger: int | None = None,
+    run_dir: str | None = None,
 ) -> DataFrame:
     """Readings per sensor and route kept current over the line stream: each
     micro-batch delivers the counts of the (sensor, route) pairs it touched."""
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     counts = routing.route_counts(routing.label_routes(readings))
-    data, checkpoint = _stream_out(spark, "route-counts-stream")
+    data, checkpoint = runner.stream_folders(spark, "route-counts-stream", run_dir)
     runner.write_updates(counts, data, checkpoint)
     return runner.current_rows(
         spark, data, ["sensor_id", "route"], "sensor_id STRING, route STRING, readings BIGINT"

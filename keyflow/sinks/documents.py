@@ -17,8 +17,8 @@ from keyflow.sinks import jdbc
 def create_store(
     spark: SparkSession, url: str, table: str, key: str, columns: str, properties: dict[str, str] | None = None
 ) -> None:
-    """Create the document table, keyed exactly on the text ``key``."""
-    jdbc.execute(spark, url, [jdbc.exact_key_table_ddl(table, key, "VARCHAR(4000)", columns)], properties)
+    """Create the document table; :func:`upsert_documents` keeps one row per ``key``."""
+    jdbc.execute(spark, url, [f'CREATE TABLE {table} ("{key}" VARCHAR(4000) NOT NULL, {columns})'], properties)
 
 
 def upsert_documents(

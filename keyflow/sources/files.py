@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Labelled sensor CSV: three text columns, labels kept inside the values.
 SENSOR_CSV_SCHEMA = "id STRING, timestamp STRING, temperature STRING"
@@ -27,7 +28,11 @@ RAW_CSV_OPTIONS = {
 def read_text_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """One row per line (``value STRING``); a bounded or streaming scan."""
     reader = spark.readStream if stream else spark.read
-    return reader.text(path)
+    lines = reader.option("lineSep", "\n").text(path)
+    # A carriage return before the newline belongs to the line end; any other
+    # is part of the line.
+    ended = F.endswith("value", F.lit("\r"))
+    return lines.select(F.when(ended, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("value"))
 
 
 def read_csv_table(
@@ -37,9 +42,12 @@ def read_csv_table(
     stream: bool = False,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Headerless CSV with a declared schema; extra fields are ignored."""
+    """Headerless CSV with a declared schema; extra fields are ignored.
+
+    Every line is a row, blank ones too, so the lines are read as text and
+    parsed one by one; Spark's CSV files skip blank lines.
+    """
     reader = spark.readStream if stream else spark.read
-    reader = reader.schema(schema)
-    for key, value in {**RAW_CSV_OPTIONS, **(options or {})}.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    lines = reader.option("lineSep", "\n").text(path)
+    parsed = F.from_csv(F.col("value"), schema, {**RAW_CSV_OPTIONS, **(options or {})})
+    return lines.select(parsed.alias("row")).select("row.*")

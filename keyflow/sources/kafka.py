@@ -27,6 +27,10 @@ _FROM_SPARK_KAFKA = {
 }
 
 
+# What one micro-batch takes from the topic unless the options say otherwise.
+BATCH_RECORDS = "5000000"
+
+
 def kafka_records(df: DataFrame) -> DataFrame:
     """Normalise Kafka columns to ``msg_key, msg_value, ... , ts_type``."""
     if "msg_value" in df.columns:
@@ -48,7 +52,7 @@ def read_kafka_stream(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
-    for key, value in (options or {}).items():
+    for key, value in {"maxOffsetsPerTrigger": BATCH_RECORDS, **(options or {})}.items():
         reader = reader.option(key, value)
     return kafka_records(reader.load())
 

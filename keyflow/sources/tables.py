@@ -18,6 +18,10 @@ TABLE_SCHEMAS: dict[str, str] = {
 }
 
 
+# What one micro-batch of a file stream reads unless the caller says otherwise.
+BATCH_BYTES = 2**30
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -35,14 +39,14 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of a table's Parquet files in ``data_dir``.
 
-    New files named ``<name>.parquet`` or ``<name>-*.parquet`` that land in the
-    folder are picked up as later micro-batches.  File sources need the
-    schema up front, which is also what keeps it from being inferred.
+    The table may be a file or a folder of part files.  Files that arrive
+    later, in the folder or as ``<name>-*.parquet`` beside it, are picked up as
+    later micro-batches.  A micro-batch takes files up to ``BATCH_BYTES``, or
+    ``max_files_per_trigger`` of them, oldest first, and one file at least.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")

@@ -17,13 +17,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_SECONDS = 1800
+from keyflow.session import new_output_dir
+
+
+
+def stream_folders(spark: SparkSession, name: str, run_dir: str | None = None) -> tuple[str, str]:
+    """Output and checkpoint folders of a streaming job.
+
+    A job called again with the same ``run_dir`` goes on where it stopped;
+    without one it starts afresh in a new folder.
+    """
+    out = run_dir.rstrip("/") if run_dir else new_output_dir(spark, name)
+    return f"{out}/data", f"{out}/checkpoint"
 
 
 def run_until_drained(
     writer: DataStreamWriter,
     checkpoint: str,
-    timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS,
+    timeout_seconds: int | None = None,
     trigger: dict | None = None,
 ) -> None:
     """Run a query over everything available, then stop; raise on failure."""
@@ -34,7 +45,7 @@ def run_until_drained(
     )
     try:
         finished = query.awaitTermination(timeout_seconds)
-        if not finished:
+        if timeout_seconds and not finished:
             raise TimeoutError(f"stream did not drain within {timeout_seconds}s")
         error = query.exception()
         if error is not None:
@@ -58,7 +69,7 @@ def append_to_parquet(
     path: str,
     checkpoint: str,
     partition_by: list[str] | None = None,
-    timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS,
+    timeout_seconds: int | None = None,
 ) -> None:
     """Append a stream to a Parquet folder through the exactly-once file sink."""
     writer = stream.writeStream.format("parquet").option("path", path).outputMode("append")
@@ -84,7 +95,7 @@ def write_updates(
     stream: DataFrame,
     root: str,
     checkpoint: str,
-    timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS,
+    timeout_seconds: int | None = None,
 ) -> None:
     """Deliver an updating aggregate: each micro-batch's changed rows land in
     their own batch folder (update output mode)."""
@@ -105,7 +116,7 @@ def run_without_idle_batches(
     spark: SparkSession,
     writer: DataStreamWriter,
     checkpoint: str,
-    timeout_seconds: int = DEFAULT_TIMEOUT_SECONDS,
+    timeout_seconds: int | None = None,
 ) -> None:
     """Drain a query that has processing-time timers, then stop.
 
@@ -127,7 +138,7 @@ def run_without_idle_batches(
         else:
             spark.conf.set(key, previous)
     try:
-        if not query.awaitTermination(timeout_seconds):
+        if not query.awaitTermination(timeout_seconds) and timeout_seconds:
             raise TimeoutError(f"stream did not drain within {timeout_seconds}s")
         error = query.exception()
         if error is not None:

@@ -215,12 +215,12 @@ def fraud_alerts_stream(
     id_col: str = "txn_id",
     event_time: str = "ts",
 ) -> DataFrame:
-    """Small-then-large alerts over a stream, with state that expires.
+    """Small-then-large alerts over a stream in ``order``, one state row per key.
 
-    Only a pending small payment is kept per account (a non-small previous
-    row can never arm an alert).  Its event-time timeout is ``ts + ttl``, so
-    once the watermark passes that point the state is dropped silently.
-    The input must carry a watermark on ``event_time``.
+    The state is the key's last transaction, and its amount and time if it was
+    a small one.  As transactions come in the order of ``id_col``, one that
+    isn't above the last is a redelivered copy and is passed over.  Nothing
+    depends on a watermark, so no payment is too late to count.
     """
     ttl_micros = int(round(ttl_seconds * 1_000_000))
     needed = [key, id_col, event_time, "amount"]
@@ -240,16 +240,18 @@ def fraud_alerts_stream(
         return prev_amount, prev_micros, prev_id, has_prev
 
     def step(group_key, chunks, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
         a = sort(chunks)
-        micros = a["_micros"].astype("int64")
-        amounts = a["amount"].astype("float64")
+        prior = state.get if state.exists else None
         ids = a[id_col].astype("int64")
-        prev_amount, prev_micros, prev_id, has_prev = _previous_arrays(
-            amounts, micros, ids, state.get if state.exists else None
-        )
+        fresh = np.ones(len(ids), dtype=bool)
+        fresh[1:] = ids[1:] > ids[:-1]
+        if prior is not None:
+            fresh &= ids > prior[2]
+        if not fresh.any():
+            return
+        a = {c: values[fresh] for c, values in a.items()}
+        ids, micros, amounts = ids[fresh], a["_micros"].astype("int64"), a["amount"].astype("float64")
+        prev_amount, prev_micros, prev_id, has_prev = _previous_arrays(amounts, micros, ids, prior)
         gap = micros - prev_micros
         with np.errstate(invalid="ignore"):
             alert = (
@@ -258,13 +260,9 @@ def fraud_alerts_stream(
                 & (prev_amount < small) & ~np.isnan(prev_amount)
                 & (gap >= 0) & (gap < ttl_micros)
             )
-        last_amount = amounts[-1]
-        expires_ms = int(micros[-1] // 1000) + ttl_micros // 1000
-        if not np.isnan(last_amount) and last_amount < small and expires_ms > state.getCurrentWatermarkMs():
-            state.update((float(last_amount), int(micros[-1]), int(ids[-1])))
-            state.setTimeoutTimestamp(expires_ms)
-        elif state.exists:
-            state.remove()
+        # Only a small payment can arm an alert; any other leaves ``large``.
+        pending = float(amounts[-1]) if amounts[-1] < small else float(large)
+        state.update((pending, int(micros[-1]), int(ids[-1])))
         if alert.any():
             yield pd.DataFrame(
                 {
@@ -283,7 +281,7 @@ def fraud_alerts_stream(
         out_schema,
         "amount double, micros long, txn long",
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
 
 
