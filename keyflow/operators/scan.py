@@ -4,20 +4,19 @@ A plain ``Window.partitionBy(key).orderBy(order)`` puts every row of a key
 in one task, so a key holding a third of the data would run on a single
 core.  :func:`running_scan` computes the same values in three steps:
 
-1. Per-key counts and order ranges (a map-side combined aggregate).  Keys
-   with more than ``block_rows`` rows are *hot*; there are at most
-   ``rows / block_rows`` of them, which bounds the broadcast table.  The
-   table is checkpointed once; when it is empty the job is a plain window.
-2. Rows of a hot key are cut into contiguous blocks of the first order
-   column (about ``block_rows`` rows each), and the running values inside
-   each ``(key, block)`` come from a window partitioned by ``(key, block)``.
-3. Each block's totals are the running values on its last row; a window
-   over those (one row per hot block, so the table is broadcast) gives each
-   block the values carried in from the blocks before it, which are
-   combined with the in-block values.  Both branches read the same shuffle
-   of the input, so with a hot key the input is scanned twice in all (once
-   for the hot-key table), without one the plain window scans it once more
-   after the hot-key check.
+1. Per-key counts (a map-side combined aggregate) find the *hot* keys, those
+   with more than ``block_rows`` rows.  There are at most ``rows / block_rows``
+   of them.  When there are none, the job is a plain window.
+2. Approximate percentiles of the first order column cut each hot key into
+   blocks of about ``block_rows`` rows, however unevenly its values lie.
+3. An aggregate per ``(key, block)``, again combined before the shuffle, gives
+   each block the values carried in from the blocks before it.  They are
+   combined with the running values inside the block, which come from a window
+   partitioned by ``(key, block)``: the only step that shuffles whole rows.
+
+The tables of hot keys and of carried values are checkpointed, and broadcast
+only up to ``BROADCAST_ROWS`` rows.  With a hot key the input is scanned four
+times, without one twice.
 
 Cold keys form a single block, so for them this is the plain window.  The
 result equals the single-window result exactly (see the tests).
@@ -41,6 +40,7 @@ from pyspark.sql import types as T
 from keyflow.session import shared_dir
 
 DEFAULT_BLOCK_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 
 _PARTIAL = {"min": F.min, "max": F.max, "count": F.count, "sum": F.sum}
 _CARRY = {"min": F.min, "max": F.max, "count": F.sum, "sum": F.sum}
@@ -81,42 +81,42 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return cond
 
 
-def hot_keys(df: DataFrame, key: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """Keys with more than ``block_rows`` rows, their order range and block width.
+def _small(df: DataFrame) -> DataFrame:
+    """A checkpointed table, to be broadcast if it is small enough."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
-    The table is checkpointed into the shared checkpoint folder, so it is
-    computed once however often it is joined, and it holds at most
-    ``rows / block_rows`` rows.
-    """
+
+def hot_keys(df: DataFrame, key: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """Keys with more than ``block_rows`` rows (``_hk0``, ...) and the order
+    values between their blocks (``_bounds``)."""
     shared_dir(df.sparkSession)
-    onum = _order_number(df, order[0])
-    stats = (
-        df.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(onum).alias("_lo"), F.max(onum).alias("_hi"))
+    names = [f"_hk{i}" for i in range(len(key))]
+    hot = (
+        df.groupBy(*[F.col(k).alias(n) for k, n in zip(key, names)])
+        .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > block_rows)
+        .checkpoint(eager=True)
     )
-    blocks = F.ceil(F.col("_n") / F.lit(block_rows))
-    stats = stats.select(
-        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(key)],
-        "_lo",
-        ((F.col("_hi") - F.col("_lo") + 1.0) / blocks).alias("_width"),
-    )
-    return stats.checkpoint(eager=True)
+    largest = hot.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return hot.withColumn("_bounds", F.array().cast("array<double>"))
+    blocks = -(-largest // block_rows)
+    rows = df.select(*key, _order_number(df, order[0]).alias("_at"))
+    hot = _small(hot)
+    rows = rows.join(hot, _null_safe_on(rows, hot, list(zip(key, names))))
+    bounds = F.percentile_approx("_at", [k / blocks for k in range(1, blocks)], 10_000)
+    return rows.groupBy(*names).agg(bounds.alias("_bounds")).checkpoint(eager=True)
 
 
 def _with_blocks(df: DataFrame, key: Sequence[str], order: Sequence[str], hot: DataFrame) -> DataFrame:
     """Add ``_block`` (0 for cold keys) and ``_hot``."""
-    onum = _order_number(df, order[0])
-    joined = df.join(
-        F.broadcast(hot),
-        _null_safe_on(df, hot, [(k, f"_hk{i}") for i, k in enumerate(key)]),
-        "left",
-    )
-    block = F.when(
-        F.col("_width").isNull(), F.lit(0).cast("long")
-    ).otherwise(F.floor((onum - F.col("_lo")) / F.col("_width")).cast("long"))
-    return joined.withColumns({"_block": block, "_hot": F.col("_width").isNotNull()}).drop(
-        *[f"_hk{i}" for i in range(len(key))], "_lo", "_width"
+    at = _order_number(df, order[0])
+    hot = _small(hot)
+    joined = df.join(hot, _null_safe_on(df, hot, [(k, f"_hk{i}") for i, k in enumerate(key)]), "left")
+    block = F.coalesce(F.size(F.filter("_bounds", lambda bound: bound < at)), F.lit(0)).cast("long")
+    is_hot = F.col("_bounds").isNotNull()
+    return joined.withColumns({"_block": F.when(is_hot, block).otherwise(0), "_hot": is_hot}).drop(
+        *[f"_hk{i}" for i in range(len(key))], "_bounds"
     )
 
 
@@ -159,15 +159,12 @@ def running_scan(
     if previous:
         inside["_w_prev"] = F.lag("_prev_row").over(part)
     if block_rows:
-        inside["_is_last"] = F.lead(F.lit(1)).over(part).isNull()
+        carry = _small(_block_carry(data, key, order, aggregates, bool(previous)))
     data = data.withColumns(inside)
 
     if block_rows:
-        # A block's totals are the running values on its last row; both this
-        # branch and the result read the same shuffle of the input.
-        carry = _block_carry(data, key, aggregates, bool(previous))
         data = data.join(
-            F.broadcast(carry),
+            carry,
             _null_safe_on(
                 data, carry, [(k, f"_ck{i}") for i, k in enumerate(key)] + [("_block", "_cblock")]
             ),
@@ -190,28 +187,26 @@ def running_scan(
             | {f"previous_{c}": F.col("_prev").getField(c) for c in previous}
         )
     helper = [c for c in data.columns if c.startswith(("_in_", "_c_", "_w_"))]
-    helper += ["_prev_row", "_prev", "_block", "_hot", "_c_last", "_is_last"]
+    helper += ["_prev_row", "_prev", "_block", "_hot", "_c_last"]
     return data.drop(*[c for c in helper if c in data.columns])
 
 
 def _block_carry(
     data: DataFrame,
     key: list[str],
+    order: list[str],
     aggregates: Mapping[str, tuple[str, Column]],
     with_previous: bool,
 ) -> DataFrame:
-    """Values carried into each hot block from the key's earlier blocks,
-    taken from the running values on each block's last row."""
-    per_block = data.where(F.col("_hot") & F.col("_is_last")).select(
-        *key,
-        "_block",
-        *[F.col(f"_w_{n}").alias(f"_p_{n}") for n in aggregates],
-        *([F.col("_prev_row").alias("_p_last")] if with_previous else []),
-    )
+    """Values carried into each hot block from the key's earlier blocks."""
+    totals = [_PARTIAL[kind](F.col(f"_in_{n}")).alias(f"_p_{n}") for n, (kind, _) in aggregates.items()]
+    if with_previous:
+        totals.append(F.max_by("_prev_row", F.struct(*order)).alias("_p_last"))
+    per_block = data.where("_hot").groupBy(*key, "_block").agg(*totals)
     wb = Window.partitionBy(*key).orderBy("_block")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     cols = [F.col(k).alias(f"_ck{i}") for i, k in enumerate(key)] + [F.col("_block").alias("_cblock")]
     cols += [_CARRY[kind](F.col(f"_p_{n}")).over(before).alias(f"_c_{n}") for n, (kind, _) in aggregates.items()]
     if with_previous:
         cols.append(F.lag("_p_last").over(wb).alias("_c_last"))
-    return per_block.select(*cols)
+    return per_block.select(*cols).checkpoint(eager=True)

@@ -171,7 +171,7 @@ def latest_reading_documents(
 
 
 def sensor_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median temperature per sensor (rank error at most n/10000)."""
+    """Approximate median temperature per sensor (rank error about 0.2% of its readings)."""
     return aggregates.median_approx(valid_readings(spark, data_dir))
 
 

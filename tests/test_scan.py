@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, alerts, running, words
-from keyflow.operators.scan import running_scan
+from keyflow.operators.scan import _with_blocks, hot_keys, running_scan
 from keyflow.plans.sensors import valid_readings
 from keyflow.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
@@ -105,3 +105,11 @@ def test_blocks_on_local_timestamps(spark):
         assert_same(spark_rows(split.select(*cols)), spark_rows(plain.select(*cols)))
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous_zone)
+
+
+def test_one_extreme_value_leaves_blocks_even(spark):
+    """One epoch in milliseconds among epochs in seconds."""
+    rows = [("hot", 1_770_000_000 + 10 * i) for i in range(1000)] + [("hot", 1_770_000_000_000), ("cold", 5)]
+    df = spark.createDataFrame(rows, "k string, o long")
+    blocks = _with_blocks(df, ["k"], ["o"], hot_keys(df, ["k"], ["o"], 100)).groupBy("k", "_block").count().collect()
+    assert len(blocks) == 12 and max(r["count"] for r in blocks) <= 150
