@@ -17,9 +17,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test items found in each document, and how much of it they cover."""
-    return decontamination.contaminated_share(
+    found = decontamination.contaminated_share(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+    return found.withColumns({c: F.array_join(F.col(c).cast("array<string>"), ",") for c in ("items", "near_items")})
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
