@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -161,13 +161,13 @@ def search(index: DataFrame, items: DataFrame, width: int = 13, slop: int = 2, o
     """
     context = index.sparkSession.sparkContext
     rows = ((r["item_id"], r["text"]) for r in items.select("item_id", "text").toLocalIterator())
-    blocks = [context.broadcast(cut_windows(part, width)) for part in chunks(rows, lambda r: len(r[1] or "") + 1, query_chars)]
+    blocks = [context.broadcast(astuple(cut_windows(part, width))) for part in chunks(rows, lambda r: len(r[1] or "") + 1, query_chars)]
 
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 [segment] = batch.slice(k, 1).to_pylist()
-                yield _report(segment, [b.value for b in blocks], slop, one_in)
+                yield _report(segment, [Windows(*b.value) for b in blocks], slop, one_in)
 
     return index.mapInArrow(matches, MATCH_SCHEMA)
 
