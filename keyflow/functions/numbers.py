@@ -22,11 +22,6 @@ def trim_controls(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL_EDGES, "")
 
 
-def is_long_text(text: Column) -> Column:
-    """True when ``text`` is a sign and digits that fit 64 bits."""
-    return parse_long_text(text).isNotNull()
-
-
 def parse_long_text(text: Column) -> Column:
     """``BIGINT`` value of an epoch field, ``null`` when it does not parse."""
     return F.when(text.rlike(LONG_PATTERN), text.try_cast("bigint"))

@@ -37,8 +37,3 @@ def split_fields(value: Column | str, sep: str) -> Column:
 def tokens(value: Column | str) -> Column:
     """Space-separated tokens of a line (tabs, newlines and punctuation stay inside)."""
     return split_fields(value, " ")
-
-
-def field(fields: Column, index: int) -> Column:
-    """0-based element of a field array, ``null`` when out of range."""
-    return F.get(fields, index)
