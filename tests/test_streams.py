@@ -7,9 +7,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, alerts, ingest, running, words
 from keyflow.sinks import jdbc
