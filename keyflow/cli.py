@@ -13,7 +13,7 @@ import argparse
 import inspect
 import time
 
-from keyflow.plans import activity, device_time, kafka, payments, reports, sensors, words
+from keyflow.plans import activity, device_time, kafka, monitor, payments, reports, sensors, words
 
 JOBS = {
     name: getattr(module, name)
@@ -39,6 +39,7 @@ JOBS = {
         (activity, ["ingest_activity", "ingest_activity_rejects", "activity_jdbc_append", "activity_append_stream",
                     "activity_append_stream_rejects"]),
         (device_time, ["jump_alerts_device_time_stream"]),
+        (monitor, ["sensor_monitor_stream"]),
         (reports, ["feed_quality_report", "sensor_hourly_summary", "sensor_silence_alerts", "user_retention"]),
         (words, [
             "batch_word_count", "tokenize_lines", "word_count_running", "word_vocabulary_approx",

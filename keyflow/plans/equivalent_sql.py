@@ -69,6 +69,13 @@ FROM ({_JUMP_BASE.format(order='line_no')})
 WHERE {_ALERT.format(p='coalesce(prev, 0.0)')}
 """
 
+SENSOR_STATUS_SQL = f"""
+SELECT sensor_id, count(*) AS readings, max(line_no) AS last_line_no, arg_max(temperature, line_no) AS last_temperature,
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature, count(a.line_no) AS jumps
+FROM ({VALID_READINGS_SQL}) r LEFT JOIN (SELECT line_no FROM ({JUMP_ALERTS_SQL})) a USING (line_no)
+GROUP BY sensor_id
+"""
+
 JUMP_ALERTS_NO_INITIAL_SQL = f"""
 SELECT sensor_id, line_no, prev AS previous, temperature AS current
 FROM ({_JUMP_BASE.format(order='line_no')})
