@@ -22,7 +22,8 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z]+(?:[_-][A-Za-z]+)*"
+# The group is possessive, so names of thousands of parts don't exhaust the stack.
+ORDINARY = r"[A-Za-z]+(?:[_-][A-Za-z]+)*+"
 CODES = 128
 
 
@@ -46,6 +47,15 @@ def labelled_samples(docs: DataFrame, rows: int) -> DataFrame:
     return secret.union(some.select(F.explode(ordinary), F.lit(False)))
 
 
+def steps(token: Column) -> Column:
+    """``128 * code + next code`` for each character but the last.  Characters
+    are split off once, so the work is linear in the token's length."""
+    return spans.let(
+        F.transform(F.split(token, ""), F.ascii),
+        lambda codes: F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)), lambda a, b: a * CODES + b),
+    )
+
+
 def log_ratios(samples: DataFrame, smoothing: float = 20.0) -> list[float]:
     """Log of P(next character | character) among random strings over that
     among ordinary ones, at place ``128 * code + next code``.
@@ -53,11 +63,7 @@ def log_ratios(samples: DataFrame, smoothing: float = 20.0) -> list[float]:
     Both models lean on a uniform choice of 64 characters, worth ``smoothing``
     observations per character, so characters never seen say nothing.
     """
-    steps = F.transform(
-        F.sequence(F.lit(1), F.length("token") - 1),
-        lambda i: F.ascii(F.substring("token", i, 1)) * CODES + F.ascii(F.substring("token", i + 1, 1)),
-    )
-    pairs = samples.where(F.length("token") > 1).select("random", F.explode(steps).alias("pair"))
+    pairs = samples.where(F.length("token") > 1).select("random", F.explode(steps(F.col("token"))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
 
     def model(random: bool) -> list[float]:
@@ -71,8 +77,7 @@ def randomness(token: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per step from one character to the next."""
     # A constant of text becomes a literal array once, when the plan is made.
     table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
-    step = lambda i: F.get(table, F.ascii(F.substring(token, i, 1)) * CODES + F.ascii(F.substring(token, i + 1, 1)))
-    total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda sum_, i: sum_ + step(i))
+    total = F.aggregate(steps(token), F.lit(0.0), lambda total, step: total + F.get(table, step))
     return total / (F.length(token) - 1)
 
 

@@ -20,32 +20,43 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def record(**fields: Column) -> Column:
+    """A struct whose names hold inside nested functions too, where Spark drops
+    aliases."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+
+
 def matches(text: Column, pattern: str, rank: int, kind: str, valid: Callable[[Column], Column] | None = None) -> Column:
     """Leftmost non-overlapping matches of ``pattern``, without those whose
     text isn't ``valid``.
 
     Spark has no function for positions of matches, so they come from the
-    lengths of the pieces between them.
+    lengths of the pieces between them.  That is done for texts with a valid
+    match only, and adds up spans for valid matches only, so a long text full
+    of numbers costs little.
     """
     nothing = F.array().cast(f"array<{SPAN}>")
+    checked = F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda hit: record(text=hit, valid=valid(hit) if valid else F.lit(True)),
+    )
 
     def place(hits: Column) -> Column:
         pieces = F.split(text, pattern, -1)
-        start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
+        start = record(at=F.lit(0), spans=nothing)
 
         def add(state: Column, pair: Column) -> Column:
+            found = pair["hit"]["text"]
             begin = state["at"] + F.length(pair["gap"])
-            end = begin + F.length(pair["hit"])
-            span = F.struct(
-                begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), pair["hit"].alias("found")
-            )
-            return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+            end = begin + F.length(found)
+            span = record(start=begin, rank=F.lit(rank), end=end, kind=F.lit(kind), found=found)
+            spans = F.when(pair["hit"]["valid"], F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+            return record(at=end, spans=spans)
 
-        pairs = F.zip_with(hits, F.slice(pieces, 1, F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
+        pairs = F.zip_with(hits, F.slice(pieces, 1, F.size(hits)), lambda hit, gap: record(hit=hit, gap=gap))
         return F.aggregate(pairs, start, add, lambda state: state["spans"])
 
-    spans = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(F.size(hits) > 0, place(hits)).otherwise(nothing))
-    return F.filter(spans, lambda span: valid(span["found"])) if valid else spans
+    return let(checked, lambda hits: F.when(F.exists(hits, lambda hit: hit["valid"]), place(hits)).otherwise(nothing))
 
 
 def outside(spans: Column, others: Column) -> Column:
