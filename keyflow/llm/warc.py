@@ -73,7 +73,7 @@ def members(data: bytes) -> bytes:
     return b"".join(out)
 
 
-def write_archives(pages: DataFrame, path: str, min_payload: int = 0, records_per_file: int = 20_000) -> None:
+def write_archives(pages: DataFrame, path: str, min_payload: int = 0, records_per_file: int = 5_000) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to a new folder.
 
     Of pages with equal payloads of ``min_payload`` bytes or more, the one
@@ -81,6 +81,8 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0, records_pe
     other pages are responses.  Null html is an empty payload.  Rows that
     repeat the largest identifier are responses too, and a page without an
     identifier only has a response of its own if no equal page has one.
+    Readers hold a whole file, so ``records_per_file`` should keep files below
+    a gigabyte: lower it for pages of over 200 kB each when compressed.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
