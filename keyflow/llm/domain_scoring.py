@@ -5,183 +5,174 @@ vocabulary, so their losses can be compared token by token.  A document's score
 is the mean of target loss minus background loss: the lower it is, the more the
 document reads like the target.
 
-Both models are counted on all of their documents.  Each task adds up the
-bigrams of many documents before anything is shuffled.
+Both models are counted on all of their documents and know every word that the
+target has often enough.  Documents are packed into chunks of about two million
+words.  Counts of words and bigrams, identified by 64-bit hashes, are tables
+with a row per chunk, so a frequent word has few rows.  They are added up over
+all chunks, and each chunk gets back the totals of what occurs in it: no task
+and no driver ever holds a whole model.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.common import chunks, lowered_words, stored
 
-FLUSH_WORDS = 4_000_000
+CHUNK_CHARS = 12_000_000
 BIGRAM_WEIGHT = 0.7
+COUNTS = ("target", "background", "target_before", "background_before")
+PACKED = (
+    "chunk BIGINT, doc_ids ARRAY<BIGINT>, in_target ARRAY<BOOLEAN>, lengths ARRAY<BIGINT>, places BINARY, "
+    "word ARRAY<BIGINT>, " + ", ".join(f"{c} ARRAY<BIGINT>" for c in COUNTS)
+)
+_ODD = np.int64(-0x61C8864680B583EB)
 
 
-def build_vocabulary(target: DataFrame, size: int, min_count: int) -> dict[bytes, int]:
-    """Numbers from 1 for the ``size`` most frequent words of the target that
-    occur at least ``min_count`` times; 0 stands for any other word."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = (t.as_py() or "" for b in batches for t in b["text"])
-        for part in chunks(texts, len, 6 * FLUSH_WORDS):
-            words: Counter[bytes] = Counter()
-            for text in part:
-                words.update(lowered_words(text))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.binary()), "n": pa.array(words.values(), pa.int64())})
-
-    counts = target.select("text").mapInArrow(count, "word BINARY, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "word").limit(size)
-    return {bytes(r["word"]): k for k, r in enumerate(top.collect(), 1)}
-
-
-def bigrams(text: str | None, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Each word as ``previous word * (size + 1) + word``; the word before the
-    first counts as unknown."""
-    words = lowered_words(text)
-    ids = np.fromiter((vocabulary.get(w, 0) for w in words), np.int64, len(words))
-    before = np.concatenate([[0], ids[:-1]]) if len(ids) else ids
-    return before * (len(vocabulary) + 1) + ids
-
-
-def count_bigrams(marked: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """``bigram, target, background``: how often each occurs in rows of
-    ``text`` whose ``target`` is true and false."""
-    sent = marked.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((t.as_py() or "", m.as_py()) for b in batches for t, m in zip(b["text"], b["target"]))
-        for part in chunks(rows, lambda row: len(row[0]), 6 * FLUSH_WORDS):
-            sides = [
-                np.concatenate([np.zeros(0, np.int64)] + [bigrams(t, sent.value) for t, m in part if bool(m) is side])
-                for side in (True, False)
-            ]
-            codes, place = np.unique(np.concatenate(sides), return_inverse=True)
-            target = np.bincount(place[: len(sides[0])], minlength=len(codes))
-            background = np.bincount(place[len(sides[0]) :], minlength=len(codes))
-            yield pa.RecordBatch.from_pydict({"bigram": codes, "target": target, "background": background})
-
-    counted = marked.select("text", "target").mapInArrow(count, "bigram BIGINT, target BIGINT, background BIGINT")
-    return counted.groupBy("bigram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _word_table(counts: DataFrame, word: Column, size: int) -> np.ndarray:
-    """Counts by word of one side of the bigrams: a row for each model."""
-    table = np.zeros((2, size))
-    for r in counts.groupBy(word.alias("word")).agg(F.sum("target").alias("t"), F.sum("background").alias("b")).collect():
-        table[:, r["word"]] = r["t"], r["b"]
-    return table
-
-
-def cross_entropy_difference(
-    docs: DataFrame,
-    target_ids: DataFrame,
-    vocabulary_size: int = 30_000,
-    min_count: int = 2,
-    max_broadcast: int = 8_000_000,
-) -> DataFrame:
+def pack(marked: DataFrame) -> DataFrame:
+    """Chunks of ``doc_id, text, target``.
+
+    ``word`` has the hashes of a chunk's distinct words in order, and
+    ``places`` the index in it of each word of its documents.  The other
+    columns count the words of the target and of the background, and those of
+    them that another word follows.
+    """
+    chars = CHUNK_CHARS
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        rows = (tuple(x.as_py() for x in row) for b in batches for row in zip(b["doc_id"], b["text"], b["target"]))
+        for k, part in enumerate(chunks(rows, lambda row: len(row[1] or "") + 16, chars)):
+            hashes = []
+            for _, text, _ in part:
+                words = lowered_words(text)
+                hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64))
+            lengths = np.array([len(h) for h in hashes], np.int64)
+            words, places = np.unique(np.concatenate(hashes), return_inverse=True)
+            wanted = np.repeat([row[2] for row in part], lengths).astype(bool)
+            followed = np.ones(len(places), bool)
+            followed[np.cumsum(lengths)[lengths > 0] - 1] = False
+            sides = (wanted, ~wanted, wanted & followed, ~wanted & followed)
+            row = {
+                "chunk": first + k,
+                "doc_ids": [row[0] for row in part],
+                "in_target": [row[2] for row in part],
+                "lengths": lengths,
+                # Bytes of equal weight side by side compress better.
+                "places": places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(),
+                "word": words,
+            } | {c: np.bincount(places[side], minlength=len(words)) for c, side in zip(COUNTS, sides)}
+            types = {"chunk": pa.int64(), "in_target": pa.list_(pa.bool_()), "places": pa.binary()}
+            yield pa.RecordBatch.from_pydict({c: pa.array([v], types.get(c, pa.list_(pa.int64()))) for c, v in row.items()})
+
+    return marked.select("doc_id", "text", "target").mapInArrow(packed, PACKED)
+
+
+def _bigrams(chunk: dict[str, pa.Scalar], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of a chunk the index of the word before it, its own, and
+    the hash of both.  Words that aren't ``known``, and what comes before the
+    first of a document, have the index after the last word and hash 0."""
+    words, lengths = (chunk[c].values.to_numpy() for c in ("word", "lengths"))
+    index = np.where(np.isin(words, known), np.arange(len(words)), len(words))
+    hashes = np.append(words, 0)
+    places = np.ascontiguousarray(np.frombuffer(chunk["places"].as_py(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    own = index[places]
+    before = np.concatenate([[len(words)], own[:-1]]) if len(own) else own
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(words)
+    return before, own, hashes[before] * _ODD + hashes[own]
+
+
+def count_bigrams(packed: DataFrame, known: DataFrame) -> DataFrame:
+    """``chunk, code, target, background``: how often each bigram occurs in a
+    chunk's documents of either side; ``known`` has each chunk's known words."""
+
+    def count(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        row = {c: chunk[c][0] for c in chunk.column_names}
+        _, _, found = _bigrams(row, known["code"].to_numpy())
+        wanted = np.repeat(row["in_target"].values.to_numpy(zero_copy_only=False), row["lengths"].values.to_numpy())
+        codes, place = np.unique(found, return_inverse=True)
+        target = np.bincount(place[wanted], minlength=len(codes))
+        return pa.table({
+            "chunk": np.full(len(codes), row["chunk"].as_py(), np.int64),
+            "code": codes,
+            "target": target,
+            "background": np.bincount(place, minlength=len(codes)) - target,
+        })
+
+    texts = packed.select("chunk", "in_target", "lengths", "places", "word")
+    return texts.groupBy("chunk").cogroup(known.select("chunk", "code").groupBy("chunk")).applyInArrow(
+        count, "chunk BIGINT, code BIGINT, target BIGINT, background BIGINT"
+    )
+
+
+def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, min_count: int = 2) -> DataFrame:
     """``doc_id, n_tokens, loss_difference`` for every row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; those whose identifier is in
     ``target_ids`` (``doc_id``) make up the target and all others the
-    background.  Probabilities mix bigram and add-one word estimates in equal
-    measure for both models.  Bigrams seen fewer than ``min_count`` times in
-    all fall back to the word estimate.  Texts without words score 0.
-
-    A table of up to ``max_broadcast`` bigrams is sent to the tasks; a larger
-    one is joined to the documents' bigrams, with the same result.
+    background.  The vocabulary is every word that the target has at least
+    ``min_count`` times; all others count as one unknown word.  Probabilities
+    mix bigram and add-one word estimates by ``BIGRAM_WEIGHT`` for both models.
+    Bigrams seen fewer than ``min_count`` times in all fall back to the word
+    estimate.  Texts without words score 0.
     """
     wanted = target_ids.where("doc_id is not null").select("doc_id", F.lit(True).alias("target")).distinct()
     # A merge join whatever the size of the target, so that disk use per
     # document doesn't change when the target outgrows a broadcast.
-    marked = stored(
-        docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target")),
-        "marked-text",
+    marked = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left")
+    packed = stored(pack(marked.withColumn("target", F.coalesce("target", F.lit(False)))), "packed-documents")
+
+    in_chunks = packed.select("chunk", F.inline(F.arrays_zip("word", *COUNTS))).withColumnRenamed("word", "code")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COUNTS]
+    words = stored(in_chunks.groupBy("code").agg(*sums).where(F.col("target") >= min_count), "words")
+    known = stored(in_chunks.select("chunk", "code").join(words, "code").select("chunk", "code", *COUNTS), "words-of-chunks")
+    everything, in_vocabulary = (t.agg(F.count("*").alias("n"), *sums).first() for t in (in_chunks, words))
+    size = in_vocabulary["n"] + 1
+    total = np.array([[everything["target"]], [everything["background"]]])
+    # Every word has one before it, so both kinds of counts have the same total.
+    unknown = np.tile(total.ravel(), 2) - [in_vocabulary[c] for c in COUNTS]
+
+    over_all = Window.partitionBy("code")
+    bigrams = (
+        count_bigrams(packed, known)
+        .withColumns({c: F.sum(c).over(over_all) for c in COUNTS[:2]})
+        .where(F.col("target") + F.col("background") >= min_count)
+    )
+    none = F.lit(None).cast("long")
+    model = known.unionByName(bigrams.withColumns({c: none for c in COUNTS[2:]}))
+
+    def score(chunk: pa.Table, model: pa.Table) -> pa.Table:
+        row = {c: chunk[c][0] for c in chunk.column_names}
+        is_word = pc.is_valid(model["target_before"])
+        vocabulary, pairs = (t.sort_by("code") for t in (model.filter(is_word), model.filter(pc.invert(is_word))))
+        codes = vocabulary["code"].to_numpy()
+        before, own, found = _bigrams(row, codes)
+        hashes = row["word"].values.to_numpy()
+        counts = np.zeros((4, len(hashes) + 1))
+        counts[:, np.searchsorted(hashes, codes)] = [vocabulary[c].to_numpy() for c in COUNTS]
+        counts[:, -1] = unknown
+        chance = (counts[:2] + 1) / (total + size)
+        loss = -np.log(chance)[:, own]
+        if len(pairs):
+            codes = pairs["code"].to_numpy()
+            at = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
+            hit = np.flatnonzero(codes[at] == found)
+            for k, side in enumerate(COUNTS[:2]):
+                share = pairs[side].to_numpy()[at[hit]] / np.maximum(counts[2 + k][before[hit]], 1)
+                loss[k, hit] = -np.log(BIGRAM_WEIGHT * share + (1 - BIGRAM_WEIGHT) * chance[k][own[hit]])
+        lengths = row["lengths"].values.to_numpy()
+        sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), loss[0] - loss[1], len(lengths))
+        return pa.table({"doc_id": row["doc_ids"].values, "n_tokens": lengths, "loss_difference": sums / np.maximum(lengths, 1)})
+
+    texts = packed.select("chunk", "doc_ids", "lengths", "places", "word")
+    return texts.groupBy("chunk").cogroup(model.groupBy("chunk")).applyInArrow(
+        score, "doc_id BIGINT, n_tokens BIGINT, loss_difference DOUBLE"
     )
-    vocabulary = build_vocabulary(marked.where("target"), vocabulary_size, min_count)
-    size = len(vocabulary) + 1
-    counts = stored(count_bigrams(marked, vocabulary), "bigrams")
-    before = _word_table(counts, F.floor(F.col("bigram") / size), size)
-    words = _word_table(counts, F.col("bigram") % size, size)
-    chance = (words + 1) / (words.sum(1, keepdims=True) + size)
-    # What a word adds to the difference if its bigram is unknown.
-    alone = np.log(chance[1]) - np.log(chance[0])
-
-    known = counts.where(F.col("target") + F.col("background") >= min_count)
-    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, before, chance, alone))
-
-    def corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What a known bigram changes against its last word alone."""
-        _, before, chance, alone = sent.value
-        for batch in batches:
-            codes = batch["bigram"].to_numpy()
-            h, w = codes // size, codes % size
-            logs = []
-            for k, side in enumerate(("target", "background")):
-                share = batch[side].to_numpy() / np.maximum(before[k][h], 1)
-                logs.append(np.log(BIGRAM_WEIGHT * share + (1 - BIGRAM_WEIGHT) * chance[k][w]))
-            yield pa.RecordBatch.from_pydict({"bigram": codes, "change": (logs[1] - logs[0] - alone[w]).astype(np.float32)})
-
-    changes = known.mapInArrow(corrections, "bigram BIGINT, change FLOAT")
-    if known.count() <= max_broadcast:
-        return _score_by_table(docs, changes, sent)
-    return _score_by_join(docs, changes, sent)
-
-
-def _score_by_table(docs: DataFrame, changes: DataFrame, sent) -> DataFrame:
-    table = changes.toArrow()
-    codes, values = table["bigram"].to_numpy(), table["change"].to_numpy()
-    order = np.argsort(codes)
-    model = docs.sparkSession.sparkContext.broadcast((codes[order], values[order]))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (vocabulary, _, _, alone), (codes, values) = sent.value, model.value
-        for batch in batches:
-            lengths, means = [], []
-            for text in batch["text"]:
-                found = bigrams(text.as_py(), vocabulary)
-                total = alone[found % len(alone)].sum()
-                if len(codes):
-                    at = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
-                    total += values[at][codes[at] == found].sum(dtype=np.float64)
-                lengths.append(len(found))
-                means.append(float(total) / max(1, len(found)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(lengths, pa.int64()), pa.array(means, pa.float64())],
-                names=["doc_id", "n_tokens", "loss_difference"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(scored, "doc_id BIGINT, n_tokens BIGINT, loss_difference DOUBLE")
-
-
-def _score_by_join(docs: DataFrame, changes: DataFrame, sent) -> DataFrame:
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, _, _, alone = sent.value
-        for batch in batches:
-            for k, text in enumerate(batch["text"]):
-                found = bigrams(text.as_py(), vocabulary)
-                codes, times = np.unique(found, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_id"].slice(k, 1),
-                        pa.array([len(found)], pa.int64()),
-                        pa.array([alone[found % len(alone)].sum()], pa.float64()),
-                        pa.array([codes], pa.list_(pa.int64())),
-                        pa.array([times], pa.list_(pa.int64())),
-                    ],
-                    names=["doc_id", "n_tokens", "base", "bigrams", "times"],
-                )
-
-    schema = "doc_id BIGINT, n_tokens BIGINT, base DOUBLE, bigrams ARRAY<BIGINT>, times ARRAY<BIGINT>"
-    rows = stored(docs.select("doc_id", "text").mapInArrow(listed, schema).withColumn("row", F.monotonically_increasing_id()), "document-bigrams")
-    each = rows.select("row", F.explode(F.arrays_zip("bigrams", "times")).alias("b")).select("row", "b.bigrams", "b.times")
-    added = each.join(changes, each["bigrams"] == changes["bigram"]).groupBy("row").agg(F.sum(F.col("times") * F.col("change")).alias("added"))
-    total = F.col("base") + F.coalesce("added", F.lit(0.0))
-    return rows.join(added, "row", "left").select("doc_id", "n_tokens", (total / F.greatest("n_tokens", F.lit(1))).alias("loss_difference"))

@@ -6,7 +6,9 @@ Chat turns and damaged archive bytes are made up for these tests.
 from __future__ import annotations
 
 import gzip
+import math
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -125,23 +127,60 @@ def test_mix_follows_targets_and_repeats(spark):
     assert Counter(map(tuple, again)) == Counter(map(tuple, mixed))
 
 
-def test_domain_scores_prefer_the_target_on_both_paths(spark):
+def _loss_differences(rows: list[tuple], wanted: set[int]) -> list[tuple]:
+    """The two bigram models in plain Python, with every word seen twice in the target."""
+    split = [(k, k in wanted, re.findall("[a-z0-9]+", (t or "").lower())) for k, t in rows]
+    often = Counter(w for _, side, words in split if side for w in words)
+    split = [(k, side, [w if often[w] > 1 else None for w in words]) for k, side, words in split]
+    one, before, two = ({True: Counter(), False: Counter()} for _ in range(3))
+    for _, side, words in split:
+        one[side].update(words)
+        before[side].update([None, *words][: len(words)])
+        two[side].update(zip([None, *words], words))
+    size = sum(n > 1 for n in often.values()) + 1
+    total = {side: one[side].total() for side in one}
+
+    def loss(side: bool, h: str | None, w: str | None) -> float:
+        chance = (one[side][w] + 1) / (total[side] + size)
+        if two[True][h, w] + two[False][h, w] < 2:
+            return -math.log(chance)
+        return -math.log(0.7 * two[side][h, w] / max(1, before[side][h]) + 0.3 * chance)
+
+    return [
+        (k, len(words), sum(loss(True, *p) - loss(False, *p) for p in zip([None, *words], words)) / max(1, len(words)))
+        for k, _, words in split
+    ]
+
+
+def test_domain_scores_prefer_the_target_in_chunks_of_any_size(spark, monkeypatch):
     draw = random.Random(2)
     good, other = "the cat sat on a warm mat".split(), "the stock fell on a cold day".split()
     rows = [(k, " ".join(draw.choice(good if k % 2 else other) for _ in range(60))) for k in range(200)]
-    docs = spark.createDataFrame(rows + [(500, None), (500, ""), (None, "the cat")], "doc_id BIGINT, text STRING")
+    rows += [(500, None), (500, ""), (None, "the cat")]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
     target = docs.where("doc_id % 2 = 1 and doc_id < 150").select("doc_id")
-    table = domain_scoring.cross_entropy_difference(docs, target).collect()
-    joined = domain_scoring.cross_entropy_difference(docs, target, max_broadcast=0).collect()
-    key = lambda r: (r["doc_id"] or -1, r["n_tokens"])
-    for a, b in zip(sorted(table, key=key), sorted(joined, key=key), strict=True):
-        assert key(a) == key(b) and a["loss_difference"] == pytest.approx(b["loss_difference"], abs=1e-6)
-    unseen = {r["doc_id"]: r["loss_difference"] for r in table if r["doc_id"] is not None and r["doc_id"] >= 150}
-    assert max(v for k, v in unseen.items() if k % 2) < min(v for k, v in unseen.items() if k % 2 == 0 and k < 500)
-    assert unseen[500] == 0
+    key = lambda r: (r[0] or -1, r[1])
+    expected = sorted(_loss_differences(rows, set(range(1, 150, 2))), key=key)
+    for chars in (domain_scoring.CHUNK_CHARS, 2000):
+        monkeypatch.setattr(domain_scoring, "CHUNK_CHARS", chars)
+        table = domain_scoring.cross_entropy_difference(docs, target).collect()
+        for a, b in zip(sorted(table, key=key), expected, strict=True):
+            assert key(a) == key(b) and a["loss_difference"] == pytest.approx(b[2], abs=1e-6)
+        unseen = {r["doc_id"]: r["loss_difference"] for r in table if r["doc_id"] is not None and r["doc_id"] >= 150}
+        assert max(v for k, v in unseen.items() if k % 2) < min(v for k, v in unseen.items() if k % 2 == 0 and k < 500)
+        assert unseen[500] == 0
     assert domain_scoring.cross_entropy_difference(docs.limit(0), target).count() == 0
 
 
+def test_domain_scores_know_every_repeated_word_of_the_target(spark):
+    rows = [(k, " ".join(f"w{(k * 400 + j) % 40_000}" for j in range(400))) for k in range(200)]
+    rows += [(1000 + k, f"w{200 * k} once{k} other other") for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING")
+    found = domain_scoring.cross_entropy_difference(docs, docs.where("doc_id < 200").select("doc_id")).collect()
+    expected = {k: v for k, _, v in _loss_differences(rows, set(range(200)))}
+    assert {r["doc_id"]: r["loss_difference"] for r in found} == pytest.approx(expected)
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "bye")]
     rows = [(c, k, *turns[k]) for c, n in ((1, 2), (2, 4), (3, 3), (4, 4)) for k in range(n)]
