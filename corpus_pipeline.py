@@ -37,8 +37,8 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """How many words of each document the mix takes."""
-    return mixing.mix(docs)
+    """The texts of the mix, repeated and cut as the sources' weights ask."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [

@@ -7,7 +7,7 @@ shard the documents lie in a seeded random order, and the shard gives its
 first blocks in that order, starting again at the front when its quota is
 more than it holds.
 
-Only identifiers, sizes and hashes are shuffled.  A shard holds about
+Only sizes and hashes are shuffled; texts are cut where they are read.  A shard holds about
 ``shard_words`` words, so a source with most of the corpus is spread over as
 many tasks as it needs.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.common import stored
+from keyflow.llm.spans import record
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -76,7 +77,7 @@ def apportion(parties: DataFrame, within: Sequence[str], votes: str, seats: Colu
     )
 
 
-def mix(
+def select_words(
     docs: DataFrame,
     weights: Sequence[float] = (3, 1, 2),
     share: float = 1.5,
@@ -84,14 +85,17 @@ def mix(
     block_words: int = 50,
     shard_words: int = 2_000_000,
     seed: int = 17,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """How many words the mix takes from each document.
+    """What the mix takes from each document.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are not
-    read.  Returns ``doc_id, size, source_size, target, taken, source``, one
-    row per input row.  A document is taken at most ``most`` times over; null
-    and empty texts have size 0 and give nothing.  Reruns with the same seed
-    give the same mix, whatever the partitioning.
+    read.  Returns ``doc_id, source, size, source_size, target, ranges`` and
+    the columns to ``keep``, one row per input row.  ``ranges`` has a
+    ``repeat`` (from 0), ``first_word`` and ``end_word`` (exclusive) for each
+    time that the document is taken, at most ``most`` times over; null and
+    empty texts have size 0 and give nothing.  Reruns with the same seed give
+    the same mix, whatever the partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(
@@ -100,35 +104,76 @@ def mix(
             "source",
             size.alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("_draw"),
+            # Tells repeated rows apart.
+            F.monotonically_increasing_id().alias("_row"),
             # A null source joins as the pair ('', true).
             F.coalesce("source", F.lit("")).alias("_name"),
             F.col("source").isNull().alias("_none"),
+            *keep,
         ),
         "mix-sizes",
     )
     totals = sized.groupBy("source", "_name", "_none").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, most)
     seats = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
-    quotas = (
+    # The quotas of sources and shards are stored, so that their size is known
+    # and texts aren't shuffled to join them.
+    quotas = stored(
         apportion(targets, [], "target", seats, ["_name", "_none"])
         .withColumn("_shards", F.ceil(F.col("source_size") / shard_words) + 1)
         .withColumnRenamed("quota", "_source_quota")
-        .drop("source")
+        .drop("source"),
+        "mix-sources",
     )
     shard = ["_name", "_none", "_shard"]
+    in_shards = sized.join(quotas, ["_name", "_none"]).withColumn("_shard", F.pmod("_draw", "_shards"))
     # Dealt anew by shard: the join's partitioning by source would also do for
     # the window, but would keep a source in one task.
-    dealt = sized.join(quotas, ["_name", "_none"]).withColumn("_shard", F.pmod("_draw", "_shards")).repartition(*shard)
+    dealt = in_shards.select(*shard, "_source_quota", "size", "_draw", "_row").repartition(*shard)
     shards = dealt.groupBy(*shard, "_source_quota").agg(F.sum("size").alias("_shard_size"))
     shards = apportion(shards, ["_name", "_none"], "_shard_size", F.col("_source_quota"), ["_shard"])
-    place = Window.partitionBy(*shard).orderBy("_draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = dealt.withColumn("_start", F.coalesce(F.sum("size").over(place), F.lit(0)))
     words = F.least(F.col("quota") * block_words, F.floor(F.col("_shard_size") * float(most)))
-    rounds = F.floor(F.col("_words") / F.col("_shard_size"))
-    rest = F.col("_words") - rounds * F.col("_shard_size") - F.col("_start")
-    taken = F.when(F.col("size") > 0, rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))).otherwise(0)
-    return (
-        placed.join(shards.drop("_source_quota"), shard)
-        .withColumn("_words", words)
-        .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "source")
+    rounds = F.floor(F.col("_words") / F.greatest("_shard_size", F.lit(1)))
+    shards = shards.withColumn("_words", words).withColumn("_rounds", rounds)
+    place = Window.partitionBy(*shard).orderBy("_draw", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.col("_words") - F.col("_rounds") * F.col("_shard_size") - F.col("_start")
+    # The last document of the round that a shard doesn't finish.
+    last = F.when((F.col("size") > 0) & (rest > 0), F.struct("_draw", "_row", F.least("size", rest).alias("words")))
+    cuts = stored(
+        dealt.withColumn("_start", F.coalesce(F.sum("size").over(place), F.lit(0)))
+        .join(shards.drop("_source_quota"), shard)
+        .groupBy(*shard, "_rounds")
+        .agg(F.max(last).alias("_last")),
+        "mix-shards",
+    )
+    draw, row = F.col("_last._draw"), F.col("_last._row")
+    is_last = (F.col("_draw") == draw) & (F.col("_row") == row)
+    earlier = (F.col("_draw") < draw) | ((F.col("_draw") == draw) & (F.col("_row") < row))
+    in_rest = F.when(is_last, F.col("_last.words")).when(earlier, F.col("size")).otherwise(0)
+    times = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("_rounds")),
+        lambda k: record(repeat=k, first_word=F.lit(0).cast("long"), end_word=F.when(k < F.col("_rounds"), F.col("size")).otherwise(in_rest)),
+    )
+    return in_shards.join(cuts, shard).select(
+        "doc_id", "source", "size", "source_size", "target", F.filter(times, lambda t: t["end_word"] > 0).alias("ranges"), *keep
     )
+
+
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """How many words the mix takes from each document: ``doc_id, size,
+    source_size, target, taken, source``, one row per input row.  ``options``
+    are those of ``select_words``."""
+    taken = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["end_word"] - r["first_word"])
+    return select_words(docs, **options).select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+
+
+def mixed_texts(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: ``doc_id, source, repeat, first_word, end_word, text``,
+    one row for each time that a document is taken.  ``text`` is the document's
+    up to the end of the last word taken, or all of it.  ``options`` are those
+    of ``select_words``."""
+    taken = select_words(docs, keep=["text"], **options).select("doc_id", "source", "size", "text", F.inline("ranges"))
+    # Possessive, so that thousands of words don't exhaust the stack.
+    start = F.concat(F.lit(rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{"), F.col("end_word").cast("string"), F.lit("}+"))
+    text = F.when(F.col("end_word") == F.col("size"), F.col("text")).otherwise(F.call_function("regexp_extract", "text", start, F.lit(0)))
+    return taken.select("doc_id", "source", "repeat", "first_word", "end_word", text.alias("text"))

@@ -152,6 +152,26 @@ def _loss_differences(rows: list[tuple], wanted: set[int]) -> list[tuple]:
     ]
 
 
+def test_mixed_texts_are_the_words_taken(spark):
+    draw = random.Random(6)
+    texts = [" " * (k % 3) + "".join(f"w{k}.{j}" + draw.choice([" ", "\n\n", "\t"]) for j in range(draw.randrange(0, 200))) for k in range(300)]
+    rows = [(k, t, None, draw.choice(["a", "a", "a", "b", None]), 0) for k, t in enumerate(texts)]
+    rows += [(None, "the same row " * 40, None, "b", 0)] * 30 + [(900, "long " * 30_000, None, "c", 0), (901, None, None, "c", 0)]
+    docs = spark.createDataFrame(rows, DOCS)
+    known = {r[0]: r[1] for r in rows}
+    words, repeats = Counter(), Counter()
+    for r in mixing.mixed_texts(docs, shard_words=5_000).collect():
+        assert r["text"].split() == known[r["doc_id"]].split()[r["first_word"] : r["end_word"]] != []
+        assert known[r["doc_id"]].startswith(r["text"])
+        words[r["doc_id"]] += len(r["text"].split())
+        repeats[r["doc_id"], r["repeat"]] += 1
+    taken = Counter()
+    for r in mixing.mix(docs, shard_words=5_000).collect():
+        taken[r["doc_id"]] += r["taken"]
+    assert words == +taken
+    assert all(n == 1 for (k, _), n in repeats.items() if k is not None) and any(repeat for _, repeat in repeats)
+
+
 def test_domain_scores_prefer_the_target_in_chunks_of_any_size(spark, monkeypatch):
     draw = random.Random(2)
     good, other = "the cat sat on a warm mat".split(), "the stock fell on a cold day".split()
@@ -233,4 +253,7 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         docs = corpus_pipeline.stored(stage(spark, docs, sf0001), name)
         assert docs.columns == DOCS.replace(" BIGINT", "").replace(" STRING", "").split(", ")
         assert docs.count() > 0.7 * before
-    assert corpus_pipeline.run(spark, sf0001).count() == docs.count()
+    mixed = corpus_pipeline.run(spark, sf0001)
+    counts = mixing.mix(docs).where("taken > 0")
+    words = mixed.groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD))).alias("taken"))
+    assert Counter(map(tuple, words.collect())) == Counter(map(tuple, counts.select("doc_id", "taken").collect()))
