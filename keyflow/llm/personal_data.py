@@ -5,7 +5,7 @@ emails, IP addresses, card and phone numbers.  Two broad generators propose
 further spans that may overlap them and each other: numbers in groups, and
 addresses with spelled-out signs such as "name (at) host".  Gradient-boosted
 trees judge a candidate by its format and by the text around it.  They learn
-from the candidates of a sample, of which those on strict matches count as
+from a sample of all candidates, of which those on strict matches count as
 personal data.  A candidate is taken if its score is above the threshold at
 which the wanted share of held-back candidates is right.
 
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import spans
-from keyflow.llm.common import hash_sample, stored
+from keyflow.llm.common import stored
 
 KINDS = ("email", "ip", "card", "phone", "address", "number")
 # Repeated groups are possessive: they match the same text and don't recurse,
@@ -139,25 +139,32 @@ class Judge:
 
 
 def train_judge(docs: DataFrame, sample_rows: int = 5000, precision: float = 0.98, trees: int = 12) -> Judge | None:
-    """Fit the trees on the candidates of about ``sample_rows`` documents,
-    picked by hash; a third of them is held back to set the thresholds.  None
-    if the sample doesn't have both personal data and other candidates."""
-    some = hash_sample(docs.select("doc_id", "text"), "doc_id", sample_rows).na.fill("", "text")
-    text = F.col("text")
-    proposed = some.select("text", by_format(text).alias("known"), F.explode(candidates(text)).alias("span"))
-    on_known = F.exists("known", lambda k: (k["start"] < F.col("span.end")) & (F.col("span.start") < k["end"]))
-    rows = stored(
-        proposed.select(
-            F.col("span.kind").alias("kind"),
-            features(F.col("text"), F.col("span")).alias("x"),
-            on_known.cast("double").alias("label"),
-            (F.pmod(F.xxhash64("span.found"), F.lit(3)) == 0).alias("held_back"),
-        ),
-        "personal-data-sample",
-    )
-    fitted = rows.where("not held_back")
-    if fitted.select("label").distinct().count() < 2:
+    """Fit the trees on about ``sample_rows`` candidates on personal data and
+    as many others, picked by hash from those of all documents.  A third of
+    all candidates is held back to set the thresholds.  None if the rest
+    doesn't have both personal data and other candidates."""
+    text = F.coalesce("text", F.lit(""))
+
+    def described(known: Column) -> Column:
+        on = lambda span: F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
+        return F.transform(
+            candidates(text),
+            lambda span: spans.record(
+                kind=span["kind"],
+                x=features(text, span),
+                label=on(span).cast("double"),
+                held_back=F.pmod(F.xxhash64(span["found"]), F.lit(3)) == 0,
+                draw=F.pmod(F.xxhash64("doc_id", span["start"], span["found"]), F.lit(1_000_000_007)),
+            ),
+        )
+
+    rows = stored(docs.select(F.inline(spans.let(by_format(text), described))), "personal-data-candidates")
+    to_fit = rows.where("not held_back")
+    sizes = {r["label"]: r["count"] for r in to_fit.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return None
+    limit = F.when(F.col("label") == 1, sample_rows / sizes[1.0]).otherwise(sample_rows / sizes[0.0])
+    fitted = to_fit.where(F.col("draw") < limit * 1_000_000_007)
     model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1, cacheNodeIds=False).fit(
         fitted.select(array_to_vector("x").alias("features"), "label")
     )
