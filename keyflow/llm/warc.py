@@ -120,18 +120,30 @@ class Record:
     payload: bytes
 
 
-def _unpack(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """The gzip member at ``at`` and where it ends, if it is sound."""
-    reader, parts = zlib.decompressobj(31), []
-    here = at
+def _unpack(data: memoryview, at: int) -> tuple[bytes, int | None, list[tuple[int, int]]]:
+    """What can be unpacked of the gzip member at ``at``; where it ends, or
+    None if it is damaged; and how much was unpacked before which byte."""
+    reader, parts, steps = zlib.decompressobj(31), [], []
+    here, size = at, 0
     try:
         while not reader.eof and here < len(data):
-            part = data[here : here + 2**20]
+            part, before = data[here : here + 2**20], reader.copy()
+            steps.append((size, here))
             parts.append(reader.decompress(part))
+            size += len(parts[-1])
             here += len(part)
     except zlib.error:
-        return None
-    return (b"".join(parts), here - len(reader.unused_data)) if reader.eof else None
+        # The failed step again, byte by byte up to the error.
+        try:
+            for k in range(len(part)):
+                if found := before.decompress(part[k : k + 1]):
+                    steps.append((size, here + k))
+                    parts.append(found)
+                    size += len(found)
+        except zlib.error:
+            pass
+        return b"".join(parts), None, steps
+    return b"".join(parts), here - len(reader.unused_data) if reader.eof else None, steps
 
 
 def _parse(block: bytes, at: int) -> tuple[Record, int] | int | None:
@@ -164,8 +176,9 @@ def _parse(block: bytes, at: int) -> tuple[Record, int] | int | None:
     return Record(header, length, payload), end + len(END)
 
 
-def _record_at(data: memoryview, at: int) -> tuple[list[Record], int] | None:
-    """The records that start at ``at``: one, or all of a gzip member."""
+def _record_at(data: memoryview, at: int) -> tuple[list[Record | None], int] | None:
+    """The records that start at ``at``: one, or all sound ones of a gzip
+    member, and None after them if others in it are lost."""
     if bytes(data[at : at + 2]) != b"\x1f\x8b":
         # Only as much as the record needs is copied.
         size = 2**16
@@ -176,29 +189,40 @@ def _record_at(data: memoryview, at: int) -> tuple[list[Record], int] | None:
             if at + size >= len(data) or found is None and size > 2**20:
                 return None
             size += found or size
-    unpacked = _unpack(data, at)
-    if unpacked is None:
-        return None
-    (block, end), records, here = unpacked, [], 0
+    block, end, steps = _unpack(data, at)
+    records, here, sound_to, lost = [], 0, 0, False
     while here < len(block):
         found = _parse(block, here)
-        if isinstance(found, int):
+        if isinstance(found, int) and end is not None and end < len(data):
             # A long record goes on in the next member.
-            more = _unpack(data, end)
-            if more is None or VERSION.match(more[0]):
-                return None
-            block, end = block + more[0], more[1]
-        elif found is None:
-            return None
-        else:
+            more, more_end, _ = _unpack(data, end)
+            if more_end is not None and not VERSION.match(more):
+                block, end = block + more, more_end
+                continue
+        if isinstance(found, tuple):
             records.append(found[0])
-            here = found[1]
-    return (records, end) if records else None
+            here = sound_to = found[1]
+        else:
+            lost = True
+            following = VERSION.search(block, here + 1)
+            here = following.start() if following else len(block)
+    # If all of a damaged member is one record, the damage is in that one.
+    if not records or end is None and not lost and len(records) == 1:
+        return None
+    if end is None:
+        lost = True
+        # The next member may start before the error, but not before the
+        # bytes that the last sound record came from.
+        last = max(place for size, place in steps if size < sound_to)
+        following = START.search(data, max(at, last) + 1)
+        end = following.start() if following else len(data)
+    return records + [None] * lost, end
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, Record | None]]:
     """Start and end of each sound record of an archive, in order, with the
-    record; and of each gap between them, with None."""
+    record; and of each gap between them, with None.  All records of a gzip
+    member, and a gap for those lost in it, have the member's start and end."""
     view, at, bad_from = memoryview(data), 0, None
     while at < len(data):
         found = _record_at(view, at) if START.match(data, at) else None

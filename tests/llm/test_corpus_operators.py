@@ -246,6 +246,17 @@ def test_salvage_reports_gaps_and_goes_on(pack):
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_keeps_sound_records_of_a_damaged_member():
+    draw = random.Random(8)
+    parts = [warc.record(f"urn:page:{k}", "http://a", draw.randbytes(3000), "2026-01-01T00:00:00Z") for k in range(6)]
+    names = lambda data: [r and r.header["warc-record-id"][10:-1] for _, _, r in warc.salvage(data)]
+    bad = parts[2][:-100] + b"?" + parts[2][-99:]
+    assert names(warc.members(b"".join([*parts[:2], bad, *parts[3:]]))) == ["0", "1", "3", "4", "5", None]
+    whole = warc.members(b"".join(parts[:5]))
+    assert names(whole[:-5000] + warc.members(parts[5])) == ["0", "1", "2", None, "5"]
+    assert names(whole[:-8] + bytes(8)) == ["0", "1", "2", "3", "4", None]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = corpus_pipeline.read_table(spark, sf0001, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
