@@ -38,6 +38,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with as many underscores as no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def lowered_words(text: str | None) -> list[bytes]:
     """Words of letters, digits and non-ASCII characters, A-Z in lower case,
     as UTF-8 bytes; null has none."""

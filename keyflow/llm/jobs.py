@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import chat, decontamination, domain_scoring, mixing, personal_data, quality, secrets, similarity_join, spans, toxicity, warc
+from keyflow.llm import (
+    byte_bpe, chat, decontamination, domain_scoring, fill_in_middle, mixing, personal_data, quality, resampling, secrets,
+    similarity_join, spans, toxicity, warc,
+)
 from keyflow.llm.common import read_table
 from keyflow.session import new_output_dir
 
@@ -87,3 +92,35 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, path, payloads=False).where("record_type is not null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def texts_to_fill_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document rearranged for filling in its middle, and restored, as digests."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        F.col("fim_form").alias("form"),
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("fim_text"), F.col("fim_form")), 256).alias("restored_sha256"),
+    )
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the test items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = resampling.importance(docs, read_table(spark, data_dir, "benchmark"))
+    return resampling.draw(weighed.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Number of tokens of each document, and digests of them and of the text
+    decoded from them.  The ranks are those of ``byte_bpe_50k.tiktoken`` in the
+    folder ``TOKENIZER_DIR`` unless a path is given."""
+    ranks = byte_bpe.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    listed = F.array_join(F.col("tokens").cast("array<string>"), " ")
+    digests = encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "tokens", "token_ends")
+    return byte_bpe.decode(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
