@@ -1,46 +1,42 @@
 """Per-key running aggregates and previous-row lookups that tolerate hot keys.
 
-A plain ``Window.partitionBy(key).orderBy(order)`` puts every row of a key
-in one task, so a key holding a third of the data would run on a single
-core.  :func:`running_scan` computes the same values in three steps:
-
-1. Per-key counts (a map-side combined aggregate) find the *hot* keys, those
-   with more than ``block_rows`` rows.  There are at most ``rows / block_rows``
-   of them.  When there are none, the job is a plain window.
-2. Approximate percentiles of the first order column cut each hot key into
-   blocks of about ``block_rows`` rows, however unevenly its values lie.
-3. An aggregate per ``(key, block)``, again combined before the shuffle, gives
-   each block the values carried in from the blocks before it.  They are
-   combined with the running values inside the block, which come from a window
-   partitioned by ``(key, block)``: the only step that shuffles whole rows.
-
-The tables of hot keys and of carried values are checkpointed, and broadcast
-only up to ``BROADCAST_ROWS`` rows.  With a hot key the input is scanned four
-times, without one twice.
-
-Cold keys form a single block, so for them this is the plain window.  The
-result equals the single-window result exactly (see the tests).
-
-Supported aggregate kinds: ``min``, ``max``, ``count`` and ``sum``.  Sums
-of doubles are added in a different order when a key is split, so use
-integer or decimal inputs where the last bit matters.  The
-``min``/``max`` kinds follow Spark's ordering: NaN is greater than every
-number and equal to itself; structs compare field by field, which gives
-arg-min and arg-max with chosen tie-breaks.
+A plain ``Window.partitionBy(key).orderBy(order)`` puts every row of a key in
+one task, so a key holding a third of the data would run on a single core.
+:func:`running_scan` computes the same values as a prefix scan:
+
+1. The rows are stored once, so their source is read and parsed a single time.
+   Counting the stored keys finds the *hot* ones, with more than ``block_rows``
+   rows.  If there are none, the job is a plain window.
+2. The rows of hot keys are partitioned by ranges of the key and all order
+   columns.  However a key's rows lie, each partition gets about ``block_rows``
+   of them, in order.
+3. Every partition is summed up per key, and each key's sums are carried
+   forward into its later partitions, where they are combined with the running
+   values inside.
+
+The rows of all other keys take the plain window.  The result equals that of a
+single window exactly (see the tests).
+
+Supported aggregate kinds: ``min``, ``max``, ``count`` and ``sum``.  Sums of
+doubles are added in a different order when a key is split, so use integer or
+decimal inputs where the last bit matters.  The ``min``/``max`` kinds follow
+Spark's ordering: NaN is greater than every number and equal to itself; structs
+compare field by field, which gives arg-min and arg-max with chosen tie-breaks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from keyflow.session import shared_dir
+from keyflow.session import store
 
 DEFAULT_BLOCK_ROWS = 2_000_000
 BROADCAST_ROWS = 500_000
+BLOCK = "_scan_block"
 
 _PARTIAL = {"min": F.min, "max": F.max, "count": F.count, "sum": F.sum}
 _CARRY = {"min": F.min, "max": F.max, "count": F.sum, "sum": F.sum}
@@ -56,68 +52,37 @@ def _combine(kind: str, carried: Column, inside: Column) -> Column:
     return F.when(carried.isNull(), inside).when(inside.isNull(), carried).otherwise(carried + inside)
 
 
-def _order_number(df: DataFrame, column: str) -> Column:
-    """A number that never decreases as ``column`` increases (for blocks)."""
-    dtype = df.schema[column].dataType
-    c = F.col(column)
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
-        # Built from the wall-clock fields: going through a time zone would
-        # fold the repeated hour at the end of daylight saving time.
-        seconds = F.hour(c) * 3600 + F.minute(c) * 60
-        fraction = F.date_part(F.lit("SECOND"), c).cast("double")
-        return F.unix_date(F.to_date(c)).cast("double") * 86400.0 + seconds.cast("double") + fraction
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(column)).cast("double")
-    return F.col(column).cast("double")
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Equality in ``columns``, nulls included; ``right`` has them in order,
+    as ``_key0`` and so on."""
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[f"_key{i}"]) for i, c in enumerate(columns)])
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lcol, rcol in pairs:
-        term = left[lcol].eqNullSafe(right[rcol])
-        cond = term if cond is None else cond & term
-    return cond
+def _named(columns: Sequence[str]) -> list[Column]:
+    return [F.col(c).alias(f"_key{i}") for i, c in enumerate(columns)]
 
 
 def _small(df: DataFrame) -> DataFrame:
-    """A checkpointed table, to be broadcast if it is small enough."""
+    """A stored table, to be broadcast if it is small enough."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def hot_keys(df: DataFrame, key: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """Keys with more than ``block_rows`` rows (``_hk0``, ...) and the order
-    values between their blocks (``_bounds``)."""
-    shared_dir(df.sparkSession)
-    names = [f"_hk{i}" for i in range(len(key))]
-    hot = (
-        df.groupBy(*[F.col(k).alias(n) for k, n in zip(key, names)])
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > block_rows)
-        .checkpoint(eager=True)
-    )
-    largest = hot.agg(F.max("_n")).first()[0]
-    if largest is None:
-        return hot.withColumn("_bounds", F.array().cast("array<double>"))
-    blocks = -(-largest // block_rows)
-    rows = df.select(*key, _order_number(df, order[0]).alias("_at"))
-    hot = _small(hot)
-    rows = rows.join(hot, _null_safe_on(rows, hot, list(zip(key, names))))
-    bounds = F.percentile_approx("_at", [k / blocks for k in range(1, blocks)], 10_000)
-    return rows.groupBy(*names).agg(bounds.alias("_bounds")).checkpoint(eager=True)
-
-
-def _with_blocks(df: DataFrame, key: Sequence[str], order: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add ``_block`` (0 for cold keys) and ``_hot``."""
-    at = _order_number(df, order[0])
-    hot = _small(hot)
-    joined = df.join(hot, _null_safe_on(df, hot, [(k, f"_hk{i}") for i, k in enumerate(key)]), "left")
-    block = F.coalesce(F.size(F.filter("_bounds", lambda bound: bound < at)), F.lit(0)).cast("long")
-    is_hot = F.col("_bounds").isNotNull()
-    return joined.withColumns({"_block": F.when(is_hot, block).otherwise(0), "_hot": is_hot}).drop(
-        *[f"_hk{i}" for i in range(len(key))], "_bounds"
-    )
+def hot_keys(rows: DataFrame, key: Sequence[str], block_rows: int) -> tuple[DataFrame | None, int]:
+    """Keys with more than ``block_rows`` rows, and how many blocks of that size
+    their rows fill; no table if there are none."""
+    if rows.count() <= block_rows:
+        return None, 0
+    counts = rows.groupBy(*_named(key)).agg(F.count("*").alias("_rows"))
+    hot = store(counts.where(F.col("_rows") > block_rows), "hot-keys")
+    blocks = hot.agg(F.sum(F.ceil(F.col("_rows") / block_rows))).first()[0]
+    return (_small(hot.drop("_rows")), blocks) if blocks else (None, 0)
+
+
+def range_blocks(rows: DataFrame, columns: Sequence[str], blocks: int) -> DataFrame:
+    """Store ``rows`` in ``blocks`` parts by ranges of all ``columns``, each row
+    with the number of its part."""
+    ranges = rows.repartitionByRange(blocks, *columns)
+    return store(ranges.withColumn(BLOCK, F.spark_partition_id()), "range-blocks")
 
 
 def running_scan(
@@ -137,76 +102,52 @@ def running_scan(
     ``previous_<name>`` together with ``has_previous``.  ``block_rows=None``
     uses one window per key, without hot-key splitting.
     """
-    key, order = list(key), list(order)
-    aggregates = dict(aggregates or {})
-    previous = list(previous or [])
-    data = df.withColumns({f"_in_{n}": e for n, (_, e) in aggregates.items()}) if aggregates else df
-    if previous:
-        data = data.withColumn("_prev_row", F.struct(*[F.col(c) for c in previous]))
-
-    hot = hot_keys(data, key, order, block_rows) if block_rows else None
-    if hot is not None and hot.isEmpty():
-        block_rows = None
-    if block_rows:
-        data = _with_blocks(data, key, order, hot)
-    else:
-        data = data.withColumn("_block", F.lit(0).cast("long"))
-
-    # Running values inside each (key, block); for cold keys that is the key.
-    part = Window.partitionBy(*key, "_block").orderBy(*order)
-    frame = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = {f"_w_{n}": _PARTIAL[kind](F.col(f"_in_{n}")).over(frame) for n, (kind, _) in aggregates.items()}
+    key, order, kinds = list(key), list(order), {n: kind for n, (kind, _) in (aggregates or {}).items()}
+    rows = df.withColumns({f"_in_{n}": value for n, (_, value) in (aggregates or {}).items()}) if kinds else df
     if previous:
-        inside["_w_prev"] = F.lag("_prev_row").over(part)
-    if block_rows:
-        carry = _small(_block_carry(data, key, order, aggregates, bool(previous)))
-    data = data.withColumns(inside)
-
-    if block_rows:
-        data = data.join(
-            carry,
-            _null_safe_on(
-                data, carry, [(k, f"_ck{i}") for i, k in enumerate(key)] + [("_block", "_cblock")]
-            ),
-            "left",
-        ).drop(*[f"_ck{i}" for i in range(len(key))], "_cblock")
-
-    out = {}
-    for name, (kind, _) in aggregates.items():
-        inside_value = F.col(f"_w_{name}")
-        out[name] = _combine(kind, F.col(f"_c_{name}"), inside_value) if block_rows else inside_value
+        rows = rows.withColumn("_in_row", F.struct(*previous))
+
+    def within(rows: DataFrame, part: list[str]) -> DataFrame:
+        """Running values inside each ``part``."""
+        ordered = Window.partitionBy(*part).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        found = {f"_at_{n}": _PARTIAL[kind](f"_in_{n}").over(so_far) for n, kind in kinds.items()}
+        if previous:
+            found["_at_row"] = F.lag("_in_row").over(ordered)
+        return rows.withColumns(found)
+
+    def result(rows: DataFrame) -> DataFrame:
+        found = [F.col(f"_at_{n}").alias(n) for n in kinds]
+        if previous:
+            found.append(F.col("_at_row").isNotNull().alias("has_previous"))
+            found += [F.col("_at_row")[c].alias(f"previous_{c}") for c in previous]
+        return rows.select(*[c for c in df.columns if c not in kinds], *found)
+
+    if not block_rows:
+        return result(within(rows, key))
+    rows = store(rows, "scan-rows")
+    hot, blocks = hot_keys(rows, key, block_rows)
+    if hot is None:
+        return result(within(rows, key))
+    cold = within(rows.join(hot, _same(rows, hot, key), "left_anti"), key)
+    spread = range_blocks(rows.join(hot, _same(rows, hot, key), "left_semi"), [*key, *order], blocks)
+    carried = _small(store(_carried(spread, key, order, kinds, bool(previous)), "scan-carry"))
+    inside = within(spread, [*key, BLOCK])
+    joined = inside.join(carried, _same(inside, carried, [*key, BLOCK]), "left")
+    whole = {f"_at_{n}": _combine(kind, F.col(f"_before_{n}"), F.col(f"_at_{n}")) for n, kind in kinds.items()}
     if previous:
-        prev = F.col("_w_prev")
-        if block_rows:
-            prev = F.coalesce(prev, F.col("_c_last"))
-        out["_prev"] = prev
-    data = data.withColumns(out)
-    if previous:
-        data = data.withColumns(
-            {"has_previous": F.col("_prev").isNotNull()}
-            | {f"previous_{c}": F.col("_prev").getField(c) for c in previous}
-        )
-    helper = [c for c in data.columns if c.startswith(("_in_", "_c_", "_w_"))]
-    helper += ["_prev_row", "_prev", "_block", "_hot", "_c_last"]
-    return data.drop(*[c for c in helper if c in data.columns])
-
-
-def _block_carry(
-    data: DataFrame,
-    key: list[str],
-    order: list[str],
-    aggregates: Mapping[str, tuple[str, Column]],
-    with_previous: bool,
-) -> DataFrame:
-    """Values carried into each hot block from the key's earlier blocks."""
-    totals = [_PARTIAL[kind](F.col(f"_in_{n}")).alias(f"_p_{n}") for n, (kind, _) in aggregates.items()]
-    if with_previous:
-        totals.append(F.max_by("_prev_row", F.struct(*order)).alias("_p_last"))
-    per_block = data.where("_hot").groupBy(*key, "_block").agg(*totals)
-    wb = Window.partitionBy(*key).orderBy("_block")
-    before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    cols = [F.col(k).alias(f"_ck{i}") for i, k in enumerate(key)] + [F.col("_block").alias("_cblock")]
-    cols += [_CARRY[kind](F.col(f"_p_{n}")).over(before).alias(f"_c_{n}") for n, (kind, _) in aggregates.items()]
-    if with_previous:
-        cols.append(F.lag("_p_last").over(wb).alias("_c_last"))
-    return per_block.select(*cols).checkpoint(eager=True)
+        whole["_at_row"] = F.coalesce("_at_row", "_before_row")
+    return result(cold).union(result(joined.withColumns(whole)))
+
+
+def _carried(spread: DataFrame, key: list[str], order: list[str], kinds: Mapping[str, str], with_row: bool) -> DataFrame:
+    """What each block of a key takes over from the key's earlier blocks."""
+    sums = [_PARTIAL[kind](f"_in_{n}").alias(f"_sum_{n}") for n, kind in kinds.items()]
+    if with_row:
+        sums.append(F.max_by("_in_row", F.struct(*order)).alias("_last_row"))
+    blocks = Window.partitionBy(*key).orderBy(BLOCK)
+    before = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    taken = [_CARRY[kind](f"_sum_{n}").over(before).alias(f"_before_{n}") for n, kind in kinds.items()]
+    if with_row:
+        taken.append(F.lag("_last_row").over(blocks).alias("_before_row"))
+    return spread.groupBy(*key, BLOCK).agg(*sums).select(*_named([*key, BLOCK]), *taken)

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, alerts, running, words
-from keyflow.operators.scan import _with_blocks, hot_keys, running_scan
+from keyflow.operators.scan import BLOCK, hot_keys, range_blocks, running_scan
 from keyflow.plans.sensors import valid_readings
 from keyflow.sources.tables import read_table
 from tests.compare import assert_same, spark_rows
@@ -107,9 +107,29 @@ def test_blocks_on_local_timestamps(spark):
         spark.conf.set("spark.sql.session.timeZone", previous_zone)
 
 
-def test_one_extreme_value_leaves_blocks_even(spark):
-    """One epoch in milliseconds among epochs in seconds."""
-    rows = [("hot", 1_770_000_000 + 10 * i) for i in range(1000)] + [("hot", 1_770_000_000_000), ("cold", 5)]
-    df = spark.createDataFrame(rows, "k string, o long")
-    blocks = _with_blocks(df, ["k"], ["o"], hot_keys(df, ["k"], ["o"], 100)).groupBy("k", "_block").count().collect()
-    assert len(blocks) == 12 and max(r["count"] for r in blocks) <= 150
+def test_hot_key_is_spread_however_its_rows_lie(spark):
+    """One epoch in milliseconds among epochs in seconds, and a first order
+    column that never changes."""
+    for at in (lambda i: 1_770_000_000 + 10 * i if i else 1_770_000_000_000, lambda i: 5):
+        df = spark.createDataFrame([("hot", at(i), i) for i in range(1000)] + [("cold", 5, 0)], "k string, o long, i long")
+        hot, blocks = hot_keys(df, ["k"], 100)
+        assert blocks == 10 and [r[0] for r in hot.collect()] == ["hot"]
+        sizes = range_blocks(df.where("k = 'hot'"), ["k", "o", "i"], blocks).groupBy(BLOCK).count().collect()
+        assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 150
+        split = running_scan(df, ["k"], ["o", "i"], {"n": ("count", F.lit(1))}, block_rows=100)
+        assert_same(spark_rows(split), spark_rows(running_scan(df, ["k"], ["o", "i"], {"n": ("count", F.lit(1))}, block_rows=None)))
+
+
+def test_source_is_parsed_once(spark):
+    """A hot key neither repeats the parse nor loses columns named like helpers."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(1000).selectExpr("'hot' as k", "id", "id % 7 as _in_v").mapInArrow(count, "k string, id long, _in_v long")
+    found = running_scan(df, ["k"], ["id"], {"top": ("max", F.col("_in_v"))}, previous=["id"], block_rows=100)
+    assert found.count() == 1000 and found.columns == ["k", "id", "_in_v", "top", "has_previous", "previous_id"]
+    assert parsed.value == 1000
