@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, ingest
 from keyflow.operators.scan import running_scan
-from keyflow.session import new_output_dir
+from keyflow.session import new_output_dir, temporary_tables
 from keyflow.sources.tables import stream_table
 from keyflow.streaming import runner
+from keyflow.streaming.carry import BatchTables
 
 READING = "sensor_id STRING, line_no BIGINT, epoch BIGINT, temperature DOUBLE"
 ALERT = "sensor_id STRING, line_no BIGINT, epoch BIGINT, previous DOUBLE, current DOUBLE"
 ALERT_COLUMNS = ["sensor_id", "line_no", "epoch", "previous", "current"]
+CLOCK = "clock BIGINT"
 FIRST_BATCH = -1
 
 
@@ -54,36 +56,38 @@ def jump_alerts_device_time_stream(
     held; without it they stay held for the next call with this ``run_dir``.
     """
     out = run_dir or new_output_dir(spark, "device-time-alerts")
+    tables = BatchTables(out, "arrived", "clock", "held", "last")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         session, before = batch.sparkSession, batch_id - 1
-        save = lambda df, name: df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
-        clock = _state(session, out, "clock", before, "clock TIMESTAMP").agg(F.max("clock")).first()[0]
-        lines = ingest.parse_positional(batch).withColumn("_all", F.lit(0))
-        timed = running_scan(lines, ["_all"], ["line_no"], {"clock": ("max", F.col("received_at"))})
-        # Whole seconds at or after the earliest time that still counts.
-        oldest = lambda clock: F.unix_micros(clock) / 1_000_000 - lateness_seconds
-        at_line = F.greatest("clock", F.lit(clock).cast("timestamp"))
-        columns = ["sensor_id", "line_no", "epoch", "temperature"]
-        save(ingest.rows_where(timed, True, [*columns, (F.col("epoch") < F.ceil(oldest(at_line))).alias("late")]), "arrived")
-        save(batch.agg(F.greatest(F.max("received_at"), F.lit(clock).cast("timestamp")).alias("clock")), "clock")
+        save = lambda df, name: tables.save(df, name, batch_id)
+        # Times are numbers throughout, so no time zone takes part.
+        clock = F.lit(_state(session, out, "clock", before, CLOCK).agg(F.max("clock")).first()[0]).cast("long")
+        with temporary_tables(session):
+            lines = ingest.parse_positional(batch).withColumn("_all", F.lit(0))
+            timed = running_scan(lines, ["_all"], ["line_no"], {"clock": ("max", F.unix_micros("received_at"))})
+            # Whole seconds at or after the earliest time that still counts.
+            oldest = lambda clock: clock / 1_000_000 - lateness_seconds
+            columns = ["sensor_id", "line_no", "epoch", "temperature"]
+            late = F.col("epoch") < F.ceil(oldest(F.greatest("clock", clock)))
+            arrived = save(ingest.rows_where(timed, True, [*columns, late.alias("late")]), "arrived")
+            now = save(batch.agg(F.greatest(F.max(F.unix_micros("received_at")), clock).alias("clock")), "clock").first()[0]
 
-        arrived = _state(session, out, "arrived", batch_id, f"{READING}, late BOOLEAN")
-        save(arrived.where("late").select(*columns), "late")
-        now = _state(session, out, "clock", batch_id, "clock TIMESTAMP").first()[0]
-        final = F.col("epoch") <= F.floor(oldest(F.lit(now)))
-        pool = _state(session, out, "held", before, READING).union(arrived.where("not late").select(*columns))
-        last = _state(session, out, "last", before, READING)
-        save(_alerts(last, pool.where(final)), "alerts")
-        save(pool.where(~final), "held")
-        newest = F.max_by(F.struct(*columns), F.struct("epoch", "line_no")).alias("r")
-        save(last.union(pool.where(final)).groupBy("sensor_id").agg(newest).select("r.*"), "last")
+            save(arrived.where("late").select(*columns), "late")
+            final = F.col("epoch") <= F.floor(oldest(F.lit(now)))
+            pool = _state(session, out, "held", before, READING).union(arrived.where("not late").select(*columns))
+            last = _state(session, out, "last", before, READING)
+            save(_alerts(last, pool.where(final)), "alerts")
+            save(pool.where(~final), "held")
+            newest = F.max_by(F.struct(*columns), F.struct("epoch", "line_no")).alias("r")
+            save(last.union(pool.where(final)).groupBy("sensor_id").agg(newest).select("r.*"), "last")
+        tables.finish(session, batch_id)
 
     stream = stream_table(spark, data_dir, "reading_lines", max_files_per_trigger)
     runner.run_until_drained(stream.writeStream.foreachBatch(deliver), f"{out}/checkpoint")
     found = spark.read.schema(f"{ALERT}, batch_id BIGINT").parquet(f"{out}/alerts")
     if not end_of_input:
         return found.select(*ALERT_COLUMNS)
-    latest = spark.read.schema("clock TIMESTAMP, batch_id BIGINT").parquet(f"{out}/clock").agg(F.max("batch_id")).first()[0]
+    latest = spark.read.schema(f"{CLOCK}, batch_id BIGINT").parquet(f"{out}/clock").agg(F.max("batch_id")).first()[0]
     still_held = _alerts(_state(spark, out, "last", latest, READING), _state(spark, out, "held", latest, READING))
     return found.select(*ALERT_COLUMNS).union(still_held)

@@ -19,10 +19,11 @@ from keyflow.sinks.kafka import csv_payloads, csv_value, write_kafka, write_topi
 from keyflow.sources.files import read_csv_table
 from keyflow.sources.kafka import KafkaSettings, kafka_values
 from keyflow.sources.tables import read_table, stream_table
-from keyflow.streaming import runner, state
+from keyflow.streaming import carry, runner
 
 SENSOR_TABLE = "sensor_csv"
 SENSOR_FILTER_SQL = f"SELECT kafka_partition, kafka_offset, id, temperature FROM {SENSOR_TABLE} WHERE id = :sensor"
+CHANGELOG = "kafka_partition INT, kafka_offset BIGINT, id STRING, cnt BIGINT, is_add BOOLEAN"
 DEFAULT_SENSOR = "sensor_id:500500"
 
 
@@ -177,15 +178,12 @@ def sensor_count_changelog_stream(
     run_dir: str | None = None,
 ) -> DataFrame:
     """The same changelog over the topic stream: each id's count is carried
-    as state between micro-batches, and retractions and additions are
-    appended as they happen."""
+    on between micro-batches, and retractions and additions are appended as
+    they happen."""
     table = aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
-    changes = state.count_changelog_stream(table)
-    data, checkpoint = runner.stream_folders(spark, "count-changelog-stream", run_dir)
-    runner.append_to_parquet(changes, data, checkpoint)
-    return spark.read.schema(
-        "kafka_partition INT, kafka_offset BIGINT, id STRING, cnt BIGINT, is_add BOOLEAN"
-    ).parquet(data)
+    out = run_dir or new_output_dir(spark, "count-changelog-stream")
+    carry.run(table, out, carry.count_changelog())
+    return carry.results(spark, out, CHANGELOG)
 
 
 def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,13 +230,8 @@ def _kafka_jump_alerts_job(spark: SparkSession, data_dir: str, source: KafkaSett
     readings = ingest.rows_where(
         parsed, True, ["sensor_id", "broker_ts", "kafka_partition", "kafka_offset", "temperature"]
     )
-    alerts = state.jump_alerts_stream(
-        readings,
-        order=("broker_ts", "kafka_partition", "kafka_offset"),
-        carry=("kafka_partition", "kafka_offset"),
-    )
     runner.append_to_parquet(quarantine, f"{out}/quarantine", f"{out}/quarantine-checkpoint")
-    runner.append_to_parquet(alerts, f"{out}/alerts", f"{out}/checkpoint")
+    carry.run(readings, f"{out}/alerts", carry.jump_alerts(order=("broker_ts", "kafka_partition", "kafka_offset")))
     return out
 
 
@@ -251,9 +244,9 @@ def kafka_jump_alerts(
     """Jump alerts straight from the topic, per sensor in broker order; bad
     payloads are quarantined by a second query on the same stream."""
     out = _kafka_jump_alerts_job(spark, data_dir, source, run_dir)
-    return spark.read.schema(
-        "sensor_id STRING, kafka_partition INT, kafka_offset BIGINT, previous DOUBLE, current DOUBLE"
-    ).parquet(f"{out}/alerts")
+    return carry.results(
+        spark, f"{out}/alerts", "sensor_id STRING, kafka_partition INT, kafka_offset BIGINT, previous DOUBLE, current DOUBLE"
+    )
 
 
 def kafka_jump_alerts_rejects(

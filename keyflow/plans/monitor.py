@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import alerts, ingest
-from keyflow.session import new_output_dir
+from keyflow.session import new_output_dir, temporary_tables
 from keyflow.sinks import files
 from keyflow.sources.tables import stream_table
 from keyflow.streaming import runner
+from keyflow.streaming.carry import BatchTables
 
 STATUS = (
     "sensor_id STRING, readings BIGINT, last_line_no BIGINT, last_temperature DOUBLE, "
@@ -54,11 +55,6 @@ def new_status(status: DataFrame, readings: DataFrame, jumps: DataFrame) -> Data
     )
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def sensor_monitor_stream(
     spark: SparkSession,
     data_dir: str,
@@ -74,23 +70,21 @@ def sensor_monitor_stream(
     looks for new lines at that interval until its query is stopped.
     """
     out = run_dir.rstrip("/") if run_dir else new_output_dir(spark, "sensor-monitor")
-    written: dict[int, str] = {}
+    tables = BatchTables(out, "status")
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        folder = lambda name, number=batch_id: f"{out}/{name}/batch_id={number}"
+        folder = lambda name, number=batch_id: tables.path(name, number)
         before = session.read.schema(STATUS).parquet(folder("status", batch_id - 1)) if batch_id else session.createDataFrame([], STATUS)
         files.write_with_quarantine(
             ingest.parse_positional(batch), folder("lines"), ["line_no", "sensor_id", "temperature"], ["value"], "overwrite"
         )
         readings = session.read.schema(LINES).parquet(folder("lines")).where("outcome = 'valid'")
-        new_alerts(before, readings).write.mode("overwrite").parquet(folder("alerts"))
+        with temporary_tables(session):
+            new_alerts(before, readings).write.mode("overwrite").parquet(folder("alerts"))
         jumps = session.read.schema(ALERTS).parquet(folder("alerts"))
         new_status(before, readings, jumps).write.mode("overwrite").parquet(folder("status"))
-        # A replay of this batch needs the status before it, and none older.
-        written[batch_id] = folder("status")
-        if batch_id - 2 in written:
-            _remove(session, written.pop(batch_id - 2))
+        tables.finish(session, batch_id)
 
     writer = stream_table(spark, data_dir, "reading_lines", max_files_per_trigger).writeStream.foreachBatch(deliver)
     if every:

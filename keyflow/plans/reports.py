@@ -56,15 +56,15 @@ def sensor_silence_alerts(spark: SparkSession, data_dir: str, limit_seconds: int
     lines = read_table(spark, data_dir, "reading_lines")
     parsed = ingest.parse_positional(lines)
     readings = ingest.rows_where(parsed, True, ["sensor_id", "line_no", "received_at"])
-    silent = lambda since, until: F.unix_micros(until) - F.unix_micros(since) >= limit_seconds * 1_000_000
+    silent = lambda since, until: until - F.unix_micros(since) >= limit_seconds * 1_000_000
     gaps = (
         running_scan(readings, ["sensor_id"], ["received_at", "line_no"], previous=["line_no", "received_at"])
-        .where(F.col("has_previous") & silent("previous_received_at", "received_at"))
+        .where(F.col("has_previous") & silent("previous_received_at", F.unix_micros("received_at")))
         .select("sensor_id", F.col("previous_line_no").alias("line_no"), F.col("previous_received_at").alias("silent_from"), F.col("received_at").alias("silent_until"))
     )
-    end = lines.agg(F.max("received_at").alias("end")).first()["end"]
+    end = lines.agg(F.max(F.unix_micros("received_at"))).first()[0]
     last = readings.groupBy("sensor_id").agg(F.max(F.struct("received_at", "line_no")).alias("last"))
-    still = last.where(silent("last.received_at", F.lit(end))).select(
+    still = last.where(silent("last.received_at", F.lit(end).cast("long"))).select(
         "sensor_id", "last.line_no", F.col("last.received_at").alias("silent_from"), F.lit(None).cast("timestamp").alias("silent_until")
     )
     return gaps.union(still)

@@ -14,7 +14,7 @@ from keyflow.session import new_output_dir
 from keyflow.sinks import documents, files, jdbc
 from keyflow.sources.kafka import kafka_values
 from keyflow.sources.tables import read_table, stream_table
-from keyflow.streaming import runner, state
+from keyflow.streaming import carry, runner
 
 READING_SCHEMA = "line_no BIGINT, sensor_id STRING, epoch BIGINT, temperature DOUBLE"
 READING_COLUMNS = ["line_no", "sensor_id", "epoch", "temperature"]
@@ -304,12 +304,9 @@ def running_min_stream(
 ) -> DataFrame:
     """Running per-sensor minimum over the line stream, one row per reading."""
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
-    result = state.running_min_stream(readings)
-    data, checkpoint = runner.stream_folders(spark, "running-min-stream", run_dir)
-    runner.append_to_parquet(result, data, checkpoint)
-    return spark.read.schema(
-        "sensor_id STRING, line_no BIGINT, temperature DOUBLE, min_temperature DOUBLE"
-    ).parquet(data)
+    out = run_dir or new_output_dir(spark, "running-min-stream")
+    carry.run(readings.drop("epoch"), out, carry.running_min())
+    return carry.results(spark, out, "sensor_id STRING, line_no BIGINT, temperature DOUBLE, min_temperature DOUBLE")
 
 
 def jump_alerts_stream(
@@ -318,14 +315,11 @@ def jump_alerts_stream(
     max_files_per_trigger: int | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Jump alerts over the line stream, the previous reading kept as state."""
+    """Jump alerts over the line stream, each sensor's last reading carried on."""
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
-    result = state.jump_alerts_stream(readings)
-    data, checkpoint = runner.stream_folders(spark, "jump-alerts-stream", run_dir)
-    runner.append_to_parquet(result, data, checkpoint)
-    return spark.read.schema(
-        "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE"
-    ).parquet(data)
+    out = run_dir or new_output_dir(spark, "jump-alerts-stream")
+    carry.run(readings.drop("epoch"), out, carry.jump_alerts())
+    return carry.results(spark, out, "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE")
 
 
 def _readings_csv_stream_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None, run_dir: str | None = None) -> str:
@@ -397,14 +391,9 @@ def jump_flags_stream(
     """Every reading of the line stream with its previous temperature and the
     alert flag, for auditing the streaming rule against the batch one."""
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
-    result = state.jump_alerts_stream(readings, all_rows=True)
-    data, checkpoint = runner.stream_folders(spark, "jump-flags-stream", run_dir)
-    runner.append_to_parquet(result, data, checkpoint)
-    back = spark.read.schema(
-        "sensor_id STRING, line_no BIGINT, previous DOUBLE, current DOUBLE, is_alert BOOLEAN"
-    ).parquet(data)
-    return back.select("sensor_id", "line_no", F.col("current").alias("temperature"), "previous", "is_alert")
-
+    out = run_dir or new_output_dir(spark, "jump-flags-stream")
+    carry.run(readings.drop("epoch"), out, carry.jump_flags())
+    return carry.results(spark, out, "sensor_id STRING, line_no BIGINT, temperature DOUBLE, previous DOUBLE, is_alert BOOLEAN")
 
 
 def route_counts_stream(

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,10 +75,35 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/keyflow/{name}/{uuid.uuid4().hex}"
 
 
+_made_here = threading.local()
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared folder and read it back, so
     that later steps neither repeat its work nor depend on executors that may be
     lost."""
     path = new_output_dir(df.sparkSession, name)
+    for paths in getattr(_made_here, "scopes", []):
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`store` makes inside this block when it
+    ends.  For steps that are repeated without end, such as micro-batches."""
+    paths: list[str] = []
+    _made_here.scopes = [*getattr(_made_here, "scopes", []), paths]
+    try:
+        yield
+    finally:
+        _made_here.scopes = [scope for scope in _made_here.scopes if scope is not paths]
+        for path in paths:
+            remove_folder(spark, path)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -27,33 +27,6 @@ def _ddl(df: DataFrame, columns: Sequence[str]) -> str:
     return ", ".join(f"{c} {fields[c]}" for c in columns)
 
 
-def _restore_nans(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn flagged values back into NaN and drop the flags.
-
-    Arrow turns a pandas NaN into null on the way back from Python, so the
-    state functions send NaN as a ``_nan_<c>`` flag next to the value.
-    """
-    restored = {c: F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)) for c in columns}
-    return df.withColumns(restored).drop(*[f"_nan_{c}" for c in columns])
-
-
-def _nan_flag_ddl(columns: Sequence[str]) -> str:
-    return "".join(f", _nan_{c} boolean" for c in columns)
-
-
-def _sortable(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Order columns as plain numbers: timestamps become epoch microseconds in
-    Spark, since pandas sees them as naive times in the session time zone."""
-    names = []
-    for c in order:
-        if isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType)):
-            df = df.withColumn(f"_order_{c}", F.unix_micros(F.col(c).cast("timestamp")))
-            names.append(f"_order_{c}")
-        else:
-            names.append(c)
-    return df, names
-
-
 def _column_sorter(order: Sequence[str], columns: Sequence[str]):
     """A closure turning a key's chunks into numpy arrays sorted by ``order``.
 
@@ -75,216 +48,6 @@ def _column_sorter(order: Sequence[str], columns: Sequence[str]):
     return sort
 
 
-def jump_alerts_stream(
-    readings: DataFrame,
-    key: str = "sensor_id",
-    order: Sequence[str] = ("line_no",),
-    value: str = "temperature",
-    carry: Sequence[str] = ("line_no",),
-    threshold: float = 10.0,
-    initial: float | None = 0.0,
-    all_rows: bool = False,
-) -> DataFrame:
-    """Jump alerts over a stream; the previous reading is kept per key.
-
-    Output: ``key, *carry, previous, current`` (alerts only) or, with
-    ``all_rows``, every reading plus ``is_alert``.
-    """
-    carry = [c for c in carry if c != key]
-    readings, order = _sortable(readings, order)
-    needed = list(dict.fromkeys([key, *order, *carry, value]))
-    out_schema = _ddl(readings, [key, *carry]) + ", previous double, current double"
-    if all_rows:
-        out_schema += ", is_alert boolean"
-    out_schema += _nan_flag_ddl(["previous", "current"])
-    sort = _column_sorter(order, [*carry, value])
-
-    def step(group_key, chunks, state: GroupState):
-        a = sort(chunks)
-        current = a[value].astype("float64")
-        n = len(current)
-        previous = np.empty(n)
-        previous[1:] = current[:-1]
-        has_previous = np.ones(n, dtype=bool)
-        if state.exists:
-            previous[0] = state.get[0]
-        elif initial is None:
-            previous[0] = np.nan
-            has_previous[0] = False
-        else:
-            previous[0] = initial
-        diff = np.abs(current - previous)
-        with np.errstate(invalid="ignore"):
-            alert = has_previous & ~np.isnan(diff) & (diff >= threshold)
-        state.update((float(current[-1]),))
-        keep = np.ones(n, dtype=bool) if all_rows else alert
-        count = int(keep.sum())
-        if count == 0:
-            return
-        out = {key: [group_key[0]] * count}
-        out.update({c: a[c][keep] for c in carry})
-        out["previous"] = previous[keep]
-        out["current"] = current[keep]
-        if all_rows:
-            out["is_alert"] = alert
-        out["_nan_previous"] = np.isnan(previous[keep]) & has_previous[keep]
-        out["_nan_current"] = np.isnan(current[keep])
-        yield pd.DataFrame(out)
-
-    return _restore_nans(
-        readings.select(*needed).groupBy(key).applyInPandasWithState(
-            step, out_schema, "previous double", "append", GroupStateTimeout.NoTimeout
-        ),
-        ["previous", "current"],
-    )
-
-
-def running_min_stream(
-    readings: DataFrame,
-    key: str = "sensor_id",
-    order: Sequence[str] = ("line_no",),
-    value: str = "temperature",
-    carry: Sequence[str] = ("line_no",),
-    output: str = "min_temperature",
-) -> DataFrame:
-    """One row per reading with the key's minimum so far (NaN above numbers)."""
-    carry = [c for c in carry if c != key]
-    readings, order = _sortable(readings, order)
-    needed = list(dict.fromkeys([key, *order, *carry, value]))
-    out_schema = _ddl(readings, [key, *carry, value]) + f", {output} double" + _nan_flag_ddl([value, output])
-    sort = _column_sorter(order, [*carry, value])
-
-    def step(group_key, chunks, state: GroupState):
-        a = sort(chunks)
-        values = a[value].astype("float64")
-        if state.exists:
-            minima = np.fmin.accumulate(np.concatenate([[state.get[0]], values]))[1:]
-        else:
-            minima = np.fmin.accumulate(values)
-        state.update((float(minima[-1]),))
-        out = {key: [group_key[0]] * len(values)}
-        out.update({c: a[c] for c in carry})
-        out[value] = values
-        out[output] = minima
-        out[f"_nan_{value}"] = np.isnan(values)
-        out[f"_nan_{output}"] = np.isnan(minima)
-        yield pd.DataFrame(out)
-
-    return _restore_nans(
-        readings.select(*needed).groupBy(key).applyInPandasWithState(
-            step, out_schema, f"{output} double", "append", GroupStateTimeout.NoTimeout
-        ),
-        [value, output],
-    )
-
-
-def running_count_stream(
-    occurrences: DataFrame,
-    key: str = "word",
-    order: Sequence[str] = ("line_id", "position"),
-    output: str = "cnt",
-) -> DataFrame:
-    """One row per occurrence with the number of occurrences of its key so far."""
-    needed = list(dict.fromkeys([*order, key]))
-    out_schema = _ddl(occurrences, needed) + f", {output} bigint"
-    sort = _column_sorter(order, [])
-
-    def step(group_key, chunks, state: GroupState):
-        a = sort(chunks)
-        n = len(a[order[0]])
-        start = state.get[0] if state.exists else 0
-        counts = np.arange(start + 1, start + n + 1, dtype="int64")
-        state.update((int(counts[-1]),))
-        out = {c: a[c] for c in order}
-        out[key] = [group_key[0]] * n
-        out[output] = counts
-        yield pd.DataFrame(out)[[*needed, output]]
-
-    return occurrences.select(*needed).groupBy(key).applyInPandasWithState(
-        step, out_schema, f"{output} bigint", "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def fraud_alerts_stream(
-    payments: DataFrame,
-    key: str = "account_id",
-    order: Sequence[str] = ("txn_id",),
-    small: float = 1.0,
-    large: float = 500.0,
-    ttl_seconds: float = 60.0,
-    id_col: str = "txn_id",
-    event_time: str = "ts",
-) -> DataFrame:
-    """Small-then-large alerts over a stream in ``order``, one state row per key.
-
-    The state is the key's last transaction, and its amount and time if it was
-    a small one.  As transactions come in the order of ``id_col``, one that
-    isn't above the last is a redelivered copy and is passed over.  Nothing
-    depends on a watermark, so no payment is too late to count.
-    """
-    ttl_micros = int(round(ttl_seconds * 1_000_000))
-    needed = [key, id_col, event_time, "amount"]
-    out_schema = _ddl(payments, needed) + f", small_{id_col} bigint, small_amount double"
-    sort = _column_sorter(order, [id_col, event_time, "_micros", "amount"])
-
-    def _previous_arrays(amounts, micros, ids, prior):
-        """Previous-row arrays of a sorted batch, the first taken from ``prior``."""
-        n = len(amounts)
-        prev_amount = np.full(n, np.nan)
-        prev_micros = np.zeros(n, dtype="int64")
-        prev_id = np.zeros(n, dtype="int64")
-        has_prev = np.zeros(n, dtype=bool)
-        prev_amount[1:], prev_micros[1:], prev_id[1:], has_prev[1:] = amounts[:-1], micros[:-1], ids[:-1], True
-        if prior is not None:
-            prev_amount[0], prev_micros[0], prev_id[0], has_prev[0] = prior[0], prior[1], prior[2], True
-        return prev_amount, prev_micros, prev_id, has_prev
-
-    def step(group_key, chunks, state: GroupState):
-        a = sort(chunks)
-        prior = state.get if state.exists else None
-        ids = a[id_col].astype("int64")
-        fresh = np.ones(len(ids), dtype=bool)
-        fresh[1:] = ids[1:] > ids[:-1]
-        if prior is not None:
-            fresh &= ids > prior[2]
-        if not fresh.any():
-            return
-        a = {c: values[fresh] for c, values in a.items()}
-        ids, micros, amounts = ids[fresh], a["_micros"].astype("int64"), a["amount"].astype("float64")
-        prev_amount, prev_micros, prev_id, has_prev = _previous_arrays(amounts, micros, ids, prior)
-        gap = micros - prev_micros
-        with np.errstate(invalid="ignore"):
-            alert = (
-                has_prev
-                & (amounts > large) & ~np.isnan(amounts)
-                & (prev_amount < small) & ~np.isnan(prev_amount)
-                & (gap >= 0) & (gap < ttl_micros)
-            )
-        # Only a small payment can arm an alert; any other leaves ``large``.
-        pending = float(amounts[-1]) if amounts[-1] < small else float(large)
-        state.update((pending, int(micros[-1]), int(ids[-1])))
-        if alert.any():
-            yield pd.DataFrame(
-                {
-                    key: [group_key[0]] * int(alert.sum()),
-                    id_col: ids[alert],
-                    event_time: a[event_time][alert],
-                    "amount": amounts[alert],
-                    f"small_{id_col}": prev_id[alert],
-                    "small_amount": prev_amount[alert],
-                }
-            )
-
-    staged = payments.select(*needed, F.unix_micros(F.col(event_time)).alias("_micros"))
-    return staged.groupBy(key).applyInPandasWithState(
-        step,
-        out_schema,
-        "amount double, micros long, txn long",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 def fraud_alerts_processing_time(
     payments: DataFrame,
     key: str = "account_id",
@@ -345,53 +108,3 @@ def fraud_alerts_processing_time(
     return payments.select(*needed).groupBy(key).applyInPandasWithState(
         step, out_schema, "amount double, txn long", "append", GroupStateTimeout.ProcessingTimeTimeout
     )
-
-
-def count_changelog_stream(
-    table: DataFrame,
-    key: str = "id",
-    value: str = "temperature",
-    order: Sequence[str] = ("broker_ts", "kafka_partition", "kafka_offset"),
-    source_cols: Sequence[str] = ("kafka_partition", "kafka_offset"),
-) -> DataFrame:
-    """Retractions and additions of a per-key non-null count over a stream.
-
-    The count so far is the key's state.  A key's first row adds its count;
-    a later row that changes it retracts the old value (``is_add`` false)
-    and adds the new one; a row that leaves it unchanged emits nothing.
-    """
-    staged = table.where(F.col(key).isNotNull()).withColumn("_has", F.col(value).isNotNull().cast("long"))
-    staged, order = _sortable(staged, order)
-    source_cols = list(source_cols)
-    needed = list(dict.fromkeys([key, *order, *source_cols, "_has"]))
-    out_schema = _ddl(staged, [*source_cols, key]) + ", cnt bigint, is_add boolean"
-    sort = _column_sorter(order, [*source_cols, "_has"])
-
-    def step(group_key, chunks, state: GroupState):
-        a = sort(chunks)
-        has = a["_has"].astype("int64")
-        start = state.get[0] if state.exists else 0
-        after = start + np.cumsum(has)
-        pair = has.astype(bool)
-        first = not state.exists
-        if first:
-            pair[0] = False
-        rows = np.nonzero(pair)[0]
-        state.update((int(after[-1]),))
-        index = np.concatenate([[0], np.repeat(rows, 2)]) if first else np.repeat(rows, 2)
-        if len(index) == 0:
-            return
-        counts = after[index].copy()
-        adds = np.ones(len(index), dtype=bool)
-        offset = 1 if first else 0
-        counts[offset::2] -= 1
-        adds[offset::2] = False
-        out = {c: a[c][index] for c in source_cols}
-        out[key] = [group_key[0]] * len(index)
-        out["cnt"] = counts
-        out["is_add"] = adds
-        yield pd.DataFrame(out)
-
-    return staged.select(*needed).groupBy(key).applyInPandasWithState(
-        step, out_schema, "cnt bigint", "append", GroupStateTimeout.NoTimeout
-    )

@@ -7,12 +7,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from keyflow.operators import aggregates, alerts, ingest, running, words
+from keyflow.session import shared_dir
 from keyflow.sinks import jdbc
 from keyflow.sources.tables import read_table, stream_table
-from keyflow.streaming import runner, state
+from keyflow.streaming import carry, runner, state
 from tests.compare import assert_same, spark_rows
 
 
@@ -39,50 +41,36 @@ def _release(folder: str, files: list[str]) -> None:
         os.replace(path, os.path.join(folder, os.path.basename(path)))
 
 
-def _run_twice(build, folder, later, out):
+def _run_twice(build, step, folder, later, out):
     """Run to the end of what is there, add the rest, resume."""
-    runner.append_to_parquet(build(), f"{out}/data", f"{out}/checkpoint")
+    carry.run(build(), out, step)
     _release(folder, later)
-    runner.append_to_parquet(build(), f"{out}/data", f"{out}/checkpoint")
+    carry.run(build(), out, step)
 
 
 def test_jump_and_min_streams_resume(spark, sf001):
-    folder, later = _split_table(sf001, "reading_lines", "line_no", 4)
-    out = tempfile.mkdtemp(prefix="keyflow-stream-out-")
-
-    def jumps():
-        readings = ingest.ingest_positional(stream_table(spark, folder, "reading_lines", max_files_per_trigger=1))
-        return state.jump_alerts_stream(readings)
-
-    def minima():
-        readings = ingest.ingest_positional(stream_table(spark, folder, "reading_lines", max_files_per_trigger=1))
-        return state.running_min_stream(readings)
-
-    runner.append_to_parquet(jumps(), f"{out}/j/data", f"{out}/j/checkpoint")
-    runner.append_to_parquet(minima(), f"{out}/m/data", f"{out}/m/checkpoint")
-    _release(folder, later)
-    runner.append_to_parquet(jumps(), f"{out}/j/data", f"{out}/j/checkpoint")
-    runner.append_to_parquet(minima(), f"{out}/m/data", f"{out}/m/checkpoint")
-
     batch = ingest.ingest_positional(read_table(spark, sf001, "reading_lines"))
-    expected = alerts.jump_alerts(batch).select("sensor_id", "line_no", "previous", "current")
-    got = spark.read.parquet(f"{out}/j/data").select("sensor_id", "line_no", "previous", "current")
-    assert_same(spark_rows(got), spark_rows(expected))
-    expected = running.running_min(batch).select("sensor_id", "line_no", "temperature", "min_temperature")
-    got = spark.read.parquet(f"{out}/m/data").select("sensor_id", "line_no", "temperature", "min_temperature")
-    assert_same(spark_rows(got), spark_rows(expected))
+    for step, expected in (
+        (carry.jump_alerts(), alerts.jump_alerts(batch).select("sensor_id", "line_no", "previous", "current")),
+        (carry.jump_alerts(initial=None), alerts.jump_alerts(batch, initial=None).select("sensor_id", "line_no", "previous", "current")),
+        (carry.running_min(), running.running_min(batch).select("sensor_id", "line_no", "temperature", "min_temperature")),
+    ):
+        folder, later = _split_table(sf001, "reading_lines", "line_no", 4)
+        out = tempfile.mkdtemp(prefix="keyflow-stream-out-")
+        build = lambda: ingest.ingest_positional(stream_table(spark, folder, "reading_lines", max_files_per_trigger=1))
+        _run_twice(build, step, folder, later, out)
+        assert_same(spark_rows(spark.read.parquet(f"{out}/data").select(*expected.columns)), spark_rows(expected))
 
 
 def test_fraud_stream_resumes_and_drops_redeliveries(spark, sf001):
     folder, later = _split_table(sf001, "card_payments", "txn_id", 3)
     out = tempfile.mkdtemp(prefix="keyflow-stream-out-")
     params = dict(small=10.0, large=100.0, ttl_seconds=6 * 3600)
-
-    def build():
-        stream = stream_table(spark, folder, "card_payments", max_files_per_trigger=1).withWatermark("ts", "24 hours")
-        return state.fraud_alerts_stream(stream.dropDuplicatesWithinWatermark(["txn_id"]), **params)
-
-    _run_twice(build, folder, later, out)
+    _run_twice(lambda: stream_table(spark, folder, "card_payments", max_files_per_trigger=1), carry.fraud_alerts(**params), folder, later, out)
+    # A whole file again brings no alert again.
+    first = os.path.join(folder, "card_payments-000.parquet")
+    pq.write_table(pq.read_table(first), os.path.join(folder, "card_payments-999.parquet"))
+    carry.run(stream_table(spark, folder, "card_payments"), out, carry.fraud_alerts(**params))
     cols = ["account_id", "txn_id", "ts", "amount", "small_txn_id", "small_amount"]
     expected = alerts.fraud_alerts(read_table(spark, sf001, "card_payments"), **params).select(*cols)
     got = spark.read.parquet(f"{out}/data").select(*cols)
@@ -94,17 +82,15 @@ def test_word_streams_resume(spark, sf001):
     out = tempfile.mkdtemp(prefix="keyflow-stream-out-")
 
     def occurrences():
-        return state.running_count_stream(
-            words.tokenize(stream_table(spark, folder, "text_lines", max_files_per_trigger=1))
-        )
+        return words.tokenize(stream_table(spark, folder, "text_lines", max_files_per_trigger=1))
 
     def totals():
         return words.word_counts(stream_table(spark, folder, "text_lines", max_files_per_trigger=1), lower=False)
 
-    runner.append_to_parquet(occurrences(), f"{out}/r/data", f"{out}/r/checkpoint")
+    carry.run(occurrences(), f"{out}/r", carry.running_count())
     runner.write_updates(totals(), f"{out}/t/data", f"{out}/t/checkpoint")
     _release(folder, later)
-    runner.append_to_parquet(occurrences(), f"{out}/r/data", f"{out}/r/checkpoint")
+    carry.run(occurrences(), f"{out}/r", carry.running_count())
     runner.write_updates(totals(), f"{out}/t/data", f"{out}/t/checkpoint")
 
     lines = read_table(spark, sf001, "text_lines")
@@ -116,6 +102,38 @@ def test_word_streams_resume(spark, sf001):
     assert updates.select("batch_id").distinct().count() >= 3
 
 
+def test_a_dominant_sensor_is_spread_within_a_micro_batch(spark, tmp_path, monkeypatch):
+    """Blocks of 100 rows instead of two million, and what the stream leaves behind."""
+    from keyflow.operators import scan
+
+    blocks, source = [], tmp_path / "in"
+    source.mkdir()
+    spread = scan.range_blocks
+    monkeypatch.setattr(scan, "range_blocks", lambda rows, columns, n: blocks.append(n) or spread(rows, columns, n))
+    table = lambda k: {"line_no": list(range(k * 500, k * 500 + 500)), "sensor_id": ["hot"] * 499 + ["cold"], "temperature": [float((7 * i + k) % 31) for i in range(500)]}
+    schema = "line_no BIGINT, sensor_id STRING, temperature DOUBLE"
+    for k in range(4):
+        pq.write_table(pa.table(table(k)), source / f"{k}.parquet")
+        readings = spark.readStream.schema(schema).parquet(str(source))
+        carry.run(readings, str(tmp_path / "run"), carry.jump_flags(block_rows=100))
+    assert blocks == [5, 5, 5, 5]
+    columns = ["line_no", "sensor_id", "temperature", "previous", "is_alert"]
+    expected = alerts.jump_flags(spark.read.schema(schema).parquet(str(source)), block_rows=None).select(*columns)
+    assert_same(spark_rows(spark.read.parquet(str(tmp_path / "run" / "data")).select(*columns)), spark_rows(expected))
+
+
+def test_carried_rows_of_old_micro_batches_are_removed(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    for k in range(6):
+        pq.write_table(pa.table({"word": ["a", "b"], "line_id": [k, k], "position": [0, 1]}), source / f"{k}.parquet")
+    stream = spark.readStream.schema("word STRING, line_id BIGINT, position BIGINT").option("maxFilesPerTrigger", 1).parquet(str(source))
+    carry.run(stream, str(tmp_path / "run"), carry.running_count())
+    assert sorted(os.listdir(tmp_path / "run" / "carried")) == ["batch_id=4", "batch_id=5"]
+    assert os.listdir(f"{shared_dir(spark)}/keyflow/micro-batch") == []
+    assert spark.read.parquet(str(tmp_path / "run" / "data")).agg({"cnt": "max"}).first()[0] == 6
+
+
 def test_append_once_ignores_replayed_batch(spark):
     url, props = jdbc.embedded_database("append_once_test")
     jdbc.execute(spark, url, ['CREATE TABLE A ("uid" VARCHAR(100), "dt" VARCHAR(100))',
@@ -157,8 +175,6 @@ def test_fraud_gap_uses_epoch_time_across_clock_change(spark):
         (1, 7, dt.datetime(2026, 11, 1, 5, 59, 40, tzinfo=utc), 0.5),
         (2, 7, dt.datetime(2026, 11, 1, 6, 0, 30, tzinfo=utc), 600.0),
     ]
-    import pyarrow as pa
-
     table = pa.table(
         {
             "txn_id": pa.array([r[0] for r in rows], pa.int64()),
@@ -174,9 +190,7 @@ def test_fraud_gap_uses_epoch_time_across_clock_change(spark):
         batch = alert_ops.fraud_alerts(read_table(spark, folder, "card_payments"))
         assert [r.txn_id for r in batch.collect()] == [2]
         out = tempfile.mkdtemp(prefix="keyflow-dst-out-")
-        stream = stream_table(spark, folder, "card_payments").withWatermark("ts", "24 hours")
-        result = state.fraud_alerts_stream(stream.dropDuplicatesWithinWatermark(["txn_id"]))
-        runner.append_to_parquet(result, f"{out}/data", f"{out}/checkpoint")
+        carry.run(stream_table(spark, folder, "card_payments"), out, carry.fraud_alerts())
         assert [r.txn_id for r in spark.read.parquet(f"{out}/data").collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous_zone)
@@ -190,8 +204,6 @@ def test_processing_clock_detector_in_one_batch(spark):
 
     rows, names = fraud_rows()
     folder = tempfile.mkdtemp(prefix="keyflow-clock-")
-    import pyarrow as pa
-
     table = pa.table(
         {
             "txn_id": pa.array([r[0] for r in rows], pa.int64()),
@@ -241,10 +253,9 @@ def test_changelog_stream_resumes(spark, sf001):
     out = tempfile.mkdtemp(prefix="keyflow-stream-out-")
 
     def build():
-        table = aggregates.kafka_csv_table(stream_table(spark, folder, "sensor_topic", max_files_per_trigger=1))
-        return state.count_changelog_stream(table)
+        return aggregates.kafka_csv_table(stream_table(spark, folder, "sensor_topic", max_files_per_trigger=1))
 
-    _run_twice(build, folder, later, out)
+    _run_twice(build, carry.count_changelog(), folder, later, out)
     expected = aggregates.count_changelog(aggregates.kafka_csv_table(read_table(spark, sf001, "sensor_topic")))
     got = spark.read.parquet(f"{out}/data").select("kafka_partition", "kafka_offset", "id", "cnt", "is_add")
     assert_same(spark_rows(got), spark_rows(expected))
