@@ -186,6 +186,43 @@ def sensor_count_changelog_stream(
     return carry.results(spark, out, CHANGELOG)
 
 
+def sensors_per_count(
+    spark: SparkSession, data_dir: str, source: KafkaSettings | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """How many sensors have sent how many temperatures, kept current from the
+    changelog of the counts: a sensor leaves the group of its old count and
+    enters that of the new one.  Groups that are now empty are delivered once
+    more, with 0 sensors."""
+    out = run_dir or new_output_dir(spark, "sensors-per-count")
+    sensor_count_changelog_stream(spark, data_dir, source, f"{out}/changelog")
+    changes = spark.readStream.schema(f"{CHANGELOG}, batch_id BIGINT").parquet(f"{out}/changelog/data")
+    groups = aggregates.changelog_totals(changes, ["cnt"], {"sensors": F.lit(1)})
+    data, checkpoint = runner.stream_folders(spark, "sensors-per-count", out)
+    runner.write_updates(groups, data, checkpoint)
+    return runner.current_rows(spark, checkpoint, ["sensors"]).where("sensors > 0")
+
+
+def sensor_topic_mirror(
+    spark: SparkSession, data_dir: str, source: KafkaSettings | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """The latest message of every key, as a compacted topic keeps it.
+
+    Per partition, the greatest offset decides.  A message without payload
+    deletes its key until a later payload brings it back; messages without a
+    key are passed over.  Deleted keys stay in the stream's state, as a reader
+    may still have to learn of the deletion.
+    """
+    keyed = topic_stream(spark, data_dir, source).where("msg_key is not null")
+    latest = F.max(F.struct("kafka_offset", "broker_ts", "msg_value"))
+    table = keyed.groupBy("topic", "kafka_partition", "msg_key").agg(latest.alias("latest"))
+    data, checkpoint = runner.stream_folders(spark, "topic-mirror", run_dir)
+    runner.write_updates(table, data, checkpoint)
+    rows = runner.current_rows(spark, checkpoint, ["latest"]).where("latest.msg_value is not null")
+    return rows.select("topic", "kafka_partition", "latest.kafka_offset", "latest.broker_ts", "msg_key", "latest.msg_value")
+
+
 def sensor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per non-null id, the rows whose temperature field is not null."""
     return aggregates.non_null_counts(aggregates.kafka_csv_table(_topic(spark, data_dir)))

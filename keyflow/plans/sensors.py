@@ -293,7 +293,7 @@ def keyed_count_stream(
     counts = aggregates.keyed_count(lines)
     data, checkpoint = runner.stream_folders(spark, "keyed-count-stream", run_dir)
     runner.write_updates(counts, data, checkpoint)
-    return runner.current_rows(spark, data, ["id"], "id STRING, cnt BIGINT")
+    return runner.current_rows(spark, checkpoint, ["cnt"])
 
 
 def running_min_stream(
@@ -408,6 +408,4 @@ def route_counts_stream(
     counts = routing.route_counts(routing.label_routes(readings))
     data, checkpoint = runner.stream_folders(spark, "route-counts-stream", run_dir)
     runner.write_updates(counts, data, checkpoint)
-    return runner.current_rows(
-        spark, data, ["sensor_id", "route"], "sensor_id STRING, route STRING, readings BIGINT"
-    )
+    return runner.current_rows(spark, checkpoint, ["readings"])

@@ -11,14 +11,13 @@ micro-batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keyflow.session import new_output_dir
-
+from keyflow.session import new_output_dir, remove_folder
 
 
 def stream_folders(spark: SparkSession, name: str, run_dir: str | None = None) -> tuple[str, str]:
@@ -96,20 +95,37 @@ def write_updates(
     root: str,
     checkpoint: str,
     timeout_seconds: int | None = None,
+    kept_batches: int = 100,
 ) -> None:
     """Deliver an updating aggregate: each micro-batch's changed rows land in
-    their own batch folder (update output mode)."""
-    handler = per_batch_folders(lambda df, folder: df.write.mode("overwrite").parquet(folder), root)
-    writer = stream.writeStream.outputMode("update").foreachBatch(handler)
+    their own batch folder (update output mode).
+
+    Only the latest ``kept_batches`` folders of this process are kept.  The
+    aggregate as a whole is read with :func:`current_rows`.
+    """
+    written: list[str] = []
+
+    def write(df: DataFrame, folder: str) -> None:
+        df.write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        if len(written) > kept_batches:
+            remove_folder(df.sparkSession, written.pop(0))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(per_batch_folders(write, root))
     run_until_drained(writer, checkpoint, timeout_seconds)
 
 
-def current_rows(spark: SparkSession, root: str, key: list[str], schema: str) -> DataFrame:
-    """The latest delivered row per key from :func:`write_updates` folders."""
-    updates = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(root)
-    value_cols = [c for c in updates.columns if c not in key and c != "batch_id"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), F.col("batch_id"))
-    return updates.groupBy(*key).agg(latest.alias("r")).select(*key, "r.*")
+def current_rows(spark: SparkSession, checkpoint: str, values: Sequence[str]) -> DataFrame:
+    """An updating aggregate as it stands after the last finished micro-batch.
+
+    The rows come from the query's own state, one per key, which Spark keeps
+    compact.  So neither files nor reading time grow with the number of
+    micro-batches.  ``values`` names the aggregates, in their order; each must
+    keep a single value, as counts, sums of integers, minima and maxima do.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    found = [F.col("value")[field].alias(name) for field, name in zip(state.schema["value"].dataType.names, values, strict=True)]
+    return state.select("key.*", *found)
 
 
 def run_without_idle_batches(

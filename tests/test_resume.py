@@ -15,6 +15,18 @@ from keyflow.sources.files import read_csv_table
 from keyflow.plans.files import copy_text
 from tests.compare import assert_same, spark_rows
 
+
+def _latest_messages(spark, data_dir):
+    last = {}
+    for r in pq.read_table(f"{data_dir}/sensor_topic.parquet").to_pylist():
+        place = r["topic"], r["kafka_partition"], r["msg_key"]
+        if r["msg_key"] is not None and (place not in last or r["kafka_offset"] > last[place]["kafka_offset"]):
+            last[place] = r
+    columns = ["topic", "kafka_partition", "kafka_offset", "broker_ts", "msg_key", "msg_value"]
+    rows = [tuple(r[c] for c in columns) for r in last.values() if r["msg_value"] is not None]
+    return spark.createDataFrame(rows, "topic STRING, kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, msg_key BINARY, msg_value BINARY")
+
+
 JOBS = [
     ("reading_lines", sensors.keyed_count_stream, sensors.keyed_count),
     ("reading_lines", sensors.running_min_stream, sensors.running_min),
@@ -26,6 +38,8 @@ JOBS = [
     ("sensor_topic", kafka.kafka_typed_projection, lambda s, d: kafka.ingest_labelled(s, d).drop("epoch")),
     ("sensor_topic", kafka.sensor_count_changelog_stream, None),
     ("sensor_topic", kafka.kafka_sensor_filter, kafka.kafka_sensor_filter_sql),
+    ("sensor_topic", kafka.sensors_per_count, lambda s, d: kafka.sensor_counts(s, d).groupBy("cnt").agg(F.count("*").alias("sensors"))),
+    ("sensor_topic", kafka.sensor_topic_mirror, _latest_messages),
 ]
 
 

@@ -15,7 +15,7 @@ from keyflow.session import shared_dir
 from keyflow.sinks import jdbc
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import carry, runner, state
-from tests.compare import assert_same, spark_rows
+from tests.compare import assert_same, rows_of, spark_rows
 
 
 def _split_table(src_dir: str, name: str, order: str, parts: int) -> tuple[str, list[str]]:
@@ -96,7 +96,7 @@ def test_word_streams_resume(spark, sf001):
     lines = read_table(spark, sf001, "text_lines")
     got = spark.read.parquet(f"{out}/r/data").select("line_id", "position", "word", "cnt")
     assert_same(spark_rows(got), spark_rows(words.running_word_counts(lines)))
-    got = runner.current_rows(spark, f"{out}/t/data", ["word"], "word STRING, cnt BIGINT")
+    got = runner.current_rows(spark, f"{out}/t/checkpoint", ["cnt"])
     assert_same(spark_rows(got), spark_rows(words.word_counts(lines, lower=False)))
     updates = spark.read.parquet(f"{out}/t/data")
     assert updates.select("batch_id").distinct().count() >= 3
@@ -134,6 +134,18 @@ def test_carried_rows_of_old_micro_batches_are_removed(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "run" / "data")).agg({"cnt": "max"}).first()[0] == 6
 
 
+def test_updates_of_many_micro_batches_stay_bounded(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    for k in range(12):
+        pq.write_table(pa.table({"word": ["a", f"w{k % 3}"]}), source / f"{k:02d}.parquet")
+    stream = spark.readStream.schema("word STRING").option("maxFilesPerTrigger", 1).parquet(str(source))
+    runner.write_updates(stream.groupBy("word").count(), str(tmp_path / "out"), str(tmp_path / "checkpoint"), kept_batches=3)
+    assert sorted(os.listdir(tmp_path / "out")) == ["batch_id=10", "batch_id=11", "batch_id=9"]
+    current = runner.current_rows(spark, str(tmp_path / "checkpoint"), ["cnt"])
+    assert_same(spark_rows(current), rows_of([("a", 12), ("w0", 4), ("w1", 4), ("w2", 4)]))
+
+
 def test_append_once_ignores_replayed_batch(spark):
     url, props = jdbc.embedded_database("append_once_test")
     jdbc.execute(spark, url, ['CREATE TABLE A ("uid" VARCHAR(100), "dt" VARCHAR(100))',
@@ -244,8 +256,7 @@ def test_replayed_batch_leaves_one_copy_in_file_sinks(spark):
     counts = spark.createDataFrame([("w", 2)], "word string, cnt long")
     updates(counts, 3)
     updates(counts, 3)
-    current = runner.current_rows(spark, f"{root}/upd", ["word"], "word STRING, cnt BIGINT")
-    assert [tuple(r) for r in current.collect()] == [("w", 2)]
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/upd").collect()] == [("w", 2, 3)]
 
 
 def test_changelog_stream_resumes(spark, sf001):
