@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow.operators.scan import DEFAULT_BLOCK_ROWS, running_scan
 
@@ -121,3 +122,39 @@ def fraud_alerts(
         F.col(f"previous_{id_col}").alias(f"small_{id_col}"),
         F.col("previous_amount").alias("small_amount"),
     )
+
+
+def payment_flags(
+    payments: DataFrame,
+    order: Sequence[str] = ("txn_id",),
+    clock: str = "ts",
+    small: float = FRAUD_SMALL,
+    large: float = FRAUD_LARGE,
+    ttl_seconds: float = FRAUD_TTL_SECONDS,
+    block_rows: int | None = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """How the flag of each payment under ``small`` ended with the account's
+    next payment: in an ``alert``, ``expired`` if that came ``ttl_seconds``
+    later or more by ``clock``, else ``cleared``.
+
+    Output: the flagging payment's ``account_id, txn_id, ts, amount``, the
+    ``outcome``, and ``next_txn_id, next_ts, next_amount``.  Payments without a
+    successor have no row.  Each ``txn_id`` may occur only once.
+    """
+    scanned = running_scan(payments, ["account_id"], order, previous=list(dict.fromkeys(["txn_id", "ts", "amount", clock])), block_rows=block_rows)
+    gap = F.unix_micros(clock) - F.unix_micros(f"previous_{clock}")
+    alert = fraud_rule(F.col("amount"), F.col("previous_amount"), gap, small, large, ttl_seconds)
+    late = gap >= int(round(ttl_seconds * 1_000_000))
+    flag = [F.col(f"previous_{c}").alias(c) for c in ("txn_id", "ts", "amount")]
+    return scanned.where(F.col("has_previous") & (F.col("previous_amount") < small)).select(
+        "account_id", *flag, F.when(alert, "alert").when(late, "expired").otherwise("cleared").alias("outcome"),
+        *[F.col(c).alias(f"next_{c}") for c in ("txn_id", "ts", "amount")],
+    )
+
+
+def open_flags(last_payments: DataFrame, schema: T.StructType, small: float = FRAUD_SMALL, **_) -> DataFrame:
+    """Flags of the accounts' last payments, in the ``schema`` of
+    :func:`payment_flags` and with outcome ``open``."""
+    known = {c: F.col(c) for c in ("account_id", "txn_id", "ts", "amount")} | {"outcome": F.lit("open")}
+    columns = [known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    return last_payments.where(F.col("amount") < small).select(*columns)

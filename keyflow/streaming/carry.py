@@ -152,6 +152,15 @@ def running_count(
     return step
 
 
+def _without_copies(before: DataFrame | None, batch: DataFrame, key: str, id_col: str) -> DataFrame:
+    """Rows above the last ``id_col`` of their key; others came before."""
+    if before is None:
+        return batch
+    last = before.select(F.col(key).alias("_key"), F.col(id_col).alias("_last"))
+    known = batch.join(last, batch[key] == last["_key"], "left")
+    return known.where(f"_last is null or {id_col} > _last").drop("_key", "_last")
+
+
 def fraud_alerts(key: str = "account_id", id_col: str = "txn_id", block_rows: int = DEFAULT_BLOCK_ROWS, **rule) -> Step:
     """Small-then-large alerts over payments that come in the order of ``id_col``.
 
@@ -160,17 +169,31 @@ def fraud_alerts(key: str = "account_id", id_col: str = "txn_id", block_rows: in
     """
 
     def step(before: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        blocks = _blocks(batch, block_rows)
-        if before is not None:
-            last = before.select(F.col(key).alias("_key"), F.col(id_col).alias("_last"))
-            known = batch.join(last, batch[key] == last["_key"], "left")
-            batch = known.where(f"_last is null or {id_col} > _last").drop("_key", "_last")
-        rows = _together(before, batch)
+        rows, blocks = _together(before, _without_copies(before, batch, key, id_col)), _blocks(batch, block_rows)
         return alerts.fraud_alerts(rows, key, [IS_NEW, id_col], id_col=id_col, block_rows=blocks, **rule), _latest(rows, key, [id_col])
 
     return step
 
 
+def payment_flags(clock: str = "ts", block_rows: int = DEFAULT_BLOCK_ROWS, **rule) -> Step:
+    """What became of the flags that small payments set on their accounts, as
+    :func:`keyflow.operators.alerts.payment_flags`.
+
+    A flag without a successor so far is ``open``; another row with the same
+    ``txn_id`` follows when it ends.  ``clock`` is the time that limits a flag.
+    """
+
+    def step(before: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        fresh = _without_copies(before, batch, "account_id", "txn_id").dropDuplicates(["txn_id"])
+        rows = _together(before, fresh)
+        ended = alerts.payment_flags(rows, [IS_NEW, "txn_id"], clock, block_rows=_blocks(batch, block_rows), **rule)
+        after = _latest(rows, "account_id", ["txn_id"])
+        still_open = alerts.open_flags(_latest(fresh.withColumn(IS_NEW, F.lit(True)), "account_id", ["txn_id"]), ended.schema, **rule)
+        return ended.unionByName(still_open), after
+
+    return step
+
+
 def count_changelog(
     key: str = "id",
     value: str = "temperature",

@@ -126,39 +126,3 @@ def current_rows(spark: SparkSession, checkpoint: str, values: Sequence[str]) ->
     state = spark.read.format("statestore").load(checkpoint)
     found = [F.col("value")[field].alias(name) for field, name in zip(state.schema["value"].dataType.names, values, strict=True)]
     return state.select("key.*", *found)
-
-
-def run_without_idle_batches(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    timeout_seconds: int | None = None,
-) -> None:
-    """Drain a query that has processing-time timers, then stop.
-
-    Such timers make a query run empty batches to fire them, so an
-    ``availableNow`` run would never end.  The query is started with empty
-    batches turned off (Spark copies the session settings when a query
-    starts, so the session is restored right after): the run ends once the
-    data is committed, and timers still pending fire with the next run's
-    data.
-    """
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    try:
-        if not query.awaitTermination(timeout_seconds) and timeout_seconds:
-            raise TimeoutError(f"stream did not drain within {timeout_seconds}s")
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(str(error))
-    finally:
-        if query.isActive:
-            query.stop()

@@ -1,110 +1,58 @@
-"""Per-key state carried across micro-batches with ``applyInPandasWithState``.
+"""Timers for flags that end by themselves.
 
-Streams cannot use ``lag`` or running windows, so each job keeps one small
-state row per key: the previous reading, the minimum so far, the count so
-far, or a pending small payment.  Within a micro-batch a key's rows are
-sorted by the order columns and processed with vectorised pandas; memory per
-call is bounded by the micro-batch size (``maxFilesPerTrigger`` or
-``maxOffsetsPerTrigger``), not by the key's history.  Results equal the
-batch jobs when every key's rows arrive in order, which holds when the
-stream is read in its arrival order.
+Rules over previous rows go through :mod:`keyflow.streaming.carry`, which only
+acts when rows arrive.  A flag whose time is up while nothing arrives needs
+Spark's keyed state with timers.  Only keys with a change of their flag reach it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
+from pyspark.sql.streaming import StatefulProcessor
 
-def _ddl(df: DataFrame, columns: Sequence[str]) -> str:
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return ", ".join(f"{c} {fields[c]}" for c in columns)
+# The state store that timers need; set as
+# spark.sql.streaming.stateStore.providerClass before the query starts.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+EXPIRED = "account_id BIGINT, txn_id BIGINT"
 
 
-def _column_sorter(order: Sequence[str], columns: Sequence[str]):
-    """A closure turning a key's chunks into numpy arrays sorted by ``order``.
+def expired_flags(flags: DataFrame, ttl_seconds: float = 60.0) -> DataFrame:
+    """The flagging payments whose flag nothing ended within ``ttl_seconds``.
 
-    Built per job so the function shipped to Python workers needs only
-    numpy and pandas, not this package.  Sorting with ``lexsort`` and
-    working on arrays keeps the per-key cost small when a micro-batch
-    touches many keys.
+    ``flags`` is a stream of :func:`keyflow.streaming.carry.payment_flags`.  A
+    row with outcome ``open`` starts a timer of its account on the processing
+    clock, any later one stops it.  A timer that runs out gives a row at once,
+    with no need for new data while the query is left running.
     """
-    order = list(order)
-    columns = list(dict.fromkeys([*columns, *order]))
-
-    def sort(chunks: Iterator[pd.DataFrame]) -> dict:
-        frames = [c for c in chunks if len(c)]
-        frame = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        arrays = {c: frame[c].to_numpy() for c in columns}
-        index = np.lexsort([arrays[c] for c in reversed(order)])
-        return {c: a[index] for c, a in arrays.items()}
-
-    return sort
-
-
-def fraud_alerts_processing_time(
-    payments: DataFrame,
-    key: str = "account_id",
-    order: Sequence[str] = ("txn_id",),
-    small: float = 1.0,
-    large: float = 500.0,
-    ttl_seconds: float = 60.0,
-    id_col: str = "txn_id",
-) -> DataFrame:
-    """The detector with its limit on the processing clock.
-
-    Per account, in arrival order: a flagged account alerts on an amount
-    over ``large``; any row after the flag clears it; an amount under
-    ``small`` sets it again with a processing-time timer of ``ttl_seconds``.
-    A timer that fires clears the flag and emits nothing.  Results depend on
-    when rows are processed, so they cannot be replayed exactly.
-    """
-    needed = [key, id_col, "ts", "amount"]
-    out_schema = _ddl(payments, needed) + f", small_{id_col} bigint, small_amount double"
     ttl_ms = int(round(ttl_seconds * 1000))
-    sort = _column_sorter(order, [id_col, "ts", "amount"])
-
-    def step(group_key, chunks, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        a = sort(chunks)
-        amounts = a["amount"].astype("float64")
-        ids = a[id_col].astype("int64")
-        n = len(amounts)
-        flagged = np.zeros(n, dtype=bool)
-        flag_amount = np.full(n, np.nan)
-        flag_id = np.zeros(n, dtype="int64")
-        with np.errstate(invalid="ignore"):
-            is_small = (amounts < small) & ~np.isnan(amounts)
-        flagged[1:], flag_amount[1:], flag_id[1:] = is_small[:-1], amounts[:-1], ids[:-1]
-        if state.exists:
-            flagged[0], flag_amount[0], flag_id[0] = True, state.get[0], state.get[1]
-        with np.errstate(invalid="ignore"):
-            alert = flagged & (amounts > large) & ~np.isnan(amounts)
-        if is_small[-1]:
-            state.update((float(amounts[-1]), int(ids[-1])))
-            state.setTimeoutDuration(ttl_ms)
-        elif state.exists:
-            state.remove()
-        if alert.any():
-            yield pd.DataFrame(
-                {
-                    key: [group_key[0]] * int(alert.sum()),
-                    id_col: ids[alert],
-                    "ts": a["ts"][alert],
-                    "amount": amounts[alert],
-                    f"small_{id_col}": flag_id[alert],
-                    "small_amount": flag_amount[alert],
-                }
-            )
 
-    return payments.select(*needed).groupBy(key).applyInPandasWithState(
-        step, out_schema, "amount double, txn long", "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
+    # Defined here so that it travels to the workers with the job.
+    class Timers(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle = handle
+            self.flag = handle.getValueState("flag", "txn_id BIGINT, until BIGINT")
+
+        def handleInputRows(self, key, rows, timerValues):
+            # The end of a flag comes after its start, which has the same txn_id.
+            txn_id, has_ended = max(row for frame in rows for row in zip(frame["txn_id"], frame["has_ended"]))
+            if self.flag.exists():
+                self.handle.deleteTimer(self.flag.get()[1])
+                self.flag.clear()
+            if not has_ended:
+                until = timerValues.getCurrentProcessingTimeInMs() + ttl_ms
+                self.flag.update((int(txn_id), until))
+                self.handle.registerTimer(until)
+            yield from ()
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            txn_id, _ = self.flag.get()
+            self.flag.clear()
+            yield pd.DataFrame({"account_id": [key[0]], "txn_id": [txn_id]})
+
+        def close(self) -> None:
+            pass
+
+    changes = flags.select("account_id", "txn_id", (F.col("outcome") != "open").alias("has_ended"))
+    return changes.groupBy("account_id").transformWithStateInPandas(Timers(), EXPIRED, "Append", "ProcessingTime")

@@ -11,10 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from keyflow.operators import aggregates, alerts, ingest, running, words
+from keyflow.plans import payments
 from keyflow.session import shared_dir
 from keyflow.sinks import jdbc
 from keyflow.sources.tables import read_table, stream_table
-from keyflow.streaming import carry, runner, state
+from keyflow.streaming import carry, runner
 from tests.compare import assert_same, rows_of, spark_rows
 
 
@@ -226,11 +227,8 @@ def test_processing_clock_detector_in_one_batch(spark):
     )
     pq.write_table(table, os.path.join(folder, "card_payments.parquet"))
     out = tempfile.mkdtemp(prefix="keyflow-clock-out-")
-    result = state.fraud_alerts_processing_time(stream_table(spark, folder, "card_payments"))
-    writer = result.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
-    runner.run_without_idle_batches(spark, writer, f"{out}/checkpoint")
     got = {}
-    for r in spark.read.parquet(f"{out}/data").collect():
+    for r in payments.fraud_alerts_wall_clock(spark, folder, run_dir=out).collect():
         got.setdefault(names[r.account_id], []).append(r.txn_id)
     base = {name: sorted(t for t, a, _, _ in rows if names[a] == name) for name in FRAUD_CASES}
     seconds = {name: [s for s, _ in FRAUD_CASES[name]] for name in FRAUD_CASES}
