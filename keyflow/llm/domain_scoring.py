@@ -7,10 +7,11 @@ document reads like the target.
 
 Both models are counted on all of their documents and know every word that the
 target has often enough.  Documents are packed into chunks of about two million
-words.  Counts of words and bigrams, identified by 64-bit hashes, are tables
-with a row per chunk, so a frequent word has few rows.  They are added up over
-all chunks, and each chunk gets back the totals of what occurs in it: no task
-and no driver ever holds a whole model.
+words, and words and bigrams are identified by 64-bit hashes.  Each chunk sends
+its counts off by ranges of the hashes, one packed row per range; there they are
+added up over all chunks, and the totals go back in the order in which they
+came.  So no task and no driver ever holds a whole model, a frequent word or
+bigram counts once per chunk, and the hashes travel once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.common import chunks, lowered_words, stored
@@ -34,9 +35,22 @@ PACKED = (
     "chunk BIGINT, doc_ids ARRAY<BIGINT>, in_target ARRAY<BOOLEAN>, lengths ARRAY<BIGINT>, places BINARY, "
     "word ARRAY<BIGINT>, " + ", ".join(f"{c} ARRAY<BIGINT>" for c in COUNTS)
 )
+# Bigrams that one task adds up, and target documents that are broadcast; more
+# are joined by shuffling the texts.
+RANGE_BIGRAMS = 4_000_000
+BROADCAST_IDS = 5_000_000
 _ODD = np.int64(-0x61C8864680B583EB)
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, those of equal weight side by side, which compress better."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pack(marked: DataFrame) -> DataFrame:
     """Chunks of ``doc_id, text, target``.
 
@@ -66,8 +80,7 @@ def pack(marked: DataFrame) -> DataFrame:
                 "doc_ids": [row[0] for row in part],
                 "in_target": [row[2] for row in part],
                 "lengths": lengths,
-                # Bytes of equal weight side by side compress better.
-                "places": places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(),
+                "places": _to_planes(places.astype("<u4")),
                 "word": words,
             } | {c: np.bincount(places[side], minlength=len(words)) for c, side in zip(COUNTS, sides)}
             types = {"chunk": pa.int64(), "in_target": pa.list_(pa.bool_()), "places": pa.binary()}
@@ -83,16 +96,16 @@ def _bigrams(chunk: dict[str, pa.Scalar], known: np.ndarray) -> tuple[np.ndarray
     words, lengths = (chunk[c].values.to_numpy() for c in ("word", "lengths"))
     index = np.where(np.isin(words, known), np.arange(len(words)), len(words))
     hashes = np.append(words, 0)
-    places = np.ascontiguousarray(np.frombuffer(chunk["places"].as_py(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
-    own = index[places]
+    own = index[_from_planes(chunk["places"].as_py(), "<u4")]
     before = np.concatenate([[len(words)], own[:-1]]) if len(own) else own
     before[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(words)
-    return before, own, hashes[before] * _ODD + hashes[own]
+    return before, own, (hashes[before] * _ODD + hashes[own]).view(np.uint64)
 
 
-def count_bigrams(packed: DataFrame, known: DataFrame) -> DataFrame:
-    """``chunk, code, target, background``: how often each bigram occurs in a
-    chunk's documents of either side; ``known`` has each chunk's known words."""
+def send_bigrams(packed: DataFrame, known: DataFrame, range_bits: int) -> DataFrame:
+    """How often each bigram occurs in a chunk's documents of either side, a row
+    for each chunk and range of hashes; ``known`` has each chunk's known words.
+    A range has the hashes with the same first ``range_bits``, 1 or more."""
 
     def count(chunk: pa.Table, known: pa.Table) -> pa.Table:
         row = {c: chunk[c][0] for c in chunk.column_names}
@@ -100,16 +113,42 @@ def count_bigrams(packed: DataFrame, known: DataFrame) -> DataFrame:
         wanted = np.repeat(row["in_target"].values.to_numpy(zero_copy_only=False), row["lengths"].values.to_numpy())
         codes, place = np.unique(found, return_inverse=True)
         target = np.bincount(place[wanted], minlength=len(codes))
+        background = np.bincount(place, minlength=len(codes)) - target
+        ranges = (codes >> np.uint64(64 - range_bits)).astype(np.int64)
+        numbers, begins = np.unique(ranges, return_index=True)
+        parts = [slice(a, b) for a, b in zip(begins, [*begins[1:], len(codes)])]
         return pa.table({
-            "chunk": np.full(len(codes), row["chunk"].as_py(), np.int64),
-            "code": codes,
-            "target": target,
-            "background": np.bincount(place, minlength=len(codes)) - target,
+            "chunk": np.full(len(numbers), row["chunk"].as_py(), np.int64),
+            "range": numbers,
+            "codes": pa.array([_to_planes(codes[part]) for part in parts], pa.binary()),
+            "target": pa.array([_to_planes(target[part]) for part in parts], pa.binary()),
+            "background": pa.array([_to_planes(background[part]) for part in parts], pa.binary()),
         })
 
     texts = packed.select("chunk", "in_target", "lengths", "places", "word")
     return texts.groupBy("chunk").cogroup(known.select("chunk", "code").groupBy("chunk")).applyInArrow(
-        count, "chunk BIGINT, code BIGINT, target BIGINT, background BIGINT"
+        count, "chunk BIGINT, range BIGINT, codes BINARY, target BINARY, background BINARY"
+    )
+
+
+def total_bigrams(sent: DataFrame, min_count: int) -> DataFrame:
+    """Totals over all chunks of what :func:`send_bigrams` sent, in its order and
+    without the hashes; 0 for bigrams seen fewer than ``min_count`` times."""
+
+    def add_up(part: pa.Table) -> pa.Table:
+        codes = [_from_planes(c.as_py(), "<u8") for c in part["codes"]]
+        ends = np.cumsum([len(c) for c in codes])[:-1]
+        _, place = np.unique(np.concatenate(codes), return_inverse=True)
+        sides = [np.bincount(place, np.concatenate([_from_planes(n.as_py(), "<i8") for n in part[side]])) for side in COUNTS[:2]]
+        often = sides[0] + sides[1] >= min_count
+        back = {
+            side: pa.array([_to_planes(n) for n in np.split((total * often).astype("<i8")[place], ends)], pa.binary())
+            for side, total in zip(COUNTS, sides)
+        }
+        return pa.table({"chunk": part["chunk"], "range": part["range"]} | {f"{side}_bigrams": n for side, n in back.items()})
+
+    return sent.groupBy("range").applyInArrow(
+        add_up, "chunk BIGINT, range BIGINT, target_bigrams BINARY, background_bigrams BINARY"
     )
 
 
@@ -122,12 +161,13 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, min_count:
     ``min_count`` times; all others count as one unknown word.  Probabilities
     mix bigram and add-one word estimates by ``BIGRAM_WEIGHT`` for both models.
     Bigrams seen fewer than ``min_count`` times in all fall back to the word
-    estimate.  Texts without words score 0.
+    estimate.  Null texts and texts without words score 0.  Repeated rows count
+    and are scored each time; rows without an identifier are background.
     """
     wanted = target_ids.where("doc_id is not null").select("doc_id", F.lit(True).alias("target")).distinct()
-    # A merge join whatever the size of the target, so that disk use per
-    # document doesn't change when the target outgrows a broadcast.
-    marked = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left")
+    wanted = stored(wanted, "target-documents")
+    few = wanted.count() <= BROADCAST_IDS
+    marked = docs.select("doc_id", "text").join(wanted.hint("broadcast" if few else "merge"), "doc_id", "left")
     packed = stored(pack(marked.withColumn("target", F.coalesce("target", F.lit(False)))), "packed-documents")
 
     in_chunks = packed.select("chunk", F.inline(F.arrays_zip("word", *COUNTS))).withColumnRenamed("word", "code")
@@ -140,19 +180,15 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, min_count:
     # Every word has one before it, so both kinds of counts have the same total.
     unknown = np.tile(total.ravel(), 2) - [in_vocabulary[c] for c in COUNTS]
 
-    over_all = Window.partitionBy("code")
-    bigrams = (
-        count_bigrams(packed, known)
-        .withColumns({c: F.sum(c).over(over_all) for c in COUNTS[:2]})
-        .where(F.col("target") + F.col("background") >= min_count)
-    )
-    none = F.lit(None).cast("long")
-    model = known.unionByName(bigrams.withColumns({c: none for c in COUNTS[2:]}))
+    n_words = total.sum()
+    bits = max(1, int(np.ceil(np.log2(max(1, n_words / RANGE_BIGRAMS)))))
+    bigrams = total_bigrams(send_bigrams(packed, known, bits), min_count)
+    model = known.unionByName(bigrams, allowMissingColumns=True)
 
     def score(chunk: pa.Table, model: pa.Table) -> pa.Table:
         row = {c: chunk[c][0] for c in chunk.column_names}
-        is_word = pc.is_valid(model["target_before"])
-        vocabulary, pairs = (t.sort_by("code") for t in (model.filter(is_word), model.filter(pc.invert(is_word))))
+        is_word = pc.is_valid(model["code"])
+        vocabulary, ranges = model.filter(is_word).sort_by("code"), model.filter(pc.invert(is_word)).sort_by("range")
         codes = vocabulary["code"].to_numpy()
         before, own, found = _bigrams(row, codes)
         hashes = row["word"].values.to_numpy()
@@ -161,12 +197,13 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, min_count:
         counts[:, -1] = unknown
         chance = (counts[:2] + 1) / (total + size)
         loss = -np.log(chance)[:, own]
-        if len(pairs):
-            codes = pairs["code"].to_numpy()
-            at = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
-            hit = np.flatnonzero(codes[at] == found)
-            for k, side in enumerate(COUNTS[:2]):
-                share = pairs[side].to_numpy()[at[hit]] / np.maximum(counts[2 + k][before[hit]], 1)
+        if len(ranges):
+            # The totals are in the order of the chunk's distinct bigrams.
+            place = np.unique(found, return_inverse=True)[1]
+            pairs = [np.concatenate([_from_planes(n.as_py(), "<i8") for n in ranges[f"{side}_bigrams"]])[place] for side in COUNTS[:2]]
+            hit = np.flatnonzero(pairs[0] + pairs[1])
+            for k in range(2):
+                share = pairs[k][hit] / np.maximum(counts[2 + k][before[hit]], 1)
                 loss[k, hit] = -np.log(BIGRAM_WEIGHT * share + (1 - BIGRAM_WEIGHT) * chance[k][own[hit]])
         lengths = row["lengths"].values.to_numpy()
         sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), loss[0] - loss[1], len(lengths))
