@@ -6,7 +6,7 @@ is the mean of target loss minus background loss: the lower it is, the more the
 document reads like the target.
 
 Both models are counted on all of their documents and know every word that the
-target has often enough.  Documents are packed into chunks of about two million
+target has often enough.  Documents are packed into chunks of about a million
 words, and words and bigrams are identified by 64-bit hashes.  Each chunk sends
 its counts off by ranges of the hashes, one packed row per range; there they are
 added up over all chunks, and the totals go back in the order in which they
@@ -22,13 +22,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.common import chunks, lowered_words, stored
 
-CHUNK_CHARS = 12_000_000
+CHUNK_CHARS = 8_000_000
 BIGRAM_WEIGHT = 0.7
 COUNTS = ("target", "background", "target_before", "background_before")
 PACKED = (
@@ -39,21 +40,23 @@ SENT = "chunk BIGINT, range BIGINT, codes BINARY, counts BINARY"
 TOTALS = "chunk BIGINT, range BIGINT, totals BINARY, kept ARRAY<BIGINT>"
 # Different words or bigrams that one task adds up, and target documents that are
 # broadcast; more are joined by shuffling the texts.
-RANGE_CODES = 4_000_000
+RANGE_CODES = 2_000_000
 BROADCAST_IDS = 5_000_000
 # Bits of a bigram's hash that are sent within a range.  At RANGE_CODES in it, one
-# bigram in 250,000 shares its count with another.
+# bigram in 500,000 shares its count with another.
 BIGRAM_BITS = 40
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _to_planes(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes, those of equal weight side by side, which compress better."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers as compressed bytes, those of equal weight side by side."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _from_planes(data: bytes, kind: str = "<i8") -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _table(counts: np.ndarray) -> bytes:
