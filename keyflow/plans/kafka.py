@@ -244,14 +244,14 @@ def sensor_count_documents(
     replaced after every micro-batch of the topic stream."""
     if url is None:
         url, properties = jdbc.embedded_database(f"count_docs_{uuid.uuid4().hex[:12]}")
-        documents.create_store(spark, url, table, "id", '"cnt" BIGINT NOT NULL, "doc" VARCHAR(32672)', properties)
+        documents.create_store(spark, url, table, ["id", "doc"], '"cnt" BIGINT NOT NULL', properties)
     counts = aggregates.non_null_counts(
         aggregates.kafka_csv_table(topic_stream(spark, data_dir, source))
     )
     docs = aggregates.count_documents(counts)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        documents.upsert_documents(batch, url, table, "id", properties, text_columns=["doc"])
+        documents.upsert_documents(batch, url, table, "id", properties)
 
     out = run_dir or new_output_dir(spark, "count-documents")
     runner.run_until_drained(docs.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint")

@@ -150,9 +150,7 @@ def latest_reading_documents(
     if url is None:
         url, properties = jdbc.embedded_database(f"latest_docs_{uuid.uuid4().hex[:12]}")
         documents.create_store(
-            spark, url, table, "sensor_id",
-            '"line_no" BIGINT NOT NULL, "epoch" BIGINT NOT NULL, "temperature" VARCHAR(64), "doc" VARCHAR(32672)',
-            properties,
+            spark, url, table, ["sensor_id", "temperature", "doc"], '"line_no" BIGINT NOT NULL, "epoch" BIGINT NOT NULL', properties
         )
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     docs = aggregates.latest_reading_documents(readings).withColumn(
@@ -160,7 +158,7 @@ def latest_reading_documents(
     )
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        documents.upsert_documents(batch, url, table, "sensor_id", properties, text_columns=["temperature", "doc"])
+        documents.upsert_documents(batch, url, table, "sensor_id", properties)
 
     out = run_dir or new_output_dir(spark, "latest-documents")
     runner.run_until_drained(docs.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint")

@@ -2,7 +2,8 @@
 
 Each micro-batch of an updating aggregate carries the current document of
 every key it touched; merging them by key (absolute values, never
-increments) makes a replayed batch leave the store unchanged.
+increments) makes a replayed batch leave the store unchanged.  Keys and
+documents may have any length.
 """
 
 from __future__ import annotations
@@ -15,21 +16,13 @@ from keyflow.sinks import jdbc
 
 
 def create_store(
-    spark: SparkSession, url: str, table: str, key: str, columns: str, properties: dict[str, str] | None = None
+    spark: SparkSession, url: str, table: str, texts: Sequence[str], columns: str, properties: dict[str, str] | None = None
 ) -> None:
-    """Create the document table; :func:`upsert_documents` keeps one row per ``key``."""
-    jdbc.execute(spark, url, [f'CREATE TABLE {table} ("{key}" VARCHAR(4000) NOT NULL, {columns})'], properties)
+    """Create the document table with its ``texts``, the key among them, and
+    other ``columns``; :func:`upsert_documents` keeps one row per key."""
+    jdbc.execute(spark, url, [jdbc.hashed_table_ddl(url, table, texts, columns)], properties)
 
 
-def upsert_documents(
-    batch: DataFrame,
-    url: str,
-    table: str,
-    key: str,
-    properties: dict[str, str] | None = None,
-    text_columns: Sequence[str] = (),
-) -> None:
+def upsert_documents(batch: DataFrame, url: str, table: str, key: str, properties: dict[str, str] | None = None) -> None:
     """Insert or replace the documents of one batch by key."""
-    types = ", ".join(f"{c} VARCHAR(32672)" for c in text_columns if c != key)
-    types = f"{key} VARCHAR(4000)" + (f", {types}" if types else "")
-    jdbc.upsert(batch, url, table, [key], properties, column_types=types, exact_text_keys=[key])
+    jdbc.upsert_hashed(batch, url, table, key, properties)

@@ -94,6 +94,21 @@ def test_counts_are_kept_in_a_table_with_rows_of_its_own(spark, sf0001, tmp_path
     assert_same(spark_rows(found), counts + spark_rows(spark.createDataFrame([("kept", 7)], "id string, cnt bigint")))
 
 
+def test_words_of_any_length_are_stored_and_updated(spark, tmp_path):
+    long = "x" * 40_000
+    url, props = jdbc.embedded_database(f"words_{uuid.uuid4().hex[:8]}")
+    jdbc.execute(spark, url, [jdbc.hashed_table_ddl(url, "words", ["word"], '"cnt" BIGINT NOT NULL')], props)
+    for k in range(2):
+        pq.write_table(pa.table({"line_id": [k], "value": [f"{long} a  A {long}y"]}), tmp_path / f"text_lines-{k}.parquet")
+        found = words.word_count_jdbc_upsert(spark, str(tmp_path), url, props, "words", run_dir=str(tmp_path / "run"))
+        n = k + 1
+        assert {r["word"]: r["cnt"] for r in found.collect()} == {long: n, "a": n, "": n, "A": n, f"{long}y": n}
+    # A task that ran again has staged its rows twice.
+    twice = spark.createDataFrame([("a", 9), ("a", 9), ("a ", 1)], "word string, cnt bigint")
+    jdbc.upsert_hashed(twice, url, "words", "word", props)
+    assert sorted(r["cnt"] for r in jdbc.read_table(spark, url, "words", props).where("word like 'a%'").collect()) == [1, 9]
+
+
 def test_mysql_statements():
     delete, insert = jdbc.upsert_statements("t", "s1", ["id"], ["id", "cnt"], jdbc.dialect_of("jdbc:mysql://db/x"), ["id"])
     assert delete == "DELETE FROM t WHERE EXISTS (SELECT 1 FROM s1 s WHERE t.`id` = s.`id` AND HEX(t.`id`) = HEX(s.`id`))"
