@@ -13,7 +13,7 @@ import argparse
 import inspect
 import time
 
-from keyflow.plans import activity, device_time, kafka, monitor, payments, reports, sensors, words
+from keyflow.plans import activity, device_time, kafka, monitor, payments, probes, release, reports, sensors, words
 
 JOBS = {
     name: getattr(module, name)
@@ -33,18 +33,21 @@ JOBS = {
             "kafka_sensor_filter_sql", "kafka_payloads", "kafka_typed_projection", "kafka_sensor_values",
             "kafka_jump_alerts", "kafka_jump_alerts_rejects", "kafka_projection_fanout", "sensor_count_changelog", "sensor_count_changelog_stream",
             "csv_sensor_table",
-            "sensor_count_documents", "sensor_count_jdbc_upsert",
+            "sensor_count_documents", "sensor_count_jdbc_upsert", "sensors_per_count", "sensor_topic_mirror",
         ]),
-        (payments, ["fraud_alerts", "fraud_alerts_event_order", "fraud_alerts_stream", "fraud_alerts_wall_clock"]),
+        (payments, ["fraud_alerts", "fraud_alerts_event_order", "fraud_alerts_stream", "fraud_alerts_wall_clock",
+                    "payment_flag_outcomes", "fraud_rate_by_hour", "fraud_rule_backtest"]),
+        (probes, ["readings_with_probe"]),
+        (release, ["sensor_release"]),
         (activity, ["ingest_activity", "ingest_activity_rejects", "activity_jdbc_append", "activity_append_stream",
                     "activity_append_stream_rejects"]),
         (device_time, ["jump_alerts_device_time_stream"]),
         (monitor, ["sensor_monitor_stream"]),
-        (reports, ["feed_quality_report", "sensor_hourly_summary", "sensor_silence_alerts", "user_retention"]),
+        (reports, ["feed_quality_report", "sensor_hourly_summary", "sensor_silence_alerts", "sensor_high_episodes", "user_retention"]),
         (words, [
             "batch_word_count", "tokenize_lines", "word_count_running", "word_vocabulary_approx",
             "word_heavy_hitters_approx", "stream_word_count", "word_count_running_stream",
-            "word_count_jdbc_upsert",
+            "word_count_jdbc_upsert", "word_collocations",
         ]),
     ]
     for name in names

@@ -95,6 +95,7 @@ def fraud_alerts(
     id_col: str = "txn_id",
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
     drop_copies: bool = False,
+    with_gap: bool = False,
 ) -> DataFrame:
     """Alerting transactions with the small transaction that armed them.
 
@@ -104,7 +105,8 @@ def fraud_alerts(
     the same values as after the original, so the alerts are those of the
     deduplicated input without a shuffle on ``id_col``.  Pass
     ``drop_copies=True`` when copies may differ.  Output columns:
-    ``account_id, txn_id, ts, amount, small_txn_id, small_amount``.
+    ``account_id, txn_id, ts, amount, small_txn_id, small_amount``, and with
+    ``with_gap`` the time between the two as ``gap_micros``.
     """
     unique = payments.dropDuplicates([id_col]) if drop_copies else payments
     scanned = running_scan(
@@ -121,6 +123,7 @@ def fraud_alerts(
         "amount",
         F.col(f"previous_{id_col}").alias(f"small_{id_col}"),
         F.col("previous_amount").alias("small_amount"),
+        *([gap.alias("gap_micros")] if with_gap else []),
     )
 
 

@@ -8,6 +8,7 @@ every operator used here accepts either.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from keyflow.operators import aggregates, ingest
 from keyflow.session import new_output_dir
 from keyflow.sinks import documents, files, jdbc
-from keyflow.sinks.kafka import csv_payloads, csv_value, write_kafka, write_topic_folder
+from keyflow.sinks.kafka import csv_payloads, csv_value, each_once, identified_payloads, write_kafka, write_topic_folder
 from keyflow.sources.files import read_csv_table
 from keyflow.sources.kafka import KafkaSettings, kafka_values
 from keyflow.sources.tables import read_table, stream_table
@@ -137,6 +138,30 @@ def kafka_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def send_payloads(
+    spark: SparkSession, data_dir: str, write: Callable[[DataFrame], None], source: KafkaSettings | None = None,
+    run_dir: str | None = None, max_files_per_trigger: int | None = None,
+) -> None:
+    """Stream the payloads of :func:`kafka_payloads` to ``write``, which appends
+    ``key, value, headers`` records to a topic, for example with
+    :func:`keyflow.sinks.kafka.write_kafka`.  A micro-batch that fails is written
+    again in full by the next call with the same ``run_dir``."""
+    stream = source.read_stream(spark) if source else stream_table(spark, data_dir, "sensor_topic", max_files_per_trigger)
+    records = identified_payloads(aggregates.kafka_csv_table(stream), ["id", "temperature"])
+    _, checkpoint = runner.stream_folders(spark, "send-payloads", run_dir)
+    runner.run_until_drained(records.writeStream.foreachBatch(lambda batch, _: write(batch)), checkpoint)
+
+
+def receive_payloads(spark: SparkSession, outgoing: DataFrame, run_dir: str | None = None, delay: str = "1 day") -> DataFrame:
+    """What :func:`send_payloads` has written, each record once however often it
+    was repeated.  ``outgoing`` is a stream of the topic, headers included."""
+    data, checkpoint = runner.stream_folders(spark, "receive-payloads", run_dir)
+    runner.append_to_parquet(each_once(outgoing, delay), data, checkpoint)
+    return spark.read.schema(
+        "topic STRING, kafka_partition INT, kafka_offset BIGINT, out_key BINARY, out_value BINARY"
+    ).parquet(data)
+
+
 def kafka_typed_projection(
     spark: SparkSession,
     data_dir: str,

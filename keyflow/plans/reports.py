@@ -70,6 +70,35 @@ def sensor_silence_alerts(spark: SparkSession, data_dir: str, limit_seconds: int
     return gaps.union(still)
 
 
+def sensor_high_episodes(spark: SparkSession, data_dir: str, threshold: float = 20.0) -> DataFrame:
+    """Unbroken runs of readings above ``threshold`` per sensor, with their length
+    and peak; ``ended_at`` is null for a run that the sensor's last reading is in."""
+    parsed = ingest.parse_positional(read_table(spark, data_dir, "reading_lines"))
+    value = F.col("temperature")
+    high = ((value > threshold) & ~F.isnan(value)).alias("high")
+    readings = ingest.rows_where(parsed, True, ["sensor_id", "line_no", "received_at", "temperature", high])
+    marked = running_scan(readings, ["sensor_id"], ["line_no"], previous=["high"])
+    starts = (F.col("high") & ~F.coalesce("previous_high", F.lit(False))).cast("long")
+    numbered = running_scan(marked, ["sensor_id"], ["line_no"], {"episode": ("sum", starts)})
+    # Readings after a run and before the next one have the run's number too.
+    in_run = lambda column: F.when(F.col("high"), column)
+    peak = F.max(in_run(F.struct(value, -F.col("line_no"))))
+    next_reading = F.min(F.when(~F.col("high"), F.struct("line_no", "received_at")))
+    return (
+        numbered.where("episode > 0")
+        .groupBy("sensor_id", "episode")
+        .agg(
+            F.min(F.struct("line_no", "received_at")).alias("first"), F.max(in_run(F.col("line_no"))).alias("last_line_no"),
+            next_reading.alias("next"), F.count_if("high").alias("readings"), peak.alias("peak"),
+        )
+        .select(
+            "sensor_id", F.col("first.line_no").alias("first_line_no"), "last_line_no", F.col("first.received_at").alias("started_at"),
+            F.col("next.received_at").alias("ended_at"), "readings", F.col("peak.temperature").alias("peak_temperature"),
+            (-F.col("peak.col2")).alias("peak_line_no"),
+        )
+    )
+
+
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users of each first day were active a number of days later.
 

@@ -152,7 +152,7 @@ def running_count(
     return step
 
 
-def _without_copies(before: DataFrame | None, batch: DataFrame, key: str, id_col: str) -> DataFrame:
+def without_copies(before: DataFrame | None, batch: DataFrame, key: str, id_col: str) -> DataFrame:
     """Rows above the last ``id_col`` of their key; others came before."""
     if before is None:
         return batch
@@ -169,7 +169,7 @@ def fraud_alerts(key: str = "account_id", id_col: str = "txn_id", block_rows: in
     """
 
     def step(before: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows, blocks = _together(before, _without_copies(before, batch, key, id_col)), _blocks(batch, block_rows)
+        rows, blocks = _together(before, without_copies(before, batch, key, id_col)), _blocks(batch, block_rows)
         return alerts.fraud_alerts(rows, key, [IS_NEW, id_col], id_col=id_col, block_rows=blocks, **rule), _latest(rows, key, [id_col])
 
     return step
@@ -184,7 +184,7 @@ def payment_flags(clock: str = "ts", block_rows: int = DEFAULT_BLOCK_ROWS, **rul
     """
 
     def step(before: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        fresh = _without_copies(before, batch, "account_id", "txn_id").dropDuplicates(["txn_id"])
+        fresh = without_copies(before, batch, "account_id", "txn_id").dropDuplicates(["txn_id"])
         rows = _together(before, fresh)
         ended = alerts.payment_flags(rows, [IS_NEW, "txn_id"], clock, block_rows=_blocks(batch, block_rows), **rule)
         after = _latest(rows, "account_id", ["txn_id"])
