@@ -262,3 +262,50 @@ FROM (SELECT sensor_id, seq, temperature,
       FROM ({NUMERIC_PROBES_SQL}) WHERE temperature IS NOT NULL)
 WHERE {_ALERT.format(p='coalesce(prev, 0.0)')}
 """
+
+_PAYMENTS = "(SELECT DISTINCT ON (txn_id) * FROM card_payments)"
+
+FRAUD_RATE_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', ts)) AS hour,
+       CASE WHEN amount IS NULL OR isnan(amount) THEN 'none' WHEN amount > 5000 THEN 'over 5000' WHEN amount > 2000 THEN 'over 2000'
+            WHEN amount > 1000 THEN 'over 1000' WHEN amount > 500 THEN 'over 500' WHEN amount >= 1 THEN '1 to 500' ELSE 'under 1' END AS amount_band,
+       count(*) AS payments, count(a.txn_id) AS alerts, count(a.txn_id) / count(*) AS alert_share
+FROM {_PAYMENTS} p LEFT JOIN (SELECT txn_id FROM ({FRAUD_ALERTS_SQL})) a USING (txn_id)
+GROUP BY ALL
+"""
+
+FRAUD_RULE_BACKTEST_SQL = f"""
+WITH pairs AS (
+  SELECT account_id, amount, ts, lag(amount) OVER w AS before, lag(ts) OVER w AS before_ts
+  FROM {_PAYMENTS} WINDOW w AS (PARTITION BY account_id ORDER BY txn_id)
+), settings AS (
+  SELECT s::DOUBLE AS small_amount, g::DOUBLE AS large_amount, t::BIGINT AS limit_seconds
+  FROM unnest([1, 5, 20]) a(s), unnest([200, 500, 1000]) b(g), unnest([30, 60, 600]) c(t)
+)
+SELECT small_amount, large_amount, limit_seconds, count(account_id) AS alerts, count(DISTINCT account_id) AS accounts,
+       coalesce(sum(amount), 0) AS flagged_amount
+FROM settings LEFT JOIN pairs
+  ON amount > large_amount AND NOT isnan(amount) AND before < small_amount AND ts >= before_ts
+     AND epoch_us(ts) - epoch_us(before_ts) < limit_seconds * 1000000
+GROUP BY ALL
+"""
+
+HIGH_EPISODES_SQL = f"""
+WITH marked AS (
+  SELECT r.*, timezone('UTC', l.received_at) AS arrived, temperature > 20 AND NOT isnan(temperature) AS high,
+         lead(timezone('UTC', l.received_at)) OVER w AS next_arrived,
+         row_number() OVER w - row_number() OVER (PARTITION BY sensor_id, high ORDER BY line_no) AS run
+  FROM ({VALID_READINGS_SQL}) r JOIN reading_lines l USING (line_no)
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY line_no)
+)
+SELECT sensor_id, min(line_no) AS first_line_no, max(line_no) AS last_line_no, arg_min(arrived, line_no) AS started_at,
+       max_by(struct_pack(t := next_arrived), line_no).t AS ended_at, count(*) AS readings, max(temperature) AS peak_temperature,
+       arg_max(line_no, struct_pack(t := temperature, l := -line_no)) AS peak_line_no
+FROM marked WHERE high GROUP BY sensor_id, run
+"""
+
+SENSOR_RELEASE_SQL = f"""
+SELECT 'readings' AS dataset, line_no, sensor_id, temperature, NULL AS reason FROM ({VALID_READINGS_SQL})
+UNION ALL SELECT 'rejects', line_no, NULL, NULL, reason FROM ({POSITIONAL_REJECTS_SQL})
+UNION ALL SELECT 'alerts', line_no, sensor_id, current, NULL FROM ({JUMP_ALERTS_SQL})
+"""

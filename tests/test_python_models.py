@@ -209,6 +209,20 @@ def test_word_counts_and_sketches(spark, data_dir):
         assert abs(cnt - exact[word]) <= n / 10000
 
 
+def test_collocations(spark, data_dir):
+    pairs = Counter()
+    for value in pq.read_table(f"{data_dir}/text_lines.parquet").column("value").to_pylist():
+        line = [w for w in (value or "").lower().split(" ") if w]
+        pairs.update(zip(line, line[1:]))
+    first, second = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        first[a] += n
+        second[b] += n
+    total = sum(pairs.values())
+    found = {(r["first_word"], r["second_word"]): (r["occurrences"], r["lift"]) for r in words.word_collocations(spark, data_dir).collect()}
+    assert found == {(a, b): (n, pytest.approx(n * total / (first[a] * second[b]))) for (a, b), n in pairs.items()}
+
+
 def _nan_last(v):
     """Sort key giving NaN the place above every number."""
     return (1, 0.0) if math.isnan(v) else (0, v)
