@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import chunks, lowered_words, stored
+from keyflow.llm.common import chunks, free_name, lowered_words, stored
 
 GAP = 64
 SEGMENT_WORDS = 1_000_000
@@ -209,7 +209,8 @@ def contaminated_share(docs: DataFrame, items: DataFrame, **options) -> DataFram
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """``docs``, with all columns, without rows that :func:`search` finds
     contaminated."""
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    found = contaminated_share(keyed.select(F.col("_row_key").alias("doc_id"), "text"), items, **options)
-    bad = stored(found.where("contaminated").select(F.col("doc_id").alias("_row_key")).distinct(), "contaminated")
-    return keyed.join(bad, "_row_key", "left_anti").select(*docs.columns)
+    row_key = free_name(docs, "row_key")
+    keyed = docs.withColumn(row_key, F.xxhash64("doc_id", "text"))
+    found = contaminated_share(keyed.select(F.col(row_key).alias("doc_id"), "text"), items, **options)
+    bad = stored(found.where("contaminated").select(F.col("doc_id").alias(row_key)).distinct(), "contaminated")
+    return keyed.join(bad, row_key, "left_anti").select(*docs.columns)

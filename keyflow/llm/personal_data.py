@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import spans
-from keyflow.llm.common import stored
+from keyflow.llm.common import free_name, stored
 
 KINDS = ("email", "ip", "card", "phone", "address", "number")
 # Repeated groups are possessive: they match the same text and don't recurse,
@@ -204,5 +204,6 @@ def find_personal_data(docs: DataFrame, column: str = "personal_data", **options
 
 def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind in brackets."""
-    found = find_personal_data(docs, "_personal_data", **options)
-    return found.withColumn("text", spans.redact(F.col("text"), F.col("_personal_data"))).select(*docs.columns)
+    column = free_name(docs, "personal_data")
+    found = find_personal_data(docs, column, **options)
+    return found.withColumn("text", spans.redact(F.col("text"), F.col(column))).select(*docs.columns)

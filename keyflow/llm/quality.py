@@ -133,8 +133,9 @@ def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows:
             rows = []
             for raw in batch["text"]:
                 t = Text(raw.as_py())
+                kept = passes(t, ordered)
                 failed = not passes(t, BASE_RULES)
-                kept = not failed and passes(t, ordered)
+                kept = kept and not failed
                 rows.append((t.n_words, t.word_chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words, failed, kept))
             columns = zip(*rows) if rows else [()] * 7
             types = [pa.int64()] * 5 + [pa.bool_()] * 2

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm import spans
-from keyflow.llm.common import hash_sample
+from keyflow.llm.common import free_name, hash_sample
 
 # An assignment to a name that holds secrets, an access key, a hex string.
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -98,5 +98,6 @@ def find_secrets(docs: DataFrame, column: str = "secrets", threshold: float = 0.
 
 def redact_secrets(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by its kind in brackets."""
-    found = find_secrets(docs, "_secrets", **options)
-    return found.withColumn("text", spans.redact(F.col("text"), F.col("_secrets"))).select(*docs.columns)
+    column = free_name(docs, "secrets")
+    found = find_secrets(docs, column, **options)
+    return found.withColumn("text", spans.redact(F.col("text"), F.col(column))).select(*docs.columns)

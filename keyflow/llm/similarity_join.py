@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.common import lowered_words, stored
+from keyflow.llm.common import free_name, lowered_words, stored
 from keyflow.llm.components import components
 
 BLOCK = 512
@@ -187,7 +187,8 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
         .join(classes.select("id", "key", "row_key", "copies"), "id")
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
     )
-    texts = members.join(keyed.select("row_key", "text"), "row_key").withColumn("other", other)
+    # Repeated rows have the same key; one text for each member is enough.
+    texts = members.join(keyed.select("row_key", "text"), "row_key").dropDuplicates(["id"]).withColumn("other", other)
     checked = stored(
         texts.withColumns({"p": F.least("own", "other"), "q": F.greatest("own", "other")})
         .select("component", "p", "q", "own", "id", "key", "copies", "text")
@@ -212,6 +213,7 @@ def one_of_each_group(docs: DataFrame, **options) -> DataFrame:
     kept; of identical rows one stays."""
     found = similar_documents(docs, **options)
     chosen = found.groupBy("group_key").agg(F.min(F.struct("doc_id", "row_key")).alias("_best"))
-    rows = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    kept = rows.join(chosen.select(F.col("_best.row_key").alias("_row_key")), "_row_key")
-    return kept.dropDuplicates(["_row_key", "doc_id"]).select(*docs.columns)
+    row_key = free_name(docs, "row_key")
+    rows = docs.withColumn(row_key, F.xxhash64("doc_id", "text"))
+    kept = rows.join(chosen.select(F.col("_best.row_key").alias(row_key)), row_key)
+    return kept.dropDuplicates([row_key, "doc_id"]).select(*docs.columns)

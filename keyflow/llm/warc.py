@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.common import stored
+
 END = b"\r\n\r\n"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -45,6 +47,43 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _stated(header: str) -> str | None:
+    """A SHA-1 as a header states it, in hex or base32 of either case, in the
+    form of :func:`digest`; None if there is none or by another algorithm."""
+    algorithm, _, value = header.partition(":")
+    if algorithm.strip().lower() != "sha1":
+        return None
+    value = value.strip()
+    if re.fullmatch("[0-9A-Fa-f]{40}", value):
+        return base64.b32encode(bytes.fromhex(value)).decode()
+    return value.upper()
+
+
+def _dechunked(http: bytes, payload: bytes) -> bytes:
+    """The body of a response that was sent in chunks; any other as it is."""
+    if not re.search(rb"(?i)\r\ntransfer-encoding:[^\r]*chunked", http):
+        return payload
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(payload, at):
+        length = int(size[1], 16)
+        parts.append(payload[size.end() : size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            return b"".join(parts)
+    return payload
+
+
+def _is_sound(header: dict[str, str], block: bytes, http: bytes, payload: bytes) -> bool:
+    """Whether a record agrees with its digests.  That of the block covers all
+    of it; that of the payload may be of the body as sent or as decoded."""
+    if known := _stated(header.get("warc-block-digest", "")):
+        return known == digest(block)
+    known = _stated(header.get("warc-payload-digest", ""))
+    if not known or header.get("warc-type") == "revisit":
+        return True
+    return known == digest(payload) or known == digest(_dechunked(http, payload))
+
+
 def record(record_id: str, url: str | None, payload: bytes, date: str, refers_to: str | None = None) -> bytes:
     """A response record, or a revisit of ``refers_to`` without the payload.
     Its HTTP header gives the length of the full payload in both cases."""
@@ -87,11 +126,14 @@ def write_archives(pages: DataFrame, path: str, min_payload: int = 0, records_pe
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
-    same = (
+    # Stored, so that Spark can split the join for a payload that very many pages
+    # share.
+    same = stored(
         rows.where(F.length("payload") >= min_payload)
         .groupBy("sha1")
         .agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
-        .where("n > 1")
+        .where("n > 1"),
+        "repeated-payloads",
     )
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +207,12 @@ def _parse(block: bytes, at: int) -> tuple[Record, int] | int | None:
         return end + len(END) - len(block)
     if block[end : end + len(END)] != END:
         return None
-    payload, length = block[start:end], None
+    payload, length, http = block[start:end], None, b""
     if header.get("content-type", "").startswith("application/http"):
         http, _, payload = payload.partition(END)
         stated = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
         length = int(stated[1]) if stated else None
-    known = header.get("warc-payload-digest", "")
-    if known.startswith("sha1:") and header.get("warc-type") != "revisit" and known[5:] != digest(payload):
+    if not _is_sound(header, block[start:end], http, payload):
         return None
     return Record(header, length, payload), end + len(END)
 
@@ -259,13 +300,15 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 for start, end, item in salvage(content.as_py()):
                     row = {"path": name.as_py(), "start": start, "end": end}
                     if item:
-                        header, length = item.header, item.http_length
+                        header = item.header
+                        # Only a revisit leaves its payload out.
+                        length = item.http_length if header.get("warc-type") == "revisit" else None
                         row |= {
                             "record_id": header.get("warc-record-id", "").strip("<>"),
                             "record_type": header.get("warc-type", "unknown"),
                             "url": header.get("warc-target-uri"),
                             "payload_bytes": len(item.payload) if length is None else length,
-                            "payload_digest": header.get("warc-payload-digest", "").removeprefix("sha1:") or digest(item.payload),
+                            "payload_digest": _stated(header.get("warc-payload-digest", "")) or digest(item.payload),
                             "refers_to": header["warc-refers-to"].strip("<>") if "warc-refers-to" in header else None,
                             "payload": item.payload if payloads else None,
                         }

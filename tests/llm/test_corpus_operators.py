@@ -6,6 +6,7 @@ Chat turns and damaged archive bytes are made up for these tests.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import math
 import random
 import re
@@ -268,3 +269,31 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     counts = mixing.mix(docs).where("taken > 0")
     words = mixed.groupBy("doc_id").agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD))).alias("taken"))
     assert Counter(map(tuple, words.collect())) == Counter(map(tuple, counts.select("doc_id", "taken").collect()))
+
+
+def _made_up_record(http: bytes, body: bytes, **digests: str) -> bytes:
+    block = http + b"\r\n\r\n" + body
+    lines = [f"{name.replace('_', '-')}: {value}" for name, value in digests.items()]
+    header = ["WARC/1.0", "WARC-Type: response", "Content-Type: application/http; msgtype=response", *lines, f"Content-Length: {len(block)}"]
+    return "\r\n".join(header).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_sound_records_of_other_writers_are_kept(spark, tmp_path):
+    """Digests in hex, in lower case, of a decoded body and of the block, and a
+    stated length that is wrong.  The records are made up for this test."""
+    plain, sent = b"HTTP/1.1 200 OK\r\nContent-Length: 999", b"6\r\nhello \r\n5;x=1\r\nworld\r\n0\r\n\r\n"
+    chunked, body = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked", b"hello world"
+    whole = warc.digest(plain + b"\r\n\r\n" + body)
+    records = [
+        _made_up_record(plain, body, WARC_Payload_Digest="sha1:" + hashlib.sha1(body).hexdigest()),
+        _made_up_record(plain, body, WARC_Payload_Digest="SHA1:" + warc.digest(body).lower()),
+        _made_up_record(chunked, sent, WARC_Payload_Digest="sha1:" + warc.digest(body)),
+        _made_up_record(plain, body, WARC_Payload_Digest="sha1:" + warc.digest(body), WARC_Block_Digest="sha1:" + whole),
+        _made_up_record(plain, body, WARC_Payload_Digest="md5:abc"),
+        _made_up_record(plain, b"damaged", WARC_Block_Digest="sha1:" + whole),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    rows = warc.read_archives(spark, str(tmp_path)).orderBy("start").collect()
+    assert [r["record_type"] for r in rows] == ["response"] * 5 + [None]
+    assert [r["payload_bytes"] for r in rows[:5]] == [11, 11, len(sent), 11, 11]
+    assert {r["payload_digest"] for r in rows[:5]} == {warc.digest(body)}
