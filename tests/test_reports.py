@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from keyflow.operators import ingest
@@ -61,3 +65,19 @@ def test_silences(spark, data_dir):
             if ((until or end) - since).total_seconds() >= 3600:
                 expected.append((sensor, line, since, until))
     assert_same(spark_rows(reports.sensor_silence_alerts(spark, data_dir)), rows_of(expected))
+
+
+def test_silence_through_the_repeated_hour(spark, tmp_path, monkeypatch):
+    """A silence of 75 minutes across the end of summer time, with this process
+    in New York."""
+    at = lambda hour, minute: dt.datetime(2026, 11, 1, hour, minute, tzinfo=dt.timezone.utc)
+    lines = {"line_no": [1, 2], "received_at": pa.array([at(5, 30), at(6, 45)], pa.timestamp("us", "UTC")), "value": ["a,1,1.0", "b,1,1.0"]}
+    pq.write_table(pa.table(lines), tmp_path / "reading_lines.parquet")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        found = reports.sensor_silence_alerts(spark, str(tmp_path)).select("sensor_id", "line_no").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [tuple(r) for r in found] == [("a", 1)]
