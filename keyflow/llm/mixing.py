@@ -9,7 +9,7 @@ more than it holds.
 
 Only sizes and hashes are shuffled; texts are cut where they are read.  A shard holds about
 ``shard_words`` words, so a source with most of the corpus is spread over as
-many tasks as it needs.
+many tasks as it needs.  Texts without words take no part in this.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def select_words(
     in_shards = sized.join(quotas, ["_name", "_none"]).withColumn("_shard", F.pmod("_draw", "_shards"))
     # Dealt anew by shard: the join's partitioning by source would also do for
     # the window, but would keep a source in one task.
-    dealt = in_shards.select(*shard, "_source_quota", "size", "_draw", "_row").repartition(*shard)
+    dealt = in_shards.where("size > 0").select(*shard, "_source_quota", "size", "_draw", "_row").repartition(*shard)
     shards = dealt.groupBy(*shard, "_source_quota").agg(F.sum("size").alias("_shard_size"))
     shards = apportion(shards, ["_name", "_none"], "_shard_size", F.col("_source_quota"), ["_shard"])
     words = F.least(F.col("quota") * block_words, F.floor(F.col("_shard_size") * float(most)))
@@ -154,8 +154,9 @@ def select_words(
         F.sequence(F.lit(0).cast("long"), F.col("_rounds")),
         lambda k: record(repeat=k, first_word=F.lit(0).cast("long"), end_word=F.when(k < F.col("_rounds"), F.col("size")).otherwise(in_rest)),
     )
-    return in_shards.join(cuts, shard).select(
-        "doc_id", "source", "size", "source_size", "target", F.filter(times, lambda t: t["end_word"] > 0).alias("ranges"), *keep
+    ranges = F.coalesce(F.filter(times, lambda t: t["end_word"] > 0), F.array())
+    return in_shards.join(cuts, shard, "left").select(
+        "doc_id", "source", "size", "source_size", "target", ranges.alias("ranges"), *keep
     )
 
 

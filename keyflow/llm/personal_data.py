@@ -4,10 +4,12 @@ Strict patterns with checks (Luhn digits, number ranges) find well-formed
 emails, IP addresses, card and phone numbers.  Two broad generators propose
 further spans that may overlap them and each other: numbers in groups, and
 addresses with spelled-out signs such as "name (at) host".  Gradient-boosted
-trees judge a candidate by its format and by the text around it.  They learn
-from a sample of all candidates, of which those on strict matches count as
-personal data.  A candidate is taken if its score is above the threshold at
-which the wanted share of held-back candidates is right.
+trees judge a candidate by its format and by the text around it.  What counts
+as personal data they learn from the strict matches of the corpus, rewritten in
+ways that the strict patterns miss (signs spelled out, no leading plus, digits
+grouped anew) and left in their context; all other candidates are the
+counterexamples.  A candidate is taken if its score is above the threshold at
+which the wanted share of held-back examples is right.
 
 The trees are applied as a column expression, so the search runs without
 leaving the JVM.
@@ -81,10 +83,24 @@ def candidates(text: Column) -> Column:
     return F.concat(spans.matches(text, ADDRESS, 4, "address"), spans.matches(text, NUMBER, 5, "number"))
 
 
-def features(text: Column, span: Column) -> Column:
-    """Numbers that describe a candidate's format and context."""
-    found = span["found"]
-    around = lambda start, n: F.substring(text, F.greatest(start, F.lit(0)) + 1, n)
+def disguises(span: Column) -> Column:
+    """A strict match as people write it to escape such patterns."""
+    found, digits = span["found"], _digits(span["found"])
+    user, host = F.substring_index(found, "@", 1), F.substring_index(found, "@", -1)
+    spelled = lambda at, dot: F.concat(user, F.lit(at), F.replace(host, F.lit("."), F.lit(dot)))
+    grouped = lambda n, by: F.regexp_replace(digits, rf"([0-9]{{{n}}})(?=[0-9]{{2}})", f"$1{by}")
+    return (
+        F.when(span["kind"] == "email", F.array(spelled(" (at) ", " (dot) "), spelled("[at]", "[dot]")))
+        .when(span["kind"] == "phone", F.array(F.substring(found, 2, F.length(found)), F.regexp_replace(found, r"^\+[0-9]{1,3}[\x20.-]*", ""), grouped(3, "-")))
+        .when(span["kind"] == "card", F.array(grouped(4, "."), grouped(4, " - ")))
+        .otherwise(F.array().cast("array<string>"))
+    )
+
+
+def features(text: Column, span: Column, found: Column) -> Column:
+    """Numbers that describe the format of ``found`` and the context of
+    ``span``, the place where it stands."""
+    before = F.least(span["start"], F.lit(24))
     n = lambda pattern: F.regexp_count(found, F.lit(pattern)).cast("double")
     flag = lambda condition: condition.cast("double")
     return F.array(
@@ -96,11 +112,9 @@ def features(text: Column, span: Column) -> Column:
         n(r"\x20"),
         n("-"),
         n(r"[()\[\]]"),
-        flag(F.contains(found, F.lit("@"))),
-        flag(F.startswith(found, F.lit("+"))),
-        flag(F.rlike(around(span["start"] - 24, 24), F.lit(CUES))),
-        flag(F.rlike(around(span["start"] - 1, 1), F.lit("[A-Za-z0-9=/_#]")) & (span["start"] > 0)),
-        flag(F.rlike(around(span["end"], 1), F.lit("[A-Za-z0-9=/_%]"))),
+        flag(F.rlike(F.substring(text, span["start"] - before + 1, before), F.lit(CUES))),
+        flag(F.rlike(F.substring(text, span["start"], F.lit(1)), F.lit("[A-Za-z0-9=/_#]")) & (span["start"] > 0)),
+        flag(F.rlike(F.substring(text, span["end"] + 1, F.lit(1)), F.lit("[A-Za-z0-9=/_%]"))),
     )
 
 
@@ -135,27 +149,34 @@ class Judge:
         limit = F.lit(math.inf)
         for kind, threshold in self.thresholds.items():
             limit = F.when(span["kind"] == kind, threshold).otherwise(limit)
-        return spans.let(features(text, span), self.margin) >= limit
+        return spans.let(features(text, span, span["found"]), self.margin) >= limit
+
 
+def train_judge(docs: DataFrame, sample_rows: int = 5000, precision: float = 0.9, trees: int = 12) -> Judge | None:
+    """Fit the trees on about ``sample_rows`` disguised strict matches and as
+    many other candidates, picked by hash from those of all documents.  A third
+    of all is held back to set the thresholds.  None if the rest doesn't have
+    both.
 
-def train_judge(docs: DataFrame, sample_rows: int = 5000, precision: float = 0.98, trees: int = 12) -> Judge | None:
-    """Fit the trees on about ``sample_rows`` candidates on personal data and
-    as many others, picked by hash from those of all documents.  A third of
-    all candidates is held back to set the thresholds.  None if the rest
-    doesn't have both personal data and other candidates."""
+    Unknown personal data is among the counterexamples, so ``precision`` leaves
+    room for it: of what the trees take, at most this remainder is not a
+    disguised match."""
     text = F.coalesce("text", F.lit(""))
 
+    def example(span: Column, found: Column, kind: Column, label: float) -> Column:
+        return spans.record(
+            kind=kind,
+            x=features(text, span, found),
+            label=F.lit(label),
+            held_back=F.pmod(F.xxhash64(span["found"]), F.lit(3)) == 0,
+            draw=F.pmod(F.xxhash64("doc_id", span["start"], found), F.lit(1_000_000_007)),
+        )
+
     def described(known: Column) -> Column:
-        on = lambda span: F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return F.transform(
-            candidates(text),
-            lambda span: spans.record(
-                kind=span["kind"],
-                x=features(text, span),
-                label=on(span).cast("double"),
-                held_back=F.pmod(F.xxhash64(span["found"]), F.lit(3)) == 0,
-                draw=F.pmod(F.xxhash64("doc_id", span["start"], span["found"]), F.lit(1_000_000_007)),
-            ),
+        kind = lambda span: F.when(span["kind"] == "email", "address").otherwise("number")
+        return F.concat(
+            F.flatten(F.transform(known, lambda s: F.transform(disguises(s), lambda found: example(s, found, kind(s), 1.0)))),
+            F.transform(spans.outside(candidates(text), known), lambda s: example(s, s["found"], s["kind"], 0.0)),
         )
 
     rows = stored(docs.select(F.inline(spans.let(by_format(text), described))), "personal-data-candidates")
