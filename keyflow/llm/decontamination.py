@@ -32,7 +32,9 @@ from keyflow.llm.spans import record
 from keyflow.session import new_output_dir
 
 GAP = 64
-SEGMENT_WORDS = 1_000_000
+SEGMENT_WORDS = 250_000
+# Places that a task follows up at once.
+OPEN_PLACES = 1_000_000
 INDEX_SCHEMA = (
     "segment BIGINT, doc_ids ARRAY<BIGINT>, doc_starts ARRAY<BIGINT>, doc_words ARRAY<BIGINT>, "
     "terms ARRAY<BINARY>, term_starts BINARY, positions BINARY"
@@ -144,27 +146,33 @@ def find_windows(segment: dict, terms: list[bytes], words: np.ndarray, slop: int
     local = local[rows]
     lists = np.where(local >= 0, np.diff(starts)[np.maximum(local, 0)], np.iinfo(np.int32).max)
     rarest = np.argsort(lists, axis=1, kind="stable")
-    row = np.arange(len(rows))
     first = rarest[:, 0]
-    n = lists[row, first]
-    window = np.repeat(row, n)
-    posting = np.repeat(starts[local[row, first]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    begin = positions[posting].astype(np.int64) - first[window]
-    exact = np.ones(len(window), bool)
-    fits = begin >= -slop
-    window, begin, exact = window[fits], begin[fits], exact[fits]
-    for k in range(1, rarest.shape[1]):
-        offset = rarest[window, k]
-        term = local[window, offset]
-        wanted = term * span + begin + offset + slop
-        at = np.minimum(np.searchsorted(keys, wanted - slop), len(keys) - 1)
-        near = (keys[at] >= wanted - slop) & (keys[at] <= wanted + slop)
-        same = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1) if slop else at
-        ended = term < 0
-        exact &= (keys[same] == wanted) | ended
-        kept = near | ended
-        window, begin, exact = window[kept], begin[kept], exact[kept]
-    return rows[window], begin, exact
+    counts = lists[np.arange(len(rows)), first]
+
+    def follow(window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        n = counts[window]
+        posting = np.repeat(starts[local[window, first[window]]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        window = np.repeat(window, n)
+        begin = positions[posting].astype(np.int64) - first[window]
+        fits = begin >= -slop
+        window, begin = window[fits], begin[fits]
+        exact = np.ones(len(window), bool)
+        for k in range(1, rarest.shape[1]):
+            offset = rarest[window, k]
+            term = local[window, offset]
+            wanted = term * span + begin + offset + slop
+            at = np.minimum(np.searchsorted(keys, wanted - slop), len(keys) - 1)
+            near = (keys[at] >= wanted - slop) & (keys[at] <= wanted + slop)
+            same = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1) if slop else at
+            ended = term < 0
+            exact &= (keys[same] == wanted) | ended
+            kept = near | ended
+            window, begin, exact = window[kept], begin[kept], exact[kept]
+        return rows[window], begin, exact
+
+    parts = np.cumsum(counts) // OPEN_PLACES
+    found = [follow(part) for part in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(parts)) + 1)]
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _hits(segment: dict, block: dict, slop: int) -> Iterator[dict]:
