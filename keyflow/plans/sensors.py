@@ -4,14 +4,12 @@ routing, documents, file sinks and merges."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, alerts, ingest, routing, running
 from keyflow.session import new_output_dir
-from keyflow.sinks import documents, files, jdbc
+from keyflow.sinks import documents, files
 from keyflow.sources.kafka import kafka_values
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import carry, runner
@@ -144,25 +142,17 @@ def latest_reading_documents(
     """Keep one JSON document per sensor with its latest reading (greatest
     line_no) in a keyed store, replaced after every micro-batch.
 
-    The store keeps the temperature as its exact text as well, since not
-    every database can hold NaN and infinities in a floating-point column.
+    The store is a folder of the run, or ``table`` of the database at ``url``,
+    made by :func:`keyflow.sinks.documents.create_store`.  It keeps the
+    temperature as its exact text as well, since not every database can hold
+    NaN and infinities in a floating-point column.
     """
-    if url is None:
-        url, properties = jdbc.embedded_database(f"latest_docs_{uuid.uuid4().hex[:12]}")
-        documents.create_store(
-            spark, url, table, ["sensor_id", "temperature", "doc"], '"line_no" BIGINT NOT NULL, "epoch" BIGINT NOT NULL', properties
-        )
     readings = ingest.ingest_positional(stream_table(spark, data_dir, "reading_lines", max_files_per_trigger))
     docs = aggregates.latest_reading_documents(readings).withColumn(
         "temperature", F.col("temperature").cast("string")
     )
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        documents.upsert_documents(batch, url, table, "sensor_id", properties)
-
     out = run_dir or new_output_dir(spark, "latest-documents")
-    runner.run_until_drained(docs.writeStream.outputMode("update").foreachBatch(deliver), f"{out}/checkpoint")
-    stored = jdbc.read_table(spark, url, table, properties)
+    stored = documents.keep_documents(docs, out, "sensor_id", url, table, properties)
     return stored.select(
         "sensor_id", "line_no", "epoch", F.col("temperature").cast("double").alias("temperature"), "doc"
     )

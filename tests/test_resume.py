@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow.operators import aggregates
 from keyflow.plans import activity, kafka, payments, sensors, words
-from keyflow.sinks import jdbc
+from keyflow.sinks import documents, jdbc
 from keyflow.sources.files import read_csv_table
 from keyflow.plans.files import copy_text
 from tests.compare import assert_same, spark_rows
@@ -33,6 +34,7 @@ JOBS = [
     ("reading_lines", sensors.jump_alerts_stream, sensors.jump_alerts),
     ("reading_lines", sensors.readings_csv_stream, sensors.ingest_positional),
     ("reading_lines", sensors.route_counts_stream, sensors.route_counts),
+    ("reading_lines", sensors.latest_reading_documents, lambda s, d: aggregates.latest_reading_documents(sensors.valid_readings(s, d))),
     ("card_payments", payments.fraud_alerts_stream, payments.fraud_alerts),
     ("text_lines", words.word_count_running_stream, words.word_count_running),
     ("sensor_topic", kafka.kafka_typed_projection, lambda s, d: kafka.ingest_labelled(s, d).drop("epoch")),
@@ -67,6 +69,17 @@ def test_a_job_called_again_goes_on_where_it_stopped(spark, sf0001, tmp_path, ta
     assert_same(spark_rows(again), spark_rows(expected.select(*again.columns)))
 
 
+def test_latest_documents_in_a_database(spark, sf0001, tmp_path):
+    url, props = jdbc.embedded_database(f"documents_{uuid.uuid4().hex}")
+    columns = '"line_no" BIGINT NOT NULL, "epoch" BIGINT NOT NULL'
+    documents.create_store(spark, url, "docs", ["sensor_id", "temperature", "doc"], columns, props)
+    for path, rows in _parts(sf0001, tmp_path / "in", "reading_lines"):
+        pq.write_table(rows, path)
+        stored = sensors.latest_reading_documents(spark, str(tmp_path / "in"), url, props, "docs", run_dir=str(tmp_path / "run"))
+    expected = aggregates.latest_reading_documents(sensors.valid_readings(spark, sf0001))
+    assert_same(spark_rows(stored), spark_rows(expected))
+
+
 def test_activity_lines_land_once_across_runs(spark, sf0001, tmp_path):
     url, props = activity._activity_database(spark)
     parts = _parts(sf0001, tmp_path / "in", "activity_lines")
