@@ -42,6 +42,7 @@ JOBS = [
     ("sensor_topic", kafka.kafka_sensor_filter, kafka.kafka_sensor_filter_sql),
     ("sensor_topic", kafka.sensors_per_count, lambda s, d: kafka.sensor_counts(s, d).groupBy("cnt").agg(F.count("*").alias("sensors"))),
     ("sensor_topic", kafka.sensor_topic_mirror, _latest_messages),
+    ("sensor_topic", kafka.sensor_count_documents, lambda s, d: aggregates.count_documents(kafka.sensor_counts(s, d))),
 ]
 
 
@@ -80,6 +81,15 @@ def test_latest_documents_in_a_database(spark, sf0001, tmp_path):
     assert_same(spark_rows(stored), spark_rows(expected))
 
 
+def test_count_documents_in_a_database(spark, sf0001, tmp_path):
+    url, props = jdbc.embedded_database(f"documents_{uuid.uuid4().hex}")
+    documents.create_store(spark, url, "docs", ["id", "doc"], '"cnt" BIGINT NOT NULL', props)
+    for path, rows in _parts(sf0001, tmp_path / "in", "sensor_topic"):
+        pq.write_table(rows, path)
+        stored = kafka.sensor_count_documents(spark, str(tmp_path / "in"), url, props, "docs", run_dir=str(tmp_path / "run"))
+    assert_same(spark_rows(stored), spark_rows(aggregates.count_documents(kafka.sensor_counts(spark, sf0001))))
+
+
 def test_activity_lines_land_once_across_runs(spark, sf0001, tmp_path):
     url, props = activity._activity_database(spark)
     parts = _parts(sf0001, tmp_path / "in", "activity_lines")
