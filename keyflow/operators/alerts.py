jump_alerts_device_time_stream: time lines in blocks, scan readings in place

Symptom: Each micro-batch read its lines many times over; 2.2 million lines made 30.9 million rows read.
Evidence: The clock came from one scan with a single key, which stored all lines, counted them and split them by ranges; the alert rule then stored the readings again although they were in a table already.
Fix: The clock is carried between blocks of 100,000 line numbers and followed inside each block; running_scan can read stored tables in place (is_stored).
Effect: at 1 GB of input CPU 658 -> 511 s, shuffle 1.63 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.05 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 2748 -> 1582 s, shuffle 9.52 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 20.56 -> 6.09 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 700 -> 527 s, shuffle 1.63 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.05 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -44,9 +44,10 @@ def jump_flags(
     threshold: float = JUMP_THRESHOLD,
     initial: float | None = 0.0,
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Every reading with ``previous`` and ``is_alert``."""
-    scanned = running_scan(readings, [key], order, previous=[value], block_rows=block_rows)
+    scanned = running_scan(readings, [key], order, previous=[value], block_rows=block_rows, is_stored=is_stored)
     initial_col = F.lit(initial).cast("double")
     previous = F.when(F.col("has_previous"), F.col(f"previous_{value}")).otherwise(initial_col)
     return (
@@ -64,9 +65,10 @@ def jump_alerts(
     threshold: float = JUMP_THRESHOLD,
     initial: float | None = 0.0,
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Only the alerting readings, with ``previous`` and ``current``."""
-    flagged = jump_flags(readings, key, order, value, threshold, initial, block_rows)
+    flagged = jump_flags(readings, key, order, value, threshold, initial, block_rows, is_stored)
     return flagged.where("is_alert").withColumnRenamed(value, "current").drop("is_alert")
 
 

@@ -4,7 +4,8 @@ A plain ``Window.partitionBy(key).orderBy(order)`` puts every row of a key in
 one task, so a key holding a third of the data would run on a single core.
 :func:`running_scan` computes the same values as a prefix scan:
 
-1. The rows are stored once, so their source is read and parsed a single time.
+1. The rows are stored once, so their source is read and parsed a single time;
+   rows that come from stored tables are read from there.
    Counting the stored keys finds the *hot* ones, with more than ``block_rows``
    rows.  If there are none, the job is a plain window.
 2. The rows of hot keys are partitioned by ranges of the key and all order
@@ -92,6 +93,7 @@ def running_scan(
     aggregates: Mapping[str, tuple[str, Column]] | None = None,
     previous: Sequence[str] | None = None,
     block_rows: int | None = DEFAULT_BLOCK_ROWS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add running aggregates and previous-row columns per key.
 
@@ -100,7 +102,9 @@ def running_scan(
     in ``order`` (which must be unique within a key).  ``previous`` names
     columns to read from the key's preceding row; they come back as
     ``previous_<name>`` together with ``has_previous``.  ``block_rows=None``
-    uses one window per key, without hot-key splitting.
+    uses one window per key, without hot-key splitting.  ``is_stored`` tells
+    that ``df`` is read from stored tables without costly steps, so that it needs
+    no copy of its own.
     """
     key, order, kinds = list(key), list(order), {n: kind for n, (kind, _) in (aggregates or {}).items()}
     rows = df.withColumns({f"_in_{n}": value for n, (_, value) in (aggregates or {}).items()}) if kinds else df
@@ -125,7 +129,8 @@ def running_scan(
 
     if not block_rows:
         return result(within(rows, key))
-    rows = store(rows, "scan-rows")
+    if not is_stored:
+        rows = store(rows, "scan-rows")
     hot, blocks = hot_keys(rows, key, block_rows)
     if hot is None:
         return result(within(rows, key))

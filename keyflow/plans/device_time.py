@@ -25,6 +25,8 @@ ALERT = "sensor_id STRING, line_no BIGINT, epoch BIGINT, previous DOUBLE, curren
 ALERT_COLUMNS = ["sensor_id", "line_no", "epoch", "previous", "current"]
 CLOCK = "clock BIGINT"
 FIRST_BATCH = -1
+# Line numbers in a block; the clock is carried from block to block.
+BLOCK_LINES = 100_000
 
 
 def _state(spark: SparkSession, out: str, name: str, batch: int, schema: str) -> DataFrame:
@@ -33,10 +35,34 @@ def _state(spark: SparkSession, out: str, name: str, batch: int, schema: str) ->
     return spark.read.schema(schema).parquet(f"{out}/{name}/batch_id={batch}")
 
 
+def _blocks(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_block", F.expr(f"line_no div {BLOCK_LINES}"))
+
+
+def _block_clocks(lines: DataFrame) -> DataFrame:
+    """The clock before the first line of each block, and after its last
+    (``_after``)."""
+    reached = _blocks(lines).groupBy("_block").agg(F.max(F.unix_micros("received_at")).alias("_at"))
+    side = lambda after, at: F.struct(F.lit(after).alias("_after"), at.alias("_at"))
+    sides = F.array(side(False, F.lit(None).cast("long")), side(True, F.col("_at")))
+    marks = reached.select(F.lit(0).alias("_all"), "_block", F.inline(sides))
+    return running_scan(marks, ["_all"], ["_block", "_after"], {"clock": ("max", F.col("_at"))})
+
+
+def _timed(lines: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Parsed lines with the clock at each.  As a block has few lines, no task
+    gets many, and the lines are sorted without a stored copy."""
+    before = clocks.where("not _after").select(F.col("_block").alias("_of"), F.col("clock").alias("_before"))
+    parsed = _blocks(ingest.parse_positional(lines))
+    rows = parsed.join(before, parsed["_block"].eqNullSafe(before["_of"]), "left")
+    arrival = F.greatest("_before", F.unix_micros("received_at"))
+    return running_scan(rows, ["_block"], ["line_no"], {"clock": ("max", arrival)}, block_rows=None)
+
+
 def _alerts(last: DataFrame, released: DataFrame) -> DataFrame:
     """Alerts among ``released`` readings, each sensor going on from ``last``."""
     rows = last.withColumn("_old", F.lit(True)).union(released.withColumn("_old", F.lit(False)))
-    return alerts.jump_alerts(rows, order=("epoch", "line_no")).where("not _old").select(*ALERT_COLUMNS)
+    return alerts.jump_alerts(rows, order=("epoch", "line_no"), is_stored=True).where("not _old").select(*ALERT_COLUMNS)
 
 
 def jump_alerts_device_time_stream(
@@ -64,14 +90,13 @@ def jump_alerts_device_time_stream(
         # Times are numbers throughout, so no time zone takes part.
         clock = F.lit(_state(session, out, "clock", before, CLOCK).agg(F.max("clock")).first()[0]).cast("long")
         with temporary_tables(session):
-            lines = ingest.parse_positional(batch).withColumn("_all", F.lit(0))
-            timed = running_scan(lines, ["_all"], ["line_no"], {"clock": ("max", F.unix_micros("received_at"))})
+            clocks = _block_clocks(batch)
             # Whole seconds at or after the earliest time that still counts.
             oldest = lambda clock: clock / 1_000_000 - lateness_seconds
             columns = ["sensor_id", "line_no", "epoch", "temperature"]
             late = F.col("epoch") < F.ceil(oldest(F.greatest("clock", clock)))
-            arrived = save(ingest.rows_where(timed, True, [*columns, late.alias("late")]), "arrived")
-            now = save(batch.agg(F.greatest(F.max(F.unix_micros("received_at")), clock).alias("clock")), "clock").first()[0]
+            arrived = save(ingest.rows_where(_timed(batch, clocks), True, [*columns, late.alias("late")]), "arrived")
+            now = save(clocks.agg(F.greatest(F.max("clock"), clock).alias("clock")), "clock").first()[0]
 
             save(arrived.where("late").select(*columns), "late")
             final = F.col("epoch") <= F.floor(oldest(F.lit(now)))
