@@ -39,7 +39,9 @@ def _feeds(lines: DataFrame, probe_lines: DataFrame) -> DataFrame:
 
 
 def _matched(readings: DataFrame, probes: DataFrame) -> DataFrame:
-    found = latest_before(readings.drop("feed"), probes.select("sensor_id", "at", "id", "temperature"), "sensor_id", ("at", "id"), ("at", "id"), "probe")
+    """Each of the stored ``readings`` with the latest of the stored ``probes``."""
+    said = probes.select("sensor_id", "at", "id", "temperature")
+    found = latest_before(readings.drop("feed"), said, "sensor_id", ("at", "id"), ("at", "id"), "probe", is_stored=True)
     return found.select(
         F.col("id").alias("line_no"), "sensor_id", "temperature",
         F.col("probe.id").alias("probe_seq"), F.col("probe.temperature").alias("probe_temperature"),

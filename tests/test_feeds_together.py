@@ -7,7 +7,7 @@ import bisect
 import pyarrow.parquet as pq
 import pytest
 
-from keyflow.operators import ingest
+from keyflow.operators import ingest, scan
 from keyflow.plans import probes, release, sensors
 from keyflow.sources.tables import read_table
 from keyflow.streaming.carry import BatchTables
@@ -51,6 +51,13 @@ def test_readings_with_probe(spark, sf0001, tmp_path, ahead):
     assert_same(spark_rows(probes.readings_with_probe_batch(spark, sf0001)), expected)
 
 
+def test_stored_feeds_are_matched_without_a_copy(spark, sf0001, monkeypatch):
+    copied = []
+    monkeypatch.setattr(scan, "store", lambda df, name: copied.append(name) or df)
+    assert_same(spark_rows(probes.readings_with_probe_batch(spark, sf0001)), rows_of(_expected_pairs(spark, sf0001)))
+    assert copied == []
+
+
 def test_readers_see_a_micro_batch_in_all_datasets_or_none(spark, sf0001, tmp_path, monkeypatch):
     first, second = _in_parts(sf0001, tmp_path, "reading_lines", ["line_no"], 2)
     run = str(tmp_path / "run")
