op2_personal_data: patterns give up sooner where nothing can match

Symptom: The search for personal data took 623 CPU seconds per GB of documents.
Evidence: Nearly all of it went into the two passes that apply the patterns, 154 and 157 CPU seconds over 0.51 GB; they tried a match at every character, and every short number was taken out and checked as a card.
Fix: Patterns look at the next character first and don't step back through words, card numbers need 14 digits to match at all, and spelled-out addresses are sought only in texts with an at sign or "(at".
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 627 -> 418 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4128 -> 1916 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.18 -> 12.18 GB, longest task 50 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 351 -> 264 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -32,15 +32,16 @@ from keyflow.llm.common import free_name, stored
 KINDS = ("email", "ip", "card", "phone", "address", "number")
 # Repeated groups are possessive: they match the same text and don't recurse,
 # so digits by the thousand can't exhaust the stack.  A match can only start
-# at the first character of a run, or where the last match ended.
-EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
-IP = r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+# at the first character of a run, or where the last match ended.  Where most
+# characters can't begin a match, a look at the next one comes first.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
+IP = r"(?=[0-9])(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
+CARD = r"[0-9](?:[\x20-]?[0-9]){13,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 AT, DOT = r"(?:@|\x20?[(\[]at[)\]]\x20?)", r"(?:\.|\x20?[(\[]dot[)\]]\x20?)"
-ADDRESS = rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+{AT}[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)++"
-NUMBER = r"(?<![A-Za-z0-9])\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){7,}+(?![A-Za-z0-9])"
+ADDRESS = rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{AT}[A-Za-z0-9-]+(?:{DOT}[A-Za-z0-9-]+)++"
+NUMBER = r"(?=[0-9+(])(?<![A-Za-z0-9])\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){7,}+(?![A-Za-z0-9])"
 CUES = r"(?i)phone|tel|call|fax|card|visa|iban|account|ssn|mail|contact|write|reach|address|\bip\b"
 
 
@@ -80,7 +81,9 @@ def by_format(text: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """Everything the broad generators propose."""
-    return F.concat(spans.matches(text, ADDRESS, 4, "address"), spans.matches(text, NUMBER, 5, "number"))
+    none = F.array().cast(f"array<{spans.SPAN}>")
+    has_at = F.contains(text, F.lit("@")) | F.contains(text, F.lit("(at")) | F.contains(text, F.lit("[at"))
+    return F.concat(F.when(has_at, spans.matches(text, ADDRESS, 4, "address")).otherwise(none), spans.matches(text, NUMBER, 5, "number"))
 
 
 def disguises(span: Column) -> Column:
